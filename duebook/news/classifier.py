@@ -18,6 +18,7 @@ from duebook.functions.sql import first_label, literal, mapped, one_of
 from duebook.functions.text import words
 from duebook.news.lexicon import LABELS, title_score, usable_labels
 from duebook.operators.lineage import checkpointed
+from duebook.operators.validation import DataQualityError
 from duebook.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,10 @@ class SentimentClassifier:
                 probabilityCol="_chances",
             ),
         ]
-        return cls(Pipeline(stages=stages).fit(checkpointed(examples)))
+        examples = checkpointed(examples)
+        if examples.isEmpty():
+            raise DataQualityError("there are no annotated titles to train on")
+        return cls(Pipeline(stages=stages).fit(examples))
 
     @classmethod
     def load(cls, warehouse: Warehouse) -> SentimentClassifier | None:

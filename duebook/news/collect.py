@@ -14,6 +14,7 @@ from duebook.functions.text import contains_any, is_missing
 from duebook.news.lexicon import LexiconScorer, Scorer
 from duebook.news.word_lists import WordLists
 from duebook.operators.filters import filter_computed
+from duebook.sources import documents
 
 NEWS_COLUMNS = ("ds_setor", "tx_titulo", "vl_sentimento", "dt_publicacao", "tx_link")
 VERDICTS = ("no_title", "not_accepted", "too_old", "passed")
@@ -122,3 +123,11 @@ def source_funnel(items: DataFrame, hits: DataFrame, policy: NewsPolicy) -> Data
     searches = screen_search_hits(hits, policy).selectExpr("'search' AS channel", outlet, "verdict")
     counts = {verdict: f"count_if(verdict = {literal(verdict)})" for verdict in VERDICTS}
     return feeds.union(searches).groupBy("channel", "source_name").agg(*columns(items="count(*)", **counts))
+
+
+def delivered_channels(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Delivered RSS documents and search answers as feed items and search hits; each file counts as one request."""
+    items = documents.rss_file_items(documents.parse_rss_files(inbox))
+    hits = documents.search_file_hits(documents.parse_search_files(inbox))
+    renamed = {"received_at": "fetched_at", "file_id": "search_id"}
+    return items.withColumnsRenamed(renamed), hits.withColumnsRenamed(renamed)

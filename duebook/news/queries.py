@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.defaults import UPDATE_DATE
 from duebook.news import collect
 from duebook.news.classifier import titles_with_subset, train_classifier
 from duebook.news.free_dates import with_free_text_dates
@@ -32,6 +33,12 @@ def collect_search_news(spark: SparkSession, folder: str) -> DataFrame:
     return collect.search_news(book.inputs.read("search_items"), book.news_policy)
 
 
+def collect_inbox_news(spark: SparkSession, folder: str) -> DataFrame:
+    """Dated, scored news straight from the delivered RSS documents and search answers."""
+    book = RawBook(spark, folder, UPDATE_DATE)
+    return collect.all_news(*collect.delivered_channels(book.inputs.read("inbox_files")), book.news_policy)
+
+
 def load_news(spark: SparkSession, folder: str) -> DataFrame:
     """The news table, refreshed from both channels."""
     book = RawBook(spark, folder)

@@ -40,6 +40,9 @@ def best_centres(
     points: DataFrame, key: str, coordinates: Sequence[str], clusters: int, starts: int, seed: int
 ) -> Centres:
     """The centres with the least squared error among several starts, in sorted order."""
+    places = points.select(*coordinates).distinct().take(clusters + 1)
+    if len(places) <= clusters:
+        return sorted(map(list, places))
     laid_out = training_layout(points, points.count(), key)
     vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(laid_out)
     with cached(vectors.select("features")) as features:

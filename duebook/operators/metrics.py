@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from duebook.functions.numbers import exact_mean
 from duebook.functions.sql import columns, literal
 
 PREDICTED = "int(score > 0.5)"
@@ -93,3 +94,15 @@ def threshold_curve(scored: DataFrame, amount: str) -> DataFrame:
             ),
         )
     )
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Per tenth of the score range, the mean score beside the observed share of positives."""
+    return scored.groupBy(*columns(score_from="cast(least(floor(10 * score), 9) / 10 AS decimal(2,1))")).agg(
+        *columns(
+            cases="count(*)",
+            mean_score=exact_mean("score", 4),
+            observed="avg(target)",
+            brier_score="avg(pow(score - target, 2))",
+        )
+    )

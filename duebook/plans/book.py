@@ -31,7 +31,7 @@ from duebook.risk.scoring import SCORE_COLUMNS, with_scores
 from duebook.segments.model import SegmentModel
 from duebook.segments.profiles import profile_payers
 from duebook.sources.raw import RawInputs
-from duebook.sources.warehouse import Warehouse
+from duebook.sources.warehouse import TableSpec, Warehouse
 
 
 def start_of(day: date) -> datetime:
@@ -130,16 +130,34 @@ class RawBook(Book):
 
 
 class StoredBook(Book):
-    """The four loaded tables of a warehouse, with its stored scores."""
+    """The loaded tables of a warehouse, with its stored scores. Each table is needed only once it is used."""
 
     def __init__(self, warehouse: Warehouse) -> None:
-        warehouse.require(tables.COMPANIES, tables.RECEIVABLES, tables.INDICATORS, tables.NEWS)
         self.warehouse = warehouse
-        self.companies = warehouse.table(tables.COMPANIES).read()
-        self.receivables = stored_receivables(warehouse)
-        self.indicators = warehouse.table(tables.INDICATORS).read()
-        self.news = warehouse.table(tables.NEWS).read()
-        self.portfolio = with_payer(self.receivables, self.companies)
+
+    def _stored(self, spec: TableSpec) -> DataFrame:
+        self.warehouse.require(spec)
+        return self.warehouse.table(spec).read()
+
+    @cached_property
+    def companies(self) -> DataFrame:
+        return self._stored(tables.COMPANIES)
+
+    @cached_property
+    def receivables(self) -> DataFrame:
+        return stored_receivables(self.warehouse)
+
+    @cached_property
+    def portfolio(self) -> DataFrame:
+        return with_payer(self.receivables, self.companies)
+
+    @cached_property
+    def indicators(self) -> DataFrame:
+        return self._stored(tables.INDICATORS)
+
+    @cached_property
+    def news(self) -> DataFrame:
+        return self._stored(tables.NEWS)
 
     @cached_property
     def scored(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from duebook.functions.dates import year_month
 from duebook.functions.numbers import exact_mean, money_sum
-from duebook.functions.sql import columns, struct
+from duebook.functions.sql import columns, first_label, struct
 from duebook.macro.lookups import with_national_rates
 from duebook.operators.filters import filter_computed
 from duebook.operators.ranking import with_position
@@ -15,6 +15,9 @@ from duebook.risk.scoring import SCORE, risk_band
 
 ALL = "ALL"
 
+# Bands of the ageing report and their last day.
+AGEING_BANDS = {"not due": 0, "1-30": 30, "31-60": 60, "61-90": 90, "91-180": 180}
+
 # Distinct counts are sketched in 2 ** 14 buckets, for a standard error below 1%.
 SKETCH_BITS = 14
 
@@ -49,6 +52,35 @@ def due_per_day(receivables: DataFrame) -> DataFrame:
     return receivables.groupBy("dt_vencimento").agg(*columns(receivables="count(*)", volume=_VOLUME))
 
 
+def ageing(portfolio: DataFrame) -> DataFrame:
+    """The unpaid receivables per sector and band of days overdue."""
+    band = first_label({name: f"nr_dias_atraso <= {days}" for name, days in AGEING_BANDS.items()}, "over 180")
+    return (
+        portfolio.where("dt_pagamento IS NULL")
+        .groupBy("ds_setor", *columns(days_overdue=band))
+        .agg(*columns(receivables="count(*)", payers=_PAYERS, volume=_VOLUME))
+    )
+
+
+def payee_concentration(receivables: DataFrame) -> DataFrame:
+    """Per payee, over positive amounts: its largest payer's share, and the sum of all payers' squared shares."""
+    return (
+        receivables.where("vl_nominal > 0")
+        .groupBy("id_beneficiario", "id_pagador")
+        .agg(*columns(owed="sum(vl_nominal)"))
+        .groupBy("id_beneficiario")
+        .agg(
+            *columns(
+                payers="count(*)",
+                volume=money_sum("owed"),
+                largest_payer="max(struct(owed, id_pagador)).id_pagador",
+                largest_share="double(max(owed)) / double(sum(owed))",
+                herfindahl_index="sum(pow(owed, 2)) / pow(sum(owed), 2)",
+            )
+        )
+    )
+
+
 def drilldown(portfolio: DataFrame) -> DataFrame:
     """Figures per state, sector and due month with all subtotals, including exact distinct payers.
 

@@ -45,6 +45,16 @@ def dash_monthly_lateness(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.monthly_lateness(RawBook(spark, folder).receivables)
 
 
+def dash_ageing(spark: SparkSession, folder: str) -> DataFrame:
+    """The unpaid receivables by sector and by how long they are overdue."""
+    return portfolio.ageing(RawBook(spark, folder).portfolio)
+
+
+def dash_payee_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each payee's receivables depend on few payers."""
+    return portfolio.payee_concentration(RawBook(spark, folder).receivables)
+
+
 def dash_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the figures for every combination of state, sector and due month."""
     return Warehouse.scratch(spark).table(tables.DRILLDOWN).replace(portfolio.drilldown(RawBook(spark, folder).portfolio))

@@ -108,6 +108,12 @@ def risk_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.threshold_curve(_fallen_due(RawBook(spark, folder)), "vl_nominal")
 
 
+def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether scores can be read as probabilities: mean score against default rate, on receivables that have fallen due."""
+    tenths = metrics.calibration(_fallen_due(RawBook(spark, folder)))
+    return tenths.withColumnsRenamed({"cases": "receivables", "observed": "default_rate"})
+
+
 def risk_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often each reason is given per band, and how those receivables were paid."""
     return evaluation.reason_summary(RawBook(spark, folder).scored)

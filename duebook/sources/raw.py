@@ -39,9 +39,10 @@ SCHEMAS = {
     ),
 }
 
-_COSTLY_TO_PARSE = {"receivables", "rss_items", "search_items", "inbox_files"}
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
-_MIN_TASK_BYTES = 128 * 1024
+# Inputs that are costly to clean, with the column by which a small one is dealt out to the cores.
+_SPREAD_KEYS = {"receivables": "id_boleto", "rss_items": "link", "search_items": "title", "inbox_files": "file_id"}
+_MAX_SPREAD_BYTES = 32 * 1024 * 1024
+_MIN_TASK_BYTES = 96 * 1024
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,13 @@ class RawInputs:
         else:
             path = f"{self.folder}/{name}.parquet"
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return self._spread(rows, path) if name in _COSTLY_TO_PARSE else rows
+        return self._spread(rows, path, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
 
-    def _spread(self, rows: DataFrame, path: str) -> DataFrame:
-        """Deal out an input that is too small for its splits to keep the cores busy; leave larger ones alone."""
-        cores = self.spark.sparkContext.defaultParallelism
+    def _spread(self, rows: DataFrame, path: str, key: str) -> DataFrame:
+        """Deal out an input that has too few splits to keep the cores busy.
+
+        This only happens to inputs that would fit in a single task, so a hot key does no harm.
+        """
         size = Folder(self.spark, path).size()
-        tasks = min(cores, size // _MIN_TASK_BYTES)
-        return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+        tasks = min(self.spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+        return rows.repartition(tasks, key) if tasks > 1 and size <= _MAX_SPREAD_BYTES else rows

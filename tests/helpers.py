@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -47,6 +51,11 @@ def defined_rows(folder: str, name: str) -> tuple[list[str], list[tuple]]:
     return run_sql(folder, standalone_sql(name, read_definitions()))
 
 
+def defined_frame(folder: str, name: str) -> pd.DataFrame:
+    names, rows = defined_rows(folder, name)
+    return pd.DataFrame(rows, columns=names)
+
+
 def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     def key(row: tuple) -> tuple:
         exact = [(value is not None, None if isinstance(value, float) else value) for value in row]
@@ -73,3 +82,36 @@ def assert_result(actual: DataFrame, expected: tuple[list[str], list[tuple]]) ->
     names, rows = expected
     assert actual.columns == names
     assert_same_rows(actual.collect(), rows)
+
+
+def evaluate(spark: SparkSession, expression: str, texts: Iterable[str | None]) -> dict:
+    """Each text with the value of an expression over the column ``text``."""
+    return dict(local_frame(spark, [[text] for text in texts], "text string").selectExpr("text", expression).collect())
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in changes}
+    for key, value in changes.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; the final adaptive one if the rows have been collected."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain()
+    return output.getvalue().split("== Initial Plan ==")[0]
+
+
+def pairwise_auc(outcomes: Iterable[tuple[int, float]]) -> float:
+    """The area under the ROC curve of (class, score) pairs, from its definition."""
+    classes, scores = np.array(list(outcomes), dtype=float).T
+    negatives = np.sort(scores[classes == 0])
+    beaten = sum(np.searchsorted(negatives, scores[classes == 1], side) for side in ("left", "right")) / 2
+    return float(beaten.mean() / len(negatives))

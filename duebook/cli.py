@@ -47,7 +47,7 @@ OPTIONS = {
     "--split-csv": {"action": "store_true", "help": "split large CSV files; their values must hold no line breaks"},
     "--strict": {"action": "store_true", "help": "fail the load if any row is rejected"},
 }
-_LOAD_OPTIONS = ("--inputs", "--warehouse", "--as-of", "--companies-csv", "--receivables-csv", "--split-csv", "--strict")
+_LOAD_OPTIONS = [option for option in OPTIONS if option != "--target"]
 
 
 def _raw_inputs(spark: SparkSession, args: Namespace) -> RawInputs:
@@ -115,7 +115,8 @@ def _stream_writer(rows: DataFrame, warehouse: Warehouse, args: Namespace) -> Da
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Apply the files that land in a folder to the warehouse."""
-    writer = _stream_writer(watch_folder(spark, args.landing, STREAMS[args.job]), Warehouse(spark, args.warehouse), args)
+    rows = watch_folder(spark, args.landing, STREAMS[args.job])
+    writer = _stream_writer(rows, Warehouse(spark, args.warehouse), args)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT file_id, vl_nominal,
         failed_rules <> '' OR count(id_boleto) OVER (PARTITION BY file_id, id_boleto) > 1 AS bad
     FROM checked_receivables
@@ -12,7 +12,7 @@ WITH judged AS (
         count(bad) AS records, count(*) FILTER (bad) AS bad_records, sum(vl_nominal) AS volume
     FROM inbox_files
     LEFT JOIN (SELECT file_id, count(*) AS lines FROM csv_lines GROUP BY file_id) USING (file_id)
-    LEFT JOIN judged USING (file_id)
+    LEFT JOIN checked USING (file_id)
     WHERE kind = 'receivables'
     GROUP BY file_id
 )

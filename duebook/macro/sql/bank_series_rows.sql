@@ -1,7 +1,8 @@
 WITH texts AS (
     SELECT *, element ->> 'data' AS day, element ->> 'valor' AS value
     FROM response_elements
-    JOIN (VALUES (11, 'SELIC'), (433, 'IPCA'), (3698, 'DOLAR'), (24363, 'IBC-BR')) AS s (code, nm_indicador) USING (code)
+    JOIN (VALUES (11, 'SELIC'), (433, 'IPCA'), (3698, 'DOLAR'), (24363, 'IBC-BR')) AS s (code, nm_indicador)
+        USING (code)
     WHERE api = 'bank'
 ), parsed AS (
     SELECT response_id, pos, run_at, nm_indicador,

@@ -3,7 +3,8 @@ WITH days AS (
     FROM bank_series_rows
     WHERE nm_indicador = 'SELIC'
 ), months AS (
-    SELECT response_id, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT response_id,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
     FROM days
     GROUP BY response_id
 )

@@ -18,6 +18,7 @@ from duebook.functions.sql import first_label, literal, mapped, one_of
 from duebook.functions.text import words
 from duebook.news.lexicon import LABELS, title_score, usable_labels
 from duebook.operators.lineage import checkpointed
+from duebook.operators.training import class_label
 from duebook.operators.validation import DataQualityError
 from duebook.sources.warehouse import Warehouse
 
@@ -55,11 +56,10 @@ class SentimentClassifier:
     @classmethod
     def fit(cls, labels: DataFrame) -> SentimentClassifier:
         """Multinomial logistic regression on the usable annotated rows; repeats and disagreements all count."""
-        label = F.expr(mapped("label", {name: float(n) for n, name in enumerate(LABELS)}))
-        examples = usable_labels(labels).select(
-            F.expr(_terms("title")).alias("_terms"),
-            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(LABELS)}}),
-        )
+        label = class_label(mapped("label", {name: number for number, name in enumerate(LABELS)}), len(LABELS))
+        examples = checkpointed(usable_labels(labels).select(F.expr(_terms("title")).alias("_terms"), label))
+        if examples.isEmpty():
+            raise DataQualityError("there are no annotated titles to train on")
         stages = [
             CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=MAX_TERMS, binary=True),
             LogisticRegression(
@@ -71,9 +71,6 @@ class SentimentClassifier:
                 probabilityCol="_chances",
             ),
         ]
-        examples = checkpointed(examples)
-        if examples.isEmpty():
-            raise DataQualityError("there are no annotated titles to train on")
         return cls(Pipeline(stages=stages).fit(examples))
 
     @classmethod
@@ -99,7 +96,8 @@ class SentimentClassifier:
 
     def accuracy(self, labels: DataFrame) -> float | None:
         """The share of usable annotated rows whose label is the likeliest class."""
-        likeliest = first_label({label: f"{p} = greatest(p_pos, p_neg, p_neu)" for label, p in zip(LABELS, PROBABILITIES)})
+        highest = f"greatest({', '.join(PROBABILITIES)})"
+        likeliest = first_label({label: f"{chance} = {highest}" for label, chance in zip(LABELS, PROBABILITIES)})
         return self(usable_labels(labels)).selectExpr(f"avg(int(label = {likeliest}))").collect()[0][0]
 
 
@@ -115,6 +113,7 @@ def train_classifier(warehouse: Warehouse, labels: DataFrame, seed: int = SEED)
 
 def titles_with_subset(labels: DataFrame, collected: DataFrame, seed: int = SEED) -> DataFrame:
     """Every annotated or collected title once, as 'train', 'test' or 'unlabelled'."""
-    titles = labels.selectExpr("title", f"{one_of('label', LABELS)} AS usable").union(collected.selectExpr("title", "false"))
+    annotated = labels.selectExpr("title", f"{one_of('label', LABELS)} AS usable")
+    titles = annotated.union(collected.selectExpr("title", "false AS usable"))
     subset = first_label({"unlabelled": "any(usable) IS NOT TRUE", "test": held_out("title", seed)}, "train")
     return titles.where("title <> ''").groupBy("title").agg(F.expr(f"{subset} AS subset"))

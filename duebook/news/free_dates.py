@@ -7,7 +7,7 @@ built-in expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from duebook.functions.dates import midnight, to_utc
 from duebook.functions.sql import columns, first_label, literal, mapped, matches
@@ -22,6 +22,7 @@ _CLOCK = (
 _YEAR_FIRST = r"(?<!\d)(\d{4})(?:[-/.年]|(?=\d{4}(?!\d)))(\d{1,2})(?:[-/.月]|(?=\d\d(?!\d)))(\d{1,2})(?!\d)"
 _DAY_FIRST = r"(?<![\d/.-])(\d{1,2})[-/.](\d{1,2})(?:[-/.](\d{4}|\d\d))?(?!\d)"
 _YEAR_MONTH = r"^(\d{4})(?:[-/](\d{1,2}))?$|^(\d{1,2})[-/](\d{4})$"
+_EPOCH = r"1\d{9}(\d{3})?"
 _TOKEN = r"[a-z]+|\d+"
 _SPACES = r"[\s\p{Z}]+"
 
@@ -57,81 +58,90 @@ def _span(units: dict[str, int]) -> str:
     return " + ".join(lengths)
 
 
-def _with_tokens(rows: DataFrame, text: str) -> DataFrame:
-    """Add the time of day, its zone, the ``_rest`` of the text, and that rest as neutral ``_tokens``."""
+def _clock_columns() -> list[Column]:
+    """The time of day in ``_text``, its zone, and the ``_rest`` of the text."""
     hour, half = _number("_text", _CLOCK, 1), _group("_text", _CLOCK, 4)
-    meaning = f"word -> if(word < 'a', word, {mapped('word', MEANINGS)})"
-    return (
-        rows.select("*", *columns(_text=_normalized(text)))
-        .select(
-            "*",
-            *columns(
-                _hour=f"CASE {half} WHEN 'am' THEN {hour} % 12 WHEN 'pm' THEN {hour} % 12 + 12 ELSE {hour} END",
-                _minute=_number("_text", _CLOCK, 2),
-                _second=f"coalesce({_number('_text', _CLOCK, 3)}, 0)",
-                _zone=_group("_text", _CLOCK, 5),
-                _rest=f"trim(regexp_replace(_text, {literal(_CLOCK)}, ' '))",
-            ),
-        )
-        .select("*", *columns(_tokens=f"array_join(transform(regexp_extract_all(_rest, {literal(_TOKEN)}, 0), {meaning}), ' ')"))
+    return columns(
+        _hour=f"CASE {half} WHEN 'am' THEN {hour} % 12 WHEN 'pm' THEN {hour} % 12 + 12 ELSE {hour} END",
+        _minute=f"coalesce({_number('_text', _CLOCK, 2)}, 0)",
+        _second=f"coalesce({_number('_text', _CLOCK, 3)}, 0)",
+        _zone=_group("_text", _CLOCK, 5),
+        _rest=f"trim(regexp_replace(_text, {literal(_CLOCK)}, ' '))",
     )
 
 
-def _calendar_fields(now: str) -> str:
-    """The struct of year, month and day that the text names; the year may be missing."""
+def _tokens() -> str:
+    """The numbers of ``_rest`` and the meanings of its known words, separated by spaces."""
+    meaning = f"word -> if(word < 'a', word, {mapped('word', MEANINGS)})"
+    return f"array_join(transform(regexp_extract_all(_rest, {literal(_TOKEN)}, 0), {meaning}), ' ')"
 
-    def fields(year: str, month: str, day: str) -> str:
-        return f"struct({year} AS year, {month} AS month, {day} AS day)"
 
+def _named_date(now: str) -> str:
+    """The struct of year, month and day that the text names; the year may be missing."""
     first, second, short_year = (_number("_rest", _DAY_FIRST, index) for index in (1, 2, 3))
     full_year = f"if({short_year} < 100, year({now}) - pmod(year({now}) - {short_year}, 100), {short_year})"
     part = mapped(_group("_tokens", "|".join(_PART_OF_MONTH), 0), _PART_OF_MONTH, 1)
     year, month, day = (_number("_tokens", pattern) for pattern in (r"\b(\d{4})\b", r"\bM(\d+)", r"\b(\d{1,2})\b"))
     years, months = (", ".join(_number("_rest", _YEAR_MONTH, index) for index in pair) for pair in ((1, 4), (2, 3)))
-    return (
-        f"CASE WHEN _rest RLIKE {literal(_YEAR_FIRST)} THEN {fields(*(_number('_rest', _YEAR_FIRST, n) for n in (1, 2, 3)))}"
-        f" WHEN _tokens RLIKE 'M[0-9]' THEN {fields(year, month, f'coalesce({day}, {part})')}"
-        f" WHEN _rest RLIKE {literal(_YEAR_MONTH)} THEN {fields(f'coalesce({years})', f'coalesce({months}, 1)', '1')}"
-        f" WHEN {second} > 12 THEN {fields(full_year, first, second)}"
-        f" WHEN {second} <= 12 THEN {fields(full_year, second, first)} END"
-    )
+    layouts = {
+        f"_rest RLIKE {literal(_YEAR_FIRST)}": [_number("_rest", _YEAR_FIRST, index) for index in (1, 2, 3)],
+        "_tokens RLIKE 'M[0-9]'": [year, month, f"coalesce({day}, {part})"],
+        f"_rest RLIKE {literal(_YEAR_MONTH)}": [f"coalesce({years})", f"coalesce({months}, 1)", "1"],
+        f"{second} <= 12": [full_year, second, first],
+        f"{second} > 12": [full_year, first, second],
+    }
+    cases = (f"WHEN {test} THEN struct({y} AS year, {m} AS month, {d} AS day)" for test, (y, m, d) in layouts.items())
+    return f"CASE {' '.join(cases)} END"
 
 
-def with_free_text_dates(rows: DataFrame, text: str, now: str) -> DataFrame:
-    """Add ``published_at`` (UTC) as read from ``text`` at the time ``now``, and its ``date_kind``.
+def _counted_moment(now: str) -> str:
+    """``now`` moved by the span in the text, or the start of the weekday that it names."""
+    sign = "if(contains(_tokens, 'AHEAD'), 1, -1)"
+    span = f"make_interval(0, int({sign} * ({_span(_UNIT_MONTHS)})), 0, 0, 0, 0, {sign} * ({_span(_UNIT_SECONDS)}))"
+    weekday = f"date_sub(date({now}), 1 + pmod(weekday(date({now})) - 1 - {_number('_tokens', 'W([0-6])')}, 7))"
+    has_unit = f"_tokens RLIKE {literal('|'.join([*_UNIT_SECONDS, *_UNIT_MONTHS]))}"
+    return f"if({has_unit}, {now} + {span}, {midnight(weekday)})"
 
-    The kinds are 'absolute', 'partial' (no year, so its last occurrence), 'relative' and 'unknown'.
-    Numbers are read day first unless that is impossible. A weekday is the last one before today.
-    """
 
-    def on_day(year: str) -> str:
-        return f"try_make_timestamp_ntz({year}, _date.month, _date.day, coalesce(_hour, 0), coalesce(_minute, 0), _second)"
+def _readings(now: str) -> dict[str, str]:
+    """The local time for each kind of date; at most one of them is not null."""
 
-    def at_clock(day: str) -> str:
+    def in_year(year: str) -> str:
+        return f"try_make_timestamp_ntz({year}, _date.month, _date.day, coalesce(_hour, 0), _minute, _second)"
+
+    def on_day(day: str) -> str:
         return f"try_make_timestamp_ntz(year({day}), month({day}), day({day}), _hour, _minute, _second)"
 
     def last_before_now(times: str) -> str:
         return f"array_max(filter({times}, time -> time <= {now}))"
 
-    sign = "if(contains(_tokens, 'AHEAD'), 1, -1)"
-    shifted = f"{now} + make_interval(0, int({sign} * ({_span(_UNIT_MONTHS)})), 0, 0, 0, 0, {sign} * ({_span(_UNIT_SECONDS)}))"
-    weekday = f"date_sub(date({now}), 1 + pmod(weekday(date({now})) - 1 - {_number('_tokens', 'W([0-6])')}, 7))"
-    has_unit = f"_tokens RLIKE {literal('|'.join([*_UNIT_SECONDS, *_UNIT_MONTHS]))}"
     epoch = "timestampadd(SECOND, int(left(_text, 10)), TIMESTAMP_NTZ'1970-01-01')"
-    recent_years = f"transform(sequence(0, {_MAX_YEARS_BACK}), back -> {on_day(f'year({now}) - back')})"
-    recent_days = f"array({at_clock(f'date({now})')}, {at_clock(f'date_sub(date({now}), 1)')})"
-    readings = {
-        "absolute": f"if({matches('_text', '1[0-9]{9}([0-9]{3})?')}, {epoch}, {on_day('_date.year')})",
+    recent_years = f"transform(sequence(0, {_MAX_YEARS_BACK}), back -> {in_year(f'year({now}) - back')})"
+    recent_days = f"array({on_day(f'date({now})')}, {on_day(f'date_sub(date({now}), 1)')})"
+    return {
+        "absolute": f"if({matches('_text', _EPOCH)}, {epoch}, {in_year('_date.year')})",
         "partial": f"CASE WHEN _date IS NOT NULL AND _date.year IS NULL THEN {last_before_now(recent_years)} END",
         "relative": (
-            f"CASE WHEN _date IS NOT NULL THEN NULL WHEN _hour IS NULL THEN _moment"
-            f" WHEN _moment IS NOT NULL THEN {at_clock('date(_moment)')} WHEN _tokens = '' THEN {last_before_now(recent_days)} END"
+            "CASE WHEN _date IS NOT NULL THEN NULL WHEN _hour IS NULL THEN _moment"
+            f" WHEN _moment IS NOT NULL THEN {on_day('date(_moment)')}"
+            f" WHEN _tokens = '' THEN {last_before_now(recent_days)} END"
         ),
     }
+
+
+def with_free_text_dates(rows: DataFrame, text: str, now: str) -> DataFrame:
+    """Add ``published_at`` (UTC) as read from ``text`` at the time ``now``, and its ``date_kind``.
+
+    The kinds are 'absolute', 'partial' (no year, so its last occurrence), 'relative' and 'unknown'.
+    Numbers are read day first unless that is impossible. A weekday is the last one before today.
+    """
+    readings = _readings(now)
     kinds = {"unknown": "published_at IS NULL", **{kind: f"_{kind} IS NOT NULL" for kind in readings}}
     return (
-        _with_tokens(rows, text)
-        .select("*", *columns(_date=_calendar_fields(now), _moment=f"if({has_unit}, {shifted}, {midnight(weekday)})"))
+        rows.select("*", *columns(_text=_normalized(text)))
+        .select("*", *_clock_columns())
+        .select("*", *columns(_tokens=_tokens()))
+        .select("*", *columns(_date=_named_date(now), _moment=_counted_moment(now)))
         .select("*", *columns(**{f"_{kind}": reading for kind, reading in readings.items()}))
         .select("*", *columns(_utc=to_utc("coalesce(_absolute, _partial, _relative)", "_zone")))
         .select("*", *columns(published_at="if(year(date(_utc)) BETWEEN 1 AND 9999, _utc, NULL)"))

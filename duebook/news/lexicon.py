@@ -19,7 +19,7 @@ MIN_TITLE_LENGTH = 5
 
 
 def title_score(polarity: str) -> str:
-    """A polarity as a score: four decimals, and 0 if there is none or the title is too short to judge."""
+    """A polarity as a score: four decimals, and 0 if there is none or the title is too short to tell."""
     return f"cast(if(length(title) < {MIN_TITLE_LENGTH}, 0, coalesce({polarity}, 0)) AS decimal(5,4))"
 
 

@@ -34,8 +34,8 @@ class PretrainedScorer:
     def __call__(self, rows: DataFrame) -> DataFrame:
         for path in (self.model, self.tokenizer):
             rows.sparkSession.sparkContext.addFile(path)
-        judged = rows.withColumn("_polarity", self._polarity_function()("title"))
-        return judged.selectExpr(*rows.columns, f"{title_score('_polarity')} AS score")
+        scored = rows.withColumn("_polarity", self._polarity_function()("title"))
+        return scored.selectExpr(*rows.columns, f"{title_score('_polarity')} AS score")
 
     def _polarity_function(self):
         # The function captures plain values only, so executors need not have this package installed.
@@ -61,7 +61,7 @@ class PretrainedScorer:
                 first = tokenizer.post_process(encoding)
                 return [window.ids for window in (first, *first.overflowing) if window.ids]
 
-            def judge(ids: np.ndarray) -> np.ndarray:
+            def classify(ids: np.ndarray) -> np.ndarray:
                 inputs = {"input_ids": ids, "attention_mask": np.ones_like(ids), "token_type_ids": np.zeros_like(ids)}
                 logits = session.run(None, {wanted.name: inputs[wanted.name] for wanted in session.get_inputs()})[0]
                 odds = np.exp(logits - logits.max(axis=1, keepdims=True))
@@ -70,14 +70,15 @@ class PretrainedScorer:
             for titles in batches:
                 # Windows of equal length run together, which needs no padding.
                 by_length: dict[int, list[tuple[int, list[int]]]] = {}
-                for row, encoding in enumerate(tokenizer.encode_batch(list(titles.fillna("")), add_special_tokens=False)):
+                encodings = tokenizer.encode_batch(list(titles.fillna("")), add_special_tokens=False)
+                for row, encoding in enumerate(encodings):
                     for ids in windows_of(encoding):
                         by_length.setdefault(len(ids), []).append((row, ids))
                 totals, tokens = np.zeros(len(titles)), np.zeros(len(titles))
                 for length, windows in by_length.items():
                     for start in range(0, len(windows), windows_per_call):
                         owners, ids = zip(*windows[start : start + windows_per_call])
-                        np.add.at(totals, list(owners), length * judge(np.array(ids, dtype=np.int64)))
+                        np.add.at(totals, list(owners), length * classify(np.array(ids, dtype=np.int64)))
                         np.add.at(tokens, list(owners), length)
                 yield pd.Series(totals / np.maximum(tokens, 1))
 

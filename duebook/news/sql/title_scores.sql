@@ -5,8 +5,10 @@ WITH titles AS (
     SELECT title, unnest(regexp_extract_all(lower(title), '\pL+') || [NULL]) AS word FROM titles WHERE title <> ''
 ), counts AS (
     SELECT title,
-        count(*) FILTER (word IN (SELECT entry FROM word_lists WHERE list_name = 'positive'))::INTEGER AS positive_words,
-        count(*) FILTER (word IN (SELECT entry FROM word_lists WHERE list_name = 'negative'))::INTEGER AS negative_words
+        count(*) FILTER (word IN (SELECT entry FROM word_lists WHERE list_name = 'positive'))::INTEGER
+            AS positive_words,
+        count(*) FILTER (word IN (SELECT entry FROM word_lists WHERE list_name = 'negative'))::INTEGER
+            AS negative_words
     FROM words
     GROUP BY title
 )

@@ -23,11 +23,11 @@ TOLERANCE = 1e-3
 
 
 def _nearest(coordinates: Sequence[str], centres: str, count: int) -> str:
-    squares = (
-        " + ".join(f"({x} - {centres}[{k}][{axis}]) * ({x} - {centres}[{k}][{axis}])" for axis, x in enumerate(coordinates))
-        for k in range(count)
-    )
-    distances = f"array({', '.join(squares)})"
+    def squared_distance(centre: int) -> str:
+        gaps = (f"({name} - {centres}[{centre}][{axis}])" for axis, name in enumerate(coordinates))
+        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+
+    distances = f"array({', '.join(map(squared_distance, range(count)))})"
     return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 

@@ -35,8 +35,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and read them back from Parquet in the shared folder.
+
+    This suits large or wide results: they are compressed, each reader only pays for its columns, and
+    the optimizer knows their true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now, keep them in the shared folder and forget how they were derived."""
+    """Like ``written``, as a reliable checkpoint: quicker for small results, and it keeps partitions and order."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from duebook.functions.numbers import exact_mean
-from duebook.functions.sql import columns, literal
+from duebook.functions.sql import columns, literal, struct
 
 PREDICTED = "int(score > 0.5)"
 MEASURES = ("precision_score", "recall_score", "f1_score")
@@ -26,29 +26,37 @@ def accuracy(scored: DataFrame) -> float | None:
     return scored.selectExpr(f"avg(int({PREDICTED} = target))").collect()[0][0]
 
 
+def _class_line(name: str, label: int) -> str:
+    """Aggregate: one class's counts and measures as a struct."""
+    support, guessed = f"count_if(target = {label})", f"count_if(predicted = {label})"
+    as_0, as_1 = cells = [f"count_if(target = {label} AND predicted = {guess})" for guess in (0, 1)]
+    right = cells[label]
+    return (
+        f"struct({literal(name)} AS line, {support} AS support, {as_0} AS predicted_0, {as_1} AS predicted_1,"
+        f" {_ratio(right, guessed)} AS precision_score, {_ratio(right, support)} AS recall_score,"
+        f" {_ratio(f'2 * {right}', f'{guessed} + {support}')} AS f1_score)"
+    )
+
+
+def _average_line(name: str, weight_a: str, weight_b: str) -> str:
+    """The class lines ``a`` and ``b`` as one: counts are added and measures averaged."""
+    counts = [f"a.{count} + b.{count} AS {count}" for count in ("support", "predicted_0", "predicted_1")]
+    total = f"{weight_a} + {weight_b}"
+    means = [f"{_ratio(f'a.{m} * {weight_a} + b.{m} * {weight_b}', total)} AS {m}" for m in MEASURES]
+    return struct([f"{literal(name)} AS line", *counts, *means])
+
+
 def classification_report(scored: DataFrame, class_names: Sequence[str]) -> DataFrame:
     """Confusion counts, precision, recall and F1 per class, and their plain and weighted averages."""
-    counts = {f"n{true}{guess}": f"count_if(target = {true} AND predicted = {guess})" for true in (0, 1) for guess in (0, 1)}
-    support = ["(n00 + n01)", "(n10 + n11)"]
-    guessed = ["(n00 + n10)", "(n01 + n11)"]
-    total = " + ".join(support)
-    measures = [
-        [_ratio(f"n{c}{c}", guessed[c]), _ratio(f"n{c}{c}", support[c]), _ratio(f"2 * n{c}{c}", f"{guessed[c]} + {support[c]}")]
-        for c in (0, 1)
-    ]
-    lines = [[literal(class_names[c]), support[c], f"n{c}0", f"n{c}1", *measures[c]] for c in (0, 1)]
-    lines.append(["'macro avg'", total, *guessed, *(f"({a} + {b}) / 2" for a, b in zip(*measures))])
-    weighted = (_ratio(f"{a} * {support[0]} + {b} * {support[1]}", total) for a, b in zip(*measures))
-    lines.append(["'weighted avg'", total, *guessed, *weighted])
-    cells = ", ".join(cell for line in lines for cell in line)
-    return (
-        scored.selectExpr("target", f"{PREDICTED} AS predicted")
-        .agg(*columns(**counts))
-        .selectExpr(
-            f"stack({len(lines)}, {cells}) AS (line, support, predicted_0, predicted_1, {', '.join(MEASURES)})",
-            f"{_ratio('n00 + n11', total)} AS accuracy",
+    classes = scored.selectExpr("target", f"{PREDICTED} AS predicted").agg(
+        *columns(
+            a=_class_line(class_names[0], 0),
+            b=_class_line(class_names[1], 1),
+            accuracy=_ratio("count_if(target = predicted)", "count(*)"),
         )
     )
+    plain, weighted = _average_line("macro avg", "1", "1"), _average_line("weighted avg", "a.support", "b.support")
+    return classes.selectExpr(f"inline(array(a, b, {plain}, {weighted}))", "accuracy")
 
 
 def confusion_and_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -21,5 +21,5 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
     """Python rows as a DataFrame whose size the optimizer knows, without starting Python workers."""
     fields = StructType.fromDDL(schema)
-    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+    values = list(zip(*rows, strict=True)) or [()] * len(fields)
+    return spark.createDataFrame(pa.table(list(map(list, values)), schema=to_arrow_schema(fields)), fields)

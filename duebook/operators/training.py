@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from duebook.functions.sql import mapped
 
-ROWS_PER_TASK = 100_000
+ROWS_PER_TASK = 125_000
 MIN_TASKS = 2
 TASKS_PER_CORE = 4
 MAX_ROWS_PER_TASK = 2_000_000
@@ -36,3 +37,8 @@ def balanced_weight(label: str, sizes: Mapping[int, int]) -> str:
     """Row weights, 1 on average, that give all classes the same total."""
     total = sum(sizes.values())
     return mapped(label, {value: total / (len(sizes) * size) for value, size in sizes.items()})
+
+
+def class_label(number: str, classes: int) -> Column:
+    """The ``label`` column. Declaring the classes saves Spark ML a pass, and lets one of them be absent."""
+    return F.expr(f"double({number})").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})

@@ -33,29 +33,33 @@ def flag_failures(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"concat_ws(',', {names}) AS failed_rules")
 
 
-def _extremes(checked: DataFrame, key: str, values: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """The least and greatest valid row per key, which are equal exactly if all its rows agree.
+def accepted_rows(checked: DataFrame, key: str, values: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
+    """One row per key whose valid rows agree in all ``values``, that is, whose least row equals its greatest.
 
     Unlike a window or a distinct count, this shrinks a hot key to one row per task before the shuffle.
+    ``carried`` columns follow from the values. They are kept without being compared, and cost nothing
+    when no later step reads them.
     """
     measures = {"_least": f"min({struct(values)})", "_greatest": f"max({struct(values)})"}
-    measures.update({name: f"min({name})" for name in carried})
-    return checked.where(PASSED).groupBy(key).agg(*columns(**measures))
+    measures |= {name: f"first({name})" for name in carried}
+    extremes = checked.where(PASSED).groupBy(key).agg(*columns(**measures))
+    return extremes.where("_least = _greatest").selectExpr(key, "_least.*", *carried)
 
 
-def accepted_rows(checked: DataFrame, key: str, values: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """One row per key whose valid rows agree in all ``values``.
+def rejected_rows(checked: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """The rows that break a rule, and the valid rows that share a key but differ in ``values``.
 
-    ``carried`` columns follow from the values. They are kept without being compared, and cost
-    nothing when no later step reads them.
+    To tell versions apart, only their 64-bit fingerprints are shuffled.
     """
-    agreeing = _extremes(checked, key, values, carried).where("_least = _greatest")
-    return agreeing.selectExpr(key, "_least.*", *carried)
-
-
-def rejected_rows(checked: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """The rows that break a rule, and the valid rows that share a key but differ in ``values``."""
-    conflicts = _extremes(checked, key, values).where("_least <> _greatest").selectExpr(key, "true AS _conflict")
+    # A hash passes over nulls, so whether a value is null is hashed as well.
+    fingerprint = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in values)})"
+    conflicts = (
+        checked.where(PASSED)
+        .selectExpr(key, f"{fingerprint} AS fingerprint")
+        .groupBy(key)
+        .agg(*columns(_conflict="min(fingerprint) <> max(fingerprint)"))
+        .where("_conflict")
+    )
     return (
         lookup_join(checked, conflicts, [key], "left")
         .where(f"{FAILED} OR _conflict")
@@ -83,7 +87,14 @@ def require_known(rows: DataFrame, parents: DataFrame, key: str, what: str) -> N
 
 
 def require_one_each(rows: DataFrame, parents: DataFrame, key: str, what: str) -> None:
-    """Fail unless there is exactly one row per parent. One shuffle finds repeats, orphans and gaps."""
+    """Fail unless there is exactly one row per parent, whose keys are unique.
+
+    That is so if both sides are equally many and their keys' hashes cancel out, which takes no
+    shuffle. Only a failure pays for finding the repeats, orphans and gaps.
+    """
     both = rows.selectExpr(key, "true AS own").union(parents.selectExpr(key, "false AS own"))
-    counts = both.groupBy(key).agg(*columns(found="count_if(own)", expected="count_if(NOT own)"))
-    require_none(counts.where("found <> 1 OR expected <> 1"), f"{what} does not hold one row per {key}")
+    counts = columns(found="count_if(own)", expected="count_if(NOT own)")
+    (totals,) = both.agg(*counts, *columns(leftover=f"bit_xor(xxhash64({key}))")).collect()
+    if totals.found != totals.expected or totals.leftover:
+        offenders = both.groupBy(key).agg(*counts).where("found <> expected")
+        require_none(offenders, f"{what} does not hold one row per {key}")

@@ -22,7 +22,7 @@ from duebook.macro.lookups import indicator_timeline
 from duebook.news.collect import NewsPolicy, all_news
 from duebook.news.windows import sentiment_calendar
 from duebook.news.word_lists import WordLists
-from duebook.operators.lineage import checkpointed
+from duebook.operators.lineage import written
 from duebook.operators.parallel import side_by_side
 from duebook.risk.features import with_features
 from duebook.risk.jobs import latest_scores
@@ -61,7 +61,7 @@ class Book:
 
     @cached_property
     def features(self) -> DataFrame:
-        return with_features(self.portfolio, self.timeline, self.calendar)
+        return with_features(*side_by_side(lambda: self.portfolio, lambda: self.timeline, lambda: self.calendar))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -71,7 +71,7 @@ class Book:
         """Compute the named parts now, together, for jobs that would otherwise derive them more than once."""
 
         def compute(part: str) -> None:
-            setattr(self, part, checkpointed(getattr(self, part)))
+            setattr(self, part, written(getattr(self, part)))
 
         side_by_side(*(partial(compute, part) for part in parts))
         return self

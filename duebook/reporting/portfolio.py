@@ -44,7 +44,12 @@ def default_by_state(portfolio: DataFrame) -> DataFrame:
 
 def monthly_lateness(receivables: DataFrame) -> DataFrame:
     return receivables.groupBy(*columns(due_month=_DUE_MONTH)).agg(
-        *columns(receivables="count(*)", volume=_VOLUME, mean_days_late="avg(nr_dias_atraso)", default_rate=_DEFAULT_RATE)
+        *columns(
+            receivables="count(*)",
+            volume=_VOLUME,
+            mean_days_late="avg(nr_dias_atraso)",
+            default_rate=_DEFAULT_RATE,
+        )
     )
 
 
@@ -87,30 +92,32 @@ def drilldown(portfolio: DataFrame) -> DataFrame:
     A payer has one state and one sector, so distinct payers add up along both. Only the month needs
     a subtotal per payer, and the cube over the rest runs on a few thousand rows.
     """
-    payer = ("sg_uf", "ds_setor", "id_pagador")
-    totals = {"receivables": "count(*)", "defaulted": f"count_if({_DEFAULTED})"}
-    totals |= {"volume": "sum(vl_nominal)", "days_late": "sum(nr_dias_atraso)"}
+    totals = {
+        "receivables": "count(*)",
+        "defaulted": f"count_if({_DEFAULTED})",
+        "volume": "sum(vl_nominal)",
+        "days_late": "sum(nr_dias_atraso)",
+    }
     sums = {name: f"sum({name})" for name in totals}
-    return (
+    payer = ["sg_uf", "ds_setor", "id_pagador"]
+    per_payer = (
         portfolio.selectExpr("*", f"{_DUE_MONTH} AS month")
         .groupingSets([[*payer, "month"], payer], *payer, "month")
         .agg(*columns(**totals))
-        .groupBy("sg_uf", "ds_setor", "month")
-        .agg(*columns(payers="count(*)", **sums))
-        .groupingSets([["month", *kept] for kept in ([], ["sg_uf"], ["ds_setor"], ["sg_uf", "ds_setor"])], "sg_uf", "ds_setor", "month")
-        .agg(*columns(payers="sum(payers)", **sums))
-        .selectExpr(
-            "sg_uf",
-            "ds_setor",
-            f"{year_month('month')} AS due_month",
-            "receivables",
-            "payers",
-            "defaulted",
-            "cast(volume AS decimal(25,2)) AS volume",
-            "days_late / receivables AS mean_days_late",
-        )
-        .fillna(ALL)
     )
+    cells = per_payer.groupBy("sg_uf", "ds_setor", "month").agg(*columns(payers="count(*)", **sums))
+    subtotals = [["month", *kept] for kept in ([], ["sg_uf"], ["ds_setor"], ["sg_uf", "ds_setor"])]
+    cube = cells.groupingSets(subtotals, "sg_uf", "ds_setor", "month").agg(*columns(payers="sum(payers)", **sums))
+    return cube.selectExpr(
+        "sg_uf",
+        "ds_setor",
+        f"{year_month('month')} AS due_month",
+        "receivables",
+        "payers",
+        "defaulted",
+        "cast(volume AS decimal(25,2)) AS volume",
+        "days_late / receivables AS mean_days_late",
+    ).fillna(ALL)
 
 
 def estimated_payers(portfolio: DataFrame) -> DataFrame:

@@ -17,7 +17,10 @@ from duebook.sources.warehouse import Warehouse, publish_view
 
 
 def _store_scores_and_segments(warehouse: Warehouse, book: RawBook) -> None:
-    side_by_side(lambda: store_saved_scores(warehouse, book), lambda: store_segments(warehouse, book, book.segment_model))
+    side_by_side(
+        lambda: store_saved_scores(warehouse, book),
+        lambda: store_segments(warehouse, book, book.segment_model),
+    )
 
 
 def report_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,7 +34,10 @@ def report_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting view after the change feed is merged and before the models have run again."""
     book = RawBook(spark, folder).pin("companies", "receivables", "timeline", "calendar")
     warehouse = Warehouse.scratch(spark)
-    _, merged = side_by_side(lambda: _store_scores_and_segments(warehouse, book), lambda: merge_change_feed(warehouse, book))
+    _, merged = side_by_side(
+        lambda: _store_scores_and_segments(warehouse, book),
+        lambda: merge_change_feed(warehouse, book),
+    )
     return report_from_stored(warehouse, with_payer(merged, book.companies), book.calendar)
 
 
@@ -57,7 +63,8 @@ def dash_payee_concentration(spark: SparkSession, folder: str) -> DataFrame:
 
 def dash_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the figures for every combination of state, sector and due month."""
-    return Warehouse.scratch(spark).table(tables.DRILLDOWN).replace(portfolio.drilldown(RawBook(spark, folder).portfolio))
+    figures = portfolio.drilldown(RawBook(spark, folder).portfolio)
+    return Warehouse.scratch(spark).table(tables.DRILLDOWN).replace(figures)
 
 
 def dash_distinct_payers_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row
 from duebook import tables
 from duebook.functions.numbers import money_sum
 from duebook.functions.sql import columns, literal
-from duebook.operators.lineage import checkpointed
+from duebook.operators.lineage import checkpointed, written
 from duebook.operators.metrics import MEASURES, classification_report
 from duebook.risk.forest import ForestSettings, fit_forest, holdout_scores
 from duebook.risk.scoring import REASON_SEPARATOR, with_scores
@@ -32,9 +32,11 @@ def format_report(lines: Sequence[Row]) -> str:
     return "\n".join(["Default-risk forest on held-out receivables", "", *table, ""])
 
 
-def benchmark_forest(warehouse: Warehouse, features: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
-    """Train on 70% of the rows and report on the rest. Writes the report as text and the confusion counts as a table."""
-    report = checkpointed(classification_report(holdout_scores(checkpointed(features), settings), CLASS_NAMES))
+def benchmark_forest(
+    warehouse: Warehouse, features: DataFrame, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Train on 70% of the rows and report on the rest, also as a text file and a table of confusion counts."""
+    report = checkpointed(classification_report(holdout_scores(written(features), settings), CLASS_NAMES))
     journal = warehouse.journal(REPORTS_NAME)
     name = f"{journal.new_subfolder()[0]}/classification_report.txt"
     journal.folder.create_text(name, format_report(report.collect()))
@@ -49,7 +51,7 @@ def forecast(features: DataFrame, cutoff: date, as_of: date, settings: ForestSet
 
     ``outcome`` is the default flag of those that have fallen due by ``as_of``, and null for the others.
     """
-    features = checkpointed(features)
+    features = written(features)
     earlier = f"dt_vencimento < {literal(cutoff)}"
     scored = with_scores(features.where(f"NOT {earlier}"), fit_forest(features.where(earlier), settings))
     return scored.selectExpr("*", f"if(dt_vencimento < {literal(as_of)}, target, NULL) AS outcome")

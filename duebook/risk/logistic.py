@@ -32,7 +32,9 @@ def odds_ratios(rows: DataFrame, penalty: float = PENALTY) -> DataFrame:
             *columns(label="target", weight=balanced_weight("target", sizes)),
         )
         # Spark ML halves its penalty.
-        estimator = LogisticRegression(regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=500, tol=1e-10)
+        estimator = LogisticRegression(
+            regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=500, tol=1e-10
+        )
         model = estimator.fit(examples)
         terms = [*zip(features, model.coefficients.toArray().tolist()), ("intercept", model.intercept)]
     coefficients = local_frame(rows.sparkSession, terms, "term string, coefficient double")

@@ -1,4 +1,4 @@
-"""A forest that was trained elsewhere and handed over as a table of nodes."""
+"""A decision forest as a table of nodes: the form in which forests are handed over, stored and scored."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from duebook.functions.sql import literal
 from duebook.operators.small import collect_bounded
 from duebook.risk.features import available_features, model_input
 
-MAX_NODES = 100_000
+MAX_NODES = 2_000_000
+MAX_EXPRESSION_NODES = 4000
 
 # Probabilities are summed as whole multiples of 1 / _UNIT, so their mean rounds exactly.
 _UNIT = 10**12
@@ -28,9 +32,18 @@ class Node(NamedTuple):
     probability: float
 
 
+class _Step(NamedTuple):
+    """A node with its feature and children as positions. Where the walk ends, the child is the node itself."""
+
+    feature: int
+    threshold: float
+    children: tuple[int, int]
+    units: int
+
+
 @dataclass(frozen=True)
 class NodeForest:
-    """Scores with one expression of nested conditions: no join, no shuffle and no Python per row."""
+    """Scores rows where they are, with no join and no shuffle."""
 
     nodes: Sequence[Node]
 
@@ -44,20 +57,67 @@ class NodeForest:
         A walk ends at a node without a known feature or a threshold, or whose next child is absent.
         """
         features = available_features(rows)
-        nodes = {(node.tree_no, node.node_no): node for node in self.nodes}
-
-        def walk(node: Node) -> str:
-            stop = f"{round(node.probability * _UNIT)}L"
-            if node.feature not in features or node.threshold is None:
-                return stop
-            children = (nodes.get((node.tree_no, 2 * node.node_no + side)) for side in (0, 1))
-            at_most, above = (walk(child) if child else stop for child in children)
-            return f"if(_{node.feature} <= {literal(node.threshold)}, {at_most}, {above})"
-
-        trees = [walk(node) for (_, number), node in sorted(nodes.items()) if number == 1]
-        if not trees:
+        roots = [position for position, node in enumerate(self.nodes) if node.node_no == 1]
+        if not roots:
             raise ValueError("the forest has no tree with a root")
-        # Added up with "+", the trees would become one Java method, too large to be compiled to machine code.
-        total = f"aggregate(array({', '.join(trees)}), 0L, (total, tree) -> total + tree)"
-        inputs = rows.selectExpr("*", *(f"{model_input(name)} AS _{name}" for name in features))
-        return inputs.selectExpr(*rows.columns, f"{total} / {len(trees) * _UNIT} AS probability")
+        steps, inputs = self._steps(features), [f"_{name}" for name in features]
+        if len(steps) <= MAX_EXPRESSION_NODES:
+            total = _total_as_expression(steps, roots, inputs)
+        else:
+            depth = max(node.node_no for node in self.nodes).bit_length() - 1
+            total = _total_in_batches(rows.sparkSession, steps, roots, depth, inputs)
+        return (
+            rows.selectExpr("*", *(f"{model_input(name)} AS _{name}" for name in features))
+            .withColumn("probability", total / (len(roots) * _UNIT))
+            .drop(*inputs)
+        )
+
+    def _steps(self, features: Sequence[str]) -> list[_Step]:
+        columns = {name: position for position, name in enumerate(features)}
+        positions = {node[:2]: position for position, node in enumerate(self.nodes)}
+        steps = []
+        for own, (tree, number, feature, threshold, probability) in enumerate(self.nodes):
+            units = round(probability * _UNIT)
+            if feature in columns and threshold is not None:
+                children = positions.get((tree, 2 * number), own), positions.get((tree, 2 * number + 1), own)
+                steps.append(_Step(columns[feature], threshold, children, units))
+            else:
+                steps.append(_Step(0, 0.0, (own, own), units))
+        return steps
+
+
+def _total_as_expression(steps: Sequence[_Step], roots: Sequence[int], inputs: Sequence[str]) -> Column:
+    """A small forest as nested conditions, evaluated inside the JVM."""
+
+    def walk(own: int) -> str:
+        step = steps[own]
+        at_most, above = (f"{step.units}L" if child == own else walk(child) for child in step.children)
+        if at_most == above:
+            return at_most
+        return f"if({inputs[step.feature]} <= {literal(step.threshold)}, {at_most}, {above})"
+
+    # Added up with "+", the trees would become one Java method, too large to be compiled to machine code.
+    return F.expr(f"aggregate(array({', '.join(map(walk, roots))}), 0L, (total, tree) -> total + tree)")
+
+
+def _total_in_batches(
+    spark: SparkSession, steps: Sequence[_Step], roots: Sequence[int], depth: int, inputs: Sequence[str]
+) -> Column:
+    """A large forest as arrays. Each batch of rows descends one tree at a time, which keeps the tree in cache."""
+    arrays = spark.sparkContext.broadcast([np.array(field) for field in zip(*steps)])
+
+    @F.arrow_udf("bigint")
+    def total(*columns: pa.Array) -> pa.Array:
+        features, thresholds, children, units = arrays.value
+        values = np.column_stack([column.to_numpy() for column in columns])
+        row_starts = np.arange(len(values)) * len(columns)
+        totals = np.zeros(len(values), np.int64)
+        for root in roots:
+            at = np.full(len(values), root)
+            for _ in range(depth):
+                above = values.take(row_starts + features.take(at)) > thresholds.take(at)
+                at = children.take(2 * at + above)
+            totals += units.take(at)
+        return pa.array(totals)
+
+    return total(*inputs)

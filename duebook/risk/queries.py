@@ -11,7 +11,7 @@ from duebook.functions.sql import literal
 from duebook.ledger.queries import merge_change_feed
 from duebook.ledger.receivables import with_payer
 from duebook.operators import metrics
-from duebook.operators.lineage import checkpointed
+from duebook.operators.lineage import written
 from duebook.operators.parallel import side_by_side
 from duebook.operators.scaling import describe_features
 from duebook.plans.book import RawBook, start_of
@@ -29,7 +29,8 @@ FORECAST_CUTOFF = date(2025, 7, 1)
 
 def store_saved_scores(warehouse: Warehouse, book: RawBook) -> DataFrame:
     """Replace the prediction table with the scores of the book's handed-over forest."""
-    return draft_scores(warehouse, book.features, book.receivables, start_of(book.as_of), book.forest).publish()
+    draft = draft_scores(warehouse, book.features, book.receivables, start_of(book.as_of), book.forest)
+    return draft.publish_unless_empty()
 
 
 def _outcomes(book: RawBook) -> DataFrame:
@@ -84,13 +85,14 @@ def risk_model_report(spark: SparkSession, folder: str) -> DataFrame:
 def risk_forecast_open(spark: SparkSession, folder: str) -> DataFrame:
     """Scores for later and still open receivables, from a forest trained only on earlier due dates."""
     book = RawBook(spark, folder)
-    forecast = evaluation.forecast(book.features.selectExpr(*VIEW_COLUMNS, "dt_vencimento"), FORECAST_CUTOFF, book.as_of)
+    view = book.features.selectExpr(*VIEW_COLUMNS, "dt_vencimento")
+    forecast = evaluation.forecast(view, FORECAST_CUTOFF, book.as_of)
     return forecast.select("id_boleto", "dt_vencimento", "outcome", SCORE, "st_faixa_risco")
 
 
 def risk_logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     """The coefficient and odds ratio of each feature in a logistic model."""
-    return odds_ratios(checkpointed(RawBook(spark, folder).features.selectExpr(*FEATURES, "target")))
+    return odds_ratios(written(RawBook(spark, folder).features.selectExpr(*FEATURES, "target")))
 
 
 def risk_report_saved(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +111,7 @@ def risk_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether scores can be read as probabilities: mean score against default rate, on receivables that have fallen due."""
+    """Mean score against default rate per tenth of the score range, on receivables that have fallen due."""
     tenths = metrics.calibration(_fallen_due(RawBook(spark, folder)))
     return tenths.withColumnsRenamed({"cases": "receivables", "observed": "default_rate"})
 

@@ -11,7 +11,8 @@ WITH ranked AS (
         count(*) FILTER (NOT defaulted AND flagged) AS false_positive,
         count(*) FILTER (defaulted AND NOT flagged) AS false_negative,
         count(*) FILTER (NOT defaulted AND NOT flagged) AS true_negative,
-        count(*) FILTER (defaulted) AS p, count(*) FILTER (NOT defaulted) AS n, sum(mid_rank) FILTER (defaulted) AS ranks
+        count(*) FILTER (defaulted) AS p, count(*) FILTER (NOT defaulted) AS n,
+        sum(mid_rank) FILTER (defaulted) AS ranks
     FROM ranked
     GROUP BY ALL
 )

@@ -37,7 +37,8 @@ class SegmentModel:
     def fit(cls, profiles: DataFrame, seed: int = SEED) -> SegmentModel:
         """The best of ten k-means fits. ``profiles`` is read several times and must not be empty."""
         scaling = Scaling.fit(profiles, BEHAVIOUR)
-        return cls(scaling, best_centres(with_zscores(profiles, scaling), "id_pagador", ZSCORES, CLUSTERS, STARTS, seed))
+        zscores = with_zscores(profiles, scaling)
+        return cls(scaling, best_centres(zscores, "id_pagador", ZSCORES, CLUSTERS, STARTS, seed))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> SegmentModel:
@@ -60,4 +61,5 @@ class SegmentModel:
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add the z-scores and ``nr_cluster``."""
-        return with_zscores(profiles, self.scaling).selectExpr("*", f"{nearest_centre(ZSCORES, self.centres)} AS nr_cluster")
+        zscores = with_zscores(profiles, self.scaling)
+        return zscores.selectExpr("*", f"{nearest_centre(ZSCORES, self.centres)} AS nr_cluster")

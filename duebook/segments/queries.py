@@ -20,7 +20,8 @@ CLUSTER_RADII = {"wide": segmentation.ANOMALY_RADIUS, "fine": 0.6}
 
 def store_segments(warehouse: Warehouse, book: RawBook, model: SegmentModel | None) -> DataFrame:
     """Replace the segment table, with a freshly fitted model if none is given."""
-    return draft_segments(warehouse, book.profiles, book.receivables, start_of(book.as_of), model).publish_unless_empty()
+    draft = draft_segments(warehouse, book.profiles, book.receivables, start_of(book.as_of), model)
+    return draft.publish_unless_empty()
 
 
 def payer_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,5 +8,6 @@ SELECT nr_cluster,
     avg(vl_medio_dias_atraso) AS mean_days_late
 FROM saved_clusters
 JOIN payer_profiles USING (id_pagador)
-JOIN (SELECT id_pagador, count(*) AS n, sum(vl_nominal) AS volume FROM accepted_receivables GROUP BY ALL) USING (id_pagador)
+JOIN (SELECT id_pagador, count(*) AS n, sum(vl_nominal) AS volume FROM accepted_receivables GROUP BY ALL)
+    USING (id_pagador)
 GROUP BY nr_cluster

@@ -21,7 +21,8 @@ def _parse_inbox(spark: SparkSession, folder: str, parse: Callable[[DataFrame],
 
 def read_receivable_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the delivered CSV files, whatever their separator and column order."""
-    return documents.receivable_records(_parse_inbox(spark, folder, documents.parse_receivable_files)).drop("received_at")
+    files = _parse_inbox(spark, folder, documents.parse_receivable_files)
+    return documents.receivable_records(files).drop("received_at")
 
 
 def read_rss_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,11 +38,9 @@ class KeyedTable:
     keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose keys are ``among`` the given rows."""
-        parts, keys = self.table.parts(), list(self.keys)
-        if among is not None:
-            return self.combine(self.table.read_parts(parts).join(among.select(*keys), keys, "left_semi"))
+    def read(self, *pending: Draft) -> DataFrame:
+        """The current rows, or the rows as they will be once the ``pending`` changes are committed."""
+        parts, keys = [*self.table.parts(), *(draft.part for draft in pending)], list(self.keys)
         base = self.table.read_parts(parts[:1])
         if len(parts) < 2:
             return base
@@ -53,15 +51,22 @@ class KeyedTable:
         untouched = base.join(changes.select(*keys), keys, "left_anti")
         return untouched.unionByName(self.combine(touched)).selectExpr(*base.columns)
 
-    def merge(self, changes: DataFrame, batch: Batch | None = None, **notes: object) -> None:
+    def merge(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Apply the changes, all or none. A ``batch`` that is delivered again changes nothing."""
-        if self.table.has_applied(batch):
-            return
-        parts = [*self.table.parts(), self.table.draft(self.combine(changes)).part]
+        if not self.table.has_applied(batch):
+            self.commit(self.stage(changes), batch)
+
+    def stage(self, changes: DataFrame) -> Draft:
+        """The first half of a merge: write the changes without showing them to readers."""
+        return self.table.draft(self.combine(changes))
+
+    def commit(self, staged: Draft, batch: Batch | None = None, **notes: object) -> None:
+        """The second half of a merge. When changes have piled up, they are folded into one part first."""
+        parts = [*self.table.parts(), staged.part]
         if len(parts) > 1 + MAX_CHANGE_PARTS:
             kept = [] if self._mostly_changes(parts) else parts[:1]
-            parts = [*kept, self.table.draft(self.combine(self.table.read_parts(parts[len(kept) :]))).part]
-        self.table.publish(parts, batch, **notes)
+            parts = [*kept, self.stage(self.table.read_parts(parts[len(kept) :])).part]
+        self.table.publish(parts, batch, revision=staged.part, **notes)
 
     def _mostly_changes(self, parts: Sequence[str]) -> bool:
         return self.table.size(parts[1:]) >= REWRITE_SHARE * self.table.size(parts[:1])

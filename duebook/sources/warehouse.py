@@ -87,10 +87,10 @@ class Draft:
     companions: Sequence[Draft] = ()
 
     def publish(self) -> DataFrame:
-        """Replace the table's content with these rows, and return them. The note ``load`` identifies them."""
+        """Replace the table's content with these rows, and return them. The note ``revision`` names the change."""
         for companion in self.companions:
             companion.publish()
-        self.table.publish([self.part], load=self.part, **self.notes)
+        self.table.publish([self.part], revision=self.part, **self.notes)
         return self.rows
 
     def publish_unless_empty(self) -> DataFrame:
@@ -193,10 +193,9 @@ class Table:
         """Replace the table's content, and return the stored rows."""
         return self.draft(rows).publish()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows. A ``batch`` that is delivered again adds nothing."""
-        if not self.has_applied(batch):
-            self.publish([*self.parts(), self.draft(rows).part], batch)
+    def append(self, draft: Draft) -> None:
+        """Add a draft's rows to the table's content."""
+        self.publish([*self.parts(), draft.part], revision=draft.part)
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:

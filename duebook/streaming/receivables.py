@@ -15,9 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from duebook import tables
 from duebook.ledger.companies import with_sector
 from duebook.ledger.receivables import RECEIVABLE_COLUMNS, as_delivered, check_receivables, with_lateness
-from duebook.ledger.updates import merge_checked_updates, receivable_table, valid_versions, winning_versions
-from duebook.operators.joins import lookup_join
-from duebook.operators.lineage import cached
+from duebook.ledger.updates import receivable_table, stage_updates
+from duebook.operators.joins import broadcast_if_small, lookup_join
 from duebook.operators.parallel import side_by_side
 from duebook.operators.validation import FAILED, PASSED
 from duebook.plans.book import Book
@@ -26,7 +25,7 @@ from duebook.risk.scoring import RiskModel, with_scores
 from duebook.segments.profiles import FREQUENCY, PROFILE_COLUMNS, profile_payers
 from duebook.sources.documents import parse_receivable_files, receivable_records, unreadable_files
 from duebook.sources.upsert import KeyedTable, latest_per_key, listing
-from duebook.sources.warehouse import Batch, Warehouse
+from duebook.sources.warehouse import Batch, Draft, Warehouse
 from duebook.streaming.runner import for_each_batch
 
 _DELIVERY_ORDER = ("received_at", "file_id", "record_no")
@@ -37,18 +36,22 @@ def inbox_table(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse.table(tables.INBOX_RECEIVABLES), ["id_boleto"], last_delivered)
 
 
-def keep_inbox_receivables(inbox: DataFrame, warehouse: Warehouse, companies: DataFrame, as_of: date) -> DataStreamWriter:
+def keep_inbox_receivables(
+    inbox: DataFrame, warehouse: Warehouse, companies: DataFrame, as_of: date
+) -> DataStreamWriter:
     """Upsert the valid records of each CSV file; quarantine the others, and the files that cannot be read."""
+    bad_records = listing(warehouse.table(tables.RECORD_REJECTS), ["file_id", "record_no"])
+    bad_files = listing(warehouse.table(tables.UNREADABLE_FILES), ["file_id"])
 
     def apply(delivered: DataFrame, batch: Batch) -> None:
         files = parse_receivable_files(delivered)
-        with cached(check_receivables(receivable_records(files), companies, as_of)) as records:
-            valid = records.where(PASSED).selectExpr(*RECEIVABLE_COLUMNS, *_DELIVERY_ORDER)
-            side_by_side(
-                lambda: inbox_table(warehouse).merge(valid, batch),
-                lambda: warehouse.table(tables.RECORD_REJECTS).append(as_delivered(records.where(FAILED)), batch),
-                lambda: listing(warehouse.table(tables.UNREADABLE_FILES), ["file_id"]).merge(unreadable_files(files), batch),
-            )
+        records = check_receivables(receivable_records(files), companies, as_of)
+        valid = records.where(PASSED).selectExpr(*RECEIVABLE_COLUMNS, *_DELIVERY_ORDER)
+        side_by_side(
+            lambda: inbox_table(warehouse).merge(valid, batch),
+            lambda: bad_records.merge(as_delivered(records.where(FAILED)), batch),
+            lambda: bad_files.merge(unreadable_files(files), batch),
+        )
 
     return for_each_batch(inbox, warehouse, "inbox_receivables", apply)
 
@@ -63,26 +66,29 @@ def stored_profiles(warehouse: Warehouse) -> DataFrame:
     return _profile_table(warehouse).read().where(f"{FREQUENCY} IS NOT NULL").selectExpr(*PROFILE_COLUMNS)
 
 
-def _changed_profiles(stored: KeyedTable, versions: DataFrame, as_of: date) -> DataFrame:
-    """The profiles, as they will be after merging ``versions``, of the payers that may gain or lose by them.
+def _changed_profiles(receivables: KeyedTable, staged: Draft, as_of: date) -> DataFrame:
+    """The profiles, as they will be after the staged versions, of the payers that may gain or lose by them.
 
     They are recomputed rather than adjusted, because a largest amount cannot be taken back.
     """
-    contenders = stored.read(among=versions).unionByName(versions)
-    payers = contenders.select("id_pagador").distinct()
-    merged = stored.read().join(versions, "id_boleto", "left_anti").unionByName(winning_versions(contenders))
-    theirs = lookup_join(with_lateness(merged, as_of), payers, ["id_pagador"], "left_semi")
+    former = receivables.table.read().join(staged.rows, "id_boleto", "left_semi")
+    payers = broadcast_if_small(former.union(staged.rows).select("id_pagador").distinct())
+    theirs = lookup_join(with_lateness(receivables.read(staged), as_of), payers, ["id_pagador"], "left_semi")
     return payers.join(profile_payers(theirs), "id_pagador", "left")
 
 
-def keep_payer_profiles(updates: DataFrame, warehouse: Warehouse, companies: DataFrame, as_of: date) -> DataStreamWriter:
+def keep_payer_profiles(
+    updates: DataFrame, warehouse: Warehouse, companies: DataFrame, as_of: date
+) -> DataStreamWriter:
     """Merge the change feed into the stored receivables, and keep the profiles of the payers it touches current.
 
-    On the first start, and whenever the receivables were reloaded or ``as_of`` has moved, all profiles are rebuilt.
+    The profiles note which revision of the receivables they describe, and as of when. If that is out
+    of date at the start, because another job wrote in between or a stop fell between the two tables,
+    they are rebuilt.
     """
     warehouse.require(tables.RECEIVABLES)
     receivables, profiles = receivable_table(warehouse), _profile_table(warehouse)
-    basis = f"{as_of} {receivables.table.notes()['load']}"
+    basis = [receivables.table.notes()["revision"], as_of.isoformat()]
     if profiles.table.notes().get("basis") != basis:
         everyone = profile_payers(with_lateness(receivables.read(), as_of))
         profiles.table.draft(everyone.selectExpr("*", "-1 AS batch_no"), basis=basis).publish()
@@ -90,11 +96,10 @@ def keep_payer_profiles(updates: DataFrame, warehouse: Warehouse, companies: Dat
     def apply(messages: DataFrame, batch: Batch) -> None:
         if receivables.table.has_applied(batch):
             return
-        with cached(check_receivables(messages, companies, as_of)) as checked:
-            # Profiles go first: once the versions are merged, their former payers can no longer be found.
-            changed = _changed_profiles(receivables, valid_versions(checked), as_of)
-            profiles.merge(changed.selectExpr(*PROFILE_COLUMNS, f"{batch.number} AS batch_no"))
-            merge_checked_updates(warehouse, checked, as_of, batch)
+        staged = stage_updates(warehouse, messages, companies, as_of, batch)
+        changed = _changed_profiles(receivables, staged, as_of).selectExpr("*", f"{batch.number} AS batch_no")
+        profiles.commit(profiles.stage(changed), basis=[staged.part, as_of.isoformat()])
+        receivables.commit(staged, batch, as_of=as_of.isoformat())
 
     return for_each_batch(updates, warehouse, "payer_profiles", apply)
 
@@ -103,19 +108,19 @@ def keep_version_scores(
     updates: DataFrame, warehouse: Warehouse, book: Book, model: RiskModel, as_of: date
 ) -> DataStreamWriter:
     """Score each valid message once, however often it is delivered, and flag unpaid high-risk ones as alerts."""
-    scores = warehouse.table(tables.VERSION_SCORES)
+    scores = listing(warehouse.table(tables.VERSION_SCORES), ["update_id"])
     quarantine = listing(warehouse.table(tables.UNSCORED_UPDATES), ["update_id"])
 
     def score(valid: DataFrame, batch: Batch) -> None:
-        unseen = valid.dropDuplicates(["update_id"]).join(scores.read(), "update_id", "left_anti")
+        unseen = lookup_join(valid, scores.table.read().select("update_id"), ["update_id"], "left_anti")
         scored = with_scores(with_features(with_sector(unseen), book.timeline, book.calendar), model)
-        scores.append(scored.selectExpr("*", "st_faixa_risco = 'ALTO' AND dt_pagamento IS NULL AS is_alert"), batch)
+        scores.merge(scored.selectExpr("*", "st_faixa_risco = 'ALTO' AND dt_pagamento IS NULL AS is_alert"), batch)
 
     def apply(messages: DataFrame, batch: Batch) -> None:
-        with cached(check_receivables(messages, book.companies, as_of)) as checked:
-            side_by_side(
-                lambda: score(checked.where(PASSED), batch),
-                lambda: quarantine.merge(as_delivered(checked.where(FAILED)), batch),
-            )
+        checked = check_receivables(messages, book.companies, as_of)
+        side_by_side(
+            lambda: score(checked.where(PASSED), batch),
+            lambda: quarantine.merge(as_delivered(checked.where(FAILED)), batch),
+        )
 
     return for_each_batch(updates, warehouse, "version_scores", apply)

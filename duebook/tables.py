@@ -32,6 +32,8 @@ SEGMENTS = TableSpec(
     "nr_cluster int, ds_perfil string, flag_anomalia int",
 )
 
+RISK_MODEL = TableSpec("risk_model", SCHEMAS["risk_trees"])
+
 # Quarantines: input that was left out, with the reason.
 
 COMPANY_REJECTS = TableSpec("company_rejects", f"{SCHEMAS['companies']}, failed_rules string")

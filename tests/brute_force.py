@@ -34,7 +34,7 @@ def least_kmeans_cost(points: np.ndarray, count: int, starts: int) -> float:
     return min(costs)
 
 
-def dbscan(keys: Sequence[str], points: np.ndarray, radius: float, min_points: int) -> dict[str, tuple[str, str | None]]:
+def dbscan(keys: Sequence[str], points: np.ndarray, radius: float, min_points: int) -> dict[str, tuple]:
     """Each key's role and cluster label, from all pairwise distances."""
     near = squared_distances(points, points) <= radius**2
     core = near.sum(axis=1) >= min_points
@@ -47,7 +47,7 @@ def dbscan(keys: Sequence[str], points: np.ndarray, radius: float, min_points: i
             labels.update(dict.fromkeys(np.flatnonzero(members), keys[start]))
     result = {}
     for index, key in enumerate(keys):
-        label = labels[index] if core[index] else min((labels[i] for i in np.flatnonzero(near[index] & core)), default=None)
+        label = labels.get(index) or min((labels[i] for i in np.flatnonzero(near[index] & core)), default=None)
         result[key] = ("core" if core[index] else "border" if label else "noise", label)
     return result
 

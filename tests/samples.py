@@ -120,25 +120,23 @@ def awkward_inputs() -> dict[str, list[dict]]:
     """A random small portfolio in which one payer holds a third of the rows and values sit on boundaries."""
     draw = random.Random(7)
     payers = [f"c{n}" for n in range(40)] + ["ç", "\N{REPLACEMENT CHARACTER}", "\N{GRINNING FACE}"]
+
+    def some(key: str) -> dict:
+        return _random_receivable(draw, key, payers)
+
+    updates = [{**update(n, "", draw.choice([3, 3, 20])), **some(f"r{370 + n % 45}")} for n in range(90)]
+    files = [csv_body(*(some(f"f{draw.randrange(9)}") for _ in range(n % 4))) for n in range(20)]
+    sectors, labels = [*SECTORS, "agro"], ["POS", "NEG", "?", None]
+    dates = [None, "há 3 meses", "31/12/2023", "ontem"]
     return {
         "companies": _awkward_companies(draw, payers),
-        "receivables": [_random_receivable(draw, f"r{n}", payers) for n in [*range(400), *range(5)]]
-        + [receivable("copy", id_pagador="c1")] * 50,
-        "receivable_updates": 2
-        * [{**update(n, "", draw.choice([3, 3, 20])), **_random_receivable(draw, f"r{370 + n % 45}", payers)} for n in range(90)],
+        "receivables": [some(f"r{n}") for n in [*range(400), *range(5)]] + [receivable("copy", id_pagador="c1")] * 50,
+        "receivable_updates": 2 * updates,
         "macro_responses": _awkward_responses(draw),
-        "rss_items": [
-            feed_item(_random_title(draw), _random_time(draw), sector=draw.choice([*SECTORS, "agro"])) for _ in range(400)
-        ],
-        "search_items": [
-            search_hit(n // 5, n % 5, _random_title(draw), date_text=draw.choice([None, "há 3 meses", "31/12/2023", "ontem"]))
-            for n in range(60)
-        ],
-        "inbox_files": [
-            inbox_file(n, "receivables", csv_body(*(_random_receivable(draw, f"f{draw.randrange(9)}", payers) for _ in range(n % 4))))
-            for n in range(20)
-        ],
-        "headline_labels": [{"title": _random_title(draw), "label": draw.choice(["POS", "NEG", "?", None])} for _ in range(80)],
+        "rss_items": [feed_item(_title(draw), _time(draw), sector=draw.choice(sectors)) for _ in range(400)],
+        "search_items": [search_hit(n // 5, n % 5, _title(draw), date_text=draw.choice(dates)) for n in range(60)],
+        "inbox_files": [inbox_file(n, "receivables", body) for n, body in enumerate(files)],
+        "headline_labels": [{"title": _title(draw), "label": draw.choice(labels)} for _ in range(80)],
         "word_lists": WORD_LISTS,
         "risk_trees": RISK_TREES,
         "segment_model": SEGMENT_MODEL,
@@ -155,7 +153,8 @@ def _awkward_companies(draw: random.Random, payers: Sequence[str]) -> list[dict]
         )
         for payer in payers
     ]
-    return [*valid, valid[2], company("c3", uf="AC"), company("c4", uf="XX"), company(None), company("huge", score_quantidade_v2=INF)]
+    invalid = [company("c4", uf="XX"), company(None), company("huge", score_quantidade_v2=INF)]
+    return [*valid, valid[2], company("c3", uf="AC"), *invalid]
 
 
 def _random_receivable(draw: random.Random, key: str, payers: Sequence[str]) -> dict:
@@ -189,10 +188,10 @@ def _awkward_responses(draw: random.Random) -> list[dict]:
     return [*responses, statistics_response(len(responses), datetime(2025, 12, 31), 8880, ("sem ano", "1", "Brasil"))]
 
 
-def _random_title(draw: random.Random) -> str:
+def _title(draw: random.Random) -> str:
     words = ["alta", "LUCRO", "crise", "Prejuízo", "surpreende", "safra", "com", "3crise", "feira"]
     return " ".join(draw.choices(words, k=draw.choice([0, 1, 2, 3, 3, 8, 90])))
 
 
-def _random_time(draw: random.Random) -> datetime:
+def _time(draw: random.Random) -> datetime:
     return datetime(2025, 1, 1) + timedelta(days=draw.randrange(0, 420, 15), seconds=draw.choice([-1, 0, 1]))

@@ -13,12 +13,14 @@ def check(spark, expression, expected):
 
 
 def test_constants_survive_the_sql_parser(spark):
-    values = ["it's \\ ${spark.app.name} \\u0041 \\% \n", 0.1 + 0.2, -1e-300, float("inf"), True, None, date(1, 1, 1), [1, 2]]
+    tricky = "it's \\ ${spark.app.name} \\u0041 \\% \n"
+    values = [tricky, 0.1 + 0.2, -1e-300, float("inf"), True, None, date(1, 1, 1), [1, 2]]
     assert list(spark.sql(f"SELECT {', '.join(map(literal, values))}").first()) == values
 
 
 def test_iso_dates_must_be_exact_and_real(spark):
-    unreadable = ["2023-02-29", "2024-2-01", "2024-02-01 ", "2024-02-01\n", "2024-02-01T00", "0000-01-01", "٢٠٢٤-٠٢-٠١", "", None]
+    padded = ["2024-02-01 ", "2024-02-01\n", "2024-02-01T00"]
+    unreadable = [*padded, "2023-02-29", "2024-2-01", "0000-01-01", "٢٠٢٤-٠٢-٠١", "", None]
     readable = {"2024-02-29": date(2024, 2, 29), "9999-12-31": date.max}
     check(spark, dates.iso_date("text"), readable | dict.fromkeys(unreadable))
 
@@ -49,7 +51,8 @@ def test_absolute_and_relative_search_dates(spark):
         "há 13 meses": datetime(2024, 2, 29, 8),
         "há 2 semana": datetime(2025, 3, 17, 8),
         "0090 minutes ago": datetime(2025, 3, 31, 6, 30),
-        **dict.fromkeys(["30/02/2025", "2025-03-01 10:00:00", "10000 days ago", "2  days ago", "1 year ago", "há 1 mes"]),
+        **dict.fromkeys(["30/02/2025", "2025-03-01 10:00:00"]),
+        **dict.fromkeys(["10000 days ago", "2  days ago", "1 year ago", "há 1 mes"]),
     }
     relative = dates.relative_time("text", literal(datetime(2025, 3, 31, 8)))
     check(spark, f"coalesce({dates.absolute_time('text')}, {relative})", expected)
@@ -86,7 +89,8 @@ def test_place_names_match_exactly(spark):
 
 def test_plain_decimals_round_half_away_from_zero(spark):
     expected = {"-1.0000005": Decimal("-1.000001"), "7": Decimal(7), f"0.0000004{'9' * 50}": Decimal(0)}
-    check(spark, numbers.plain_decimal("text"), expected | dict.fromkeys(["1,5", "1e3", ".5", "5.", "+1", " 1", "1" * 14]))
+    expected |= dict.fromkeys(["1,5", "1e3", ".5", "5.", "+1", " 1", "1" * 14])
+    check(spark, numbers.plain_decimal("text"), expected)
 
 
 def test_exact_mean_hits_ties_that_summed_doubles_miss(spark):

@@ -71,9 +71,15 @@ def test_revisions_do_not_depend_on_the_order_of_merging(spark, warehouse):
 
 def test_fallbacks_with_and_without_lookahead(spark):
     march, may = date(2025, 3, 1), date(2025, 5, 1)
-    values = [("SP", march, "IND_AGRO", 1), ("SP", march, "IND_AGRO", 2), ("BA", may, "IND_AGRO", 9), ("BR", march, "IND_INDUSTRIA", 7)]
+    values = [
+        ("SP", march, "IND_AGRO", 1),
+        ("SP", march, "IND_AGRO", 2),
+        ("BA", may, "IND_AGRO", 9),
+        ("BR", march, "IND_INDUSTRIA", 7),
+    ]
     indicators = local_frame(spark, [(0, *value) for value in values], tables.INDICATORS.schema)
-    dues = local_frame(spark, [("BA", march), ("SP", date(2025, 2, 28)), ("SP", march)], "sg_uf string, dt_vencimento date")
+    lookups = [("BA", march), ("SP", date(2025, 2, 28)), ("SP", march)]
+    dues = local_frame(spark, lookups, "sg_uf string, dt_vencimento date")
     expected = {True: [(4.0, 7.0), (4.0, None), (2.0, 7.0)], False: [(1.5, 7.0), (None, None), (2.0, 7.0)]}
     for lookahead, wanted in expected.items():
         found = with_indicators(dues, indicator_timeline(indicators, lookahead))

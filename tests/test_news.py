@@ -100,11 +100,13 @@ def test_learned_sentiment_is_accurate_on_held_out_titles(spark):
 
 
 def test_classifier_never_sees_test_titles_and_reloads_alike(spark, warehouse):
-    rows = [{"title": f"{word} {n}", "label": label} for n in range(30) for word, label in (("sobe", "POS"), ("não sobe", "NEG"))]
+    phrases = {"sobe": "POS", "não sobe": "NEG"}
+    rows = [{"title": f"{phrase} {n}", "label": label} for n in range(30) for phrase, label in phrases.items()]
     labels = raw_frame(spark, "headline_labels", [*rows, {"title": "12345", "label": "?"}, {"label": "NEU"}])
     titles = titles_with_subset(labels, labels.limit(0))
     spoiled = labels.join(titles, "title").selectExpr("title", "if(subset = 'test', 'NEU', label) AS label")
     scored = train_classifier(warehouse, spoiled)(titles)
-    assert tuples(scored.where("subset = 'test'"), "max(p_neu) < 0.05", "every(score < 0 = (title LIKE 'não%'))") == [(True, True)]
+    unseen = scored.where("subset = 'test'")
+    assert tuples(unseen, "max(p_neu) < 0.05", "every(score < 0 = (title LIKE 'não%'))") == [(True, True)]
     assert warehouse.journal("sentiment_model").latest()["holdout_accuracy"] == 0
     assert tuples(SentimentClassifier.load(warehouse)(titles)) == tuples(scored)

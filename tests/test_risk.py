@@ -4,14 +4,24 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
 
 from duebook import tables
 from duebook.operators.lineage import checkpointed
 from duebook.operators.small import local_frame
 from duebook.operators.validation import DataQualityError
-from duebook.risk import evaluation, queries
+from duebook.risk import evaluation, node_forest, queries
+from duebook.risk.features import available_features, model_input
 from duebook.risk.forest import ForestSettings, fit_forest
-from duebook.risk.jobs import add_scores, draft_scores, latest_scores, load_risk_model, score_history
+from duebook.risk.jobs import (
+    add_scores,
+    draft_scores,
+    latest_scores,
+    load_risk_model,
+    saved_holdout_accuracy,
+    score_history,
+)
 from duebook.risk.logistic import PENALTY, odds_ratios
 from duebook.risk.node_forest import Node, NodeForest
 from duebook.risk.scoring import SCORE, SCORE_COLUMNS, ReasonRules, with_scores
@@ -40,9 +50,13 @@ def features(spark):
     return checkpointed(rows.selectExpr("*", "int(vl_score_quantidade + pmod(hash(id_boleto), 200) < 350) AS target"))
 
 
-def test_walks_stop_at_gaps_and_bands_follow_the_rounded_score(spark):
-    chain = {1: (1.0, 0.0), 2: (None, 0.30004), 3: (2.0, 0.0), 6: (None, 0.30005), 7: (3.0, 0.70004), 15: (None, 0.70005)}
-    forest = NodeForest([Node(0, number, "vl_nominal", *node) for number, node in chain.items()] + [Node(1, 2, None, None, 1.0)])
+@pytest.mark.parametrize("expression_nodes", [0, 100], ids=["in batches", "as expression"])
+def test_walks_stop_at_gaps_and_bands_follow_the_rounded_score(spark, monkeypatch, expression_nodes):
+    monkeypatch.setattr(node_forest, "MAX_EXPRESSION_NODES", expression_nodes)
+    splits = {1: (1.0, 0.0), 3: (2.0, 0.0), 7: (3.0, 0.70004)}
+    leaves = {2: (None, 0.30004), 6: (None, 0.30005), 15: (None, 0.70005)}
+    rootless = Node(1, 2, None, None, 1.0)
+    forest = NodeForest([*(Node(0, n, "vl_nominal", *node) for n, node in (splits | leaves).items()), rootless])
     rows = local_frame(spark, [[None], [1.0], [2.0], [3.0], [3.01]], "vl_nominal double")
     assert tuples(with_scores(rows, forest), "vl_nominal", *SCORE_COLUMNS) == [
         (None, Decimal("0.3"), "BAIXO", "Bons indicadores gerais."),
@@ -55,10 +69,12 @@ def test_walks_stop_at_gaps_and_bands_follow_the_rounded_score(spark):
 
 
 def test_reasons_come_in_order_and_only_beyond_their_limits(spark):
-    schema = "vl_setor_macro int, vl_score_quantidade double, vl_sentimento_setorial double, var_agro double, tax_selic double"
-    rows = local_frame(spark, [(1, 99.99, -0.2, -1.0, 12.01), (1, 100.0, -0.15, None, 12.0), (5, 100.0, -0.2, -1.0, None)], schema)
+    measures = "vl_score_quantidade double, vl_sentimento_setorial double, var_agro double, tax_selic double"
+    values = [(1, 99.99, -0.2, -1.0, 12.01), (1, 100.0, -0.15, None, 12.0), (5, 100.0, -0.2, -1.0, None)]
+    rows = local_frame(spark, values, f"vl_setor_macro int, {measures}")
     assert [row.ds_principal for row in with_scores(rows, constant_forest(0.5)).collect()] == [
-        "Histórico de pagamentos insuficiente. Notícias negativas no setor (AGRO). Quebra de safra. Pressão de Juros Altos.",
+        "Histórico de pagamentos insuficiente. Notícias negativas no setor (AGRO). "
+        "Quebra de safra. Pressão de Juros Altos.",
         "Bons indicadores gerais.",
         "Notícias negativas no setor (OUTROS).",
     ]
@@ -69,15 +85,25 @@ def test_reasons_come_in_order_and_only_beyond_their_limits(spark):
 def test_a_trained_forest_is_saved_and_reloads_alike(warehouse, features):
     stored = draft_scores(warehouse, features, features, FIRST_RUN, None, SMALL_FOREST).publish()
     model = load_risk_model(warehouse)
-    assert model.holdout_accuracy > 0.85
-    assert set(model.features) == {"vl_score_quantidade", "var_agro", "vl_nominal", "tax_selic"}
-    assert sum(grove.getNumTrees for grove in model.groves) == SMALL_FOREST.trees
+    assert saved_holdout_accuracy(warehouse) > 0.85
+    assert {node.feature for node in model.nodes} == {"vl_score_quantidade", "var_agro", "vl_nominal", None}
+    assert {node.tree_no for node in model.nodes} == set(range(SMALL_FOREST.trees))
+    assert max(node.node_no for node in model.nodes).bit_length() == 1 + SMALL_FOREST.max_depth
     scores = tuples(stored, "id_boleto", *SCORE_COLUMNS)
     assert tuples(with_scores(features, model), "id_boleto", *SCORE_COLUMNS) == scores
     refitted = fit_forest(features.repartition(5), SMALL_FOREST)
     assert tuples(with_scores(features, refitted), "id_boleto", *SCORE_COLUMNS) == scores
 
 
+def test_the_node_table_scores_like_the_spark_ml_model(features, monkeypatch):
+    fitted, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
+    monkeypatch.setattr(node_forest, "MAX_EXPRESSION_NODES", 0)
+    scored = fit_forest(features, ForestSettings(trees=5)).with_probability(features)
+    for probability, *values in tuples(scored, "probability", *map(model_input, available_features(features))):
+        assert probability == pytest.approx(fitted[0].predictProbability(Vectors.dense(values))[1], abs=1e-9)
+
+
 def test_nothing_changes_without_rows_or_target_or_with_missing_scores(warehouse, features):
     before = tuples(draft_scores(warehouse, features, features, FIRST_RUN, constant_forest(0.1)).publish())
     draft_scores(warehouse, features.limit(0), features.limit(0), SECOND_RUN, None).publish_unless_empty()
@@ -112,7 +138,8 @@ def test_the_benchmark_writes_its_report(warehouse, features):
     assert min(line.recall_score for line in lines) > 0.8
     reports = warehouse.journal(evaluation.REPORTS_NAME)
     assert f"{lines[1].recall_score:.2f}" in reports.folder.read_text(reports.latest()["file"])
-    assert tuples(warehouse.table(tables.CONFUSION).read())[:2] == [(r.line, r.predicted_0, r.predicted_1) for r in lines[:2]]
+    counts = tuples(warehouse.table(tables.CONFUSION).read())
+    assert counts[:2] == [(row.line, row.predicted_0, row.predicted_1) for row in lines[:2]]
 
 
 def test_forecast_ignores_how_the_scored_receivables_were_paid(features):
@@ -126,7 +153,8 @@ def test_forecast_ignores_how_the_scored_receivables_were_paid(features):
 def test_logistic_fit_reaches_the_optimum(features):
     fitted = odds_ratios(features).collect()
     data = features.toPandas().fillna(0)
-    expected = brute_force.balanced_logistic(data[[row.term for row in fitted[:-1]]].to_numpy(float), data.target.to_numpy(), PENALTY)
+    inputs = data[[row.term for row in fitted[:-1]]].to_numpy(float)
+    expected = brute_force.balanced_logistic(inputs, data.target.to_numpy(), PENALTY)
     assert np.allclose([row.coefficient for row in fitted], expected, atol=1e-3)
     assert np.allclose([row.odds_ratio for row in fitted], np.exp(expected), rtol=2e-3)
     assert odds_ratios(features.where("target = 1")).isEmpty()

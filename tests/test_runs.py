@@ -11,8 +11,8 @@ from duebook.operators.validation import DataQualityError
 from duebook.plans.book import RawBook
 from duebook.plans.ingest import ingest
 from duebook.plans.run import STAGES, RunOptions, RunStopped, run, stage_log
-from duebook.risk.forest import ForestSettings, TrainedForest
-from duebook.risk.jobs import load_risk_model, score_history
+from duebook.risk.forest import ForestSettings
+from duebook.risk.jobs import saved_holdout_accuracy, score_history
 from duebook.sources.exports import write_export
 from duebook.sources.raw import RawInputs
 from tests.helpers import assert_result, assert_same_rows, defined_rows, tuples
@@ -48,11 +48,12 @@ def test_a_stopped_run_resumes_and_can_then_be_retrained(spark, warehouse, awkwa
     first = run(warehouse, "full", EXPORT_DATE, RawInputs(spark, "no/longer/there"), options, resume=True)
     assert_result(first, defined_rows(awkward_folder, "report_view"))
     assert [row[2] for row in tuples(stage_log(warehouse))] == [1, 1, 1, 1, 2, 2, 2]
-    for view, definition in {"risk_features": "risk_features", "payer_profiles": "payer_profiles", "headlines": "headline_view"}.items():
+    views = {"risk_features": "risk_features", "payer_profiles": "payer_profiles", "headlines": "headline_view"}
+    for view, definition in views.items():
         assert_result(spark.table(view), defined_rows(awkward_folder, definition))
 
     retrained = run(warehouse, "ml_only_retrain", EXPORT_DATE, options=QUICK)
-    assert isinstance(load_risk_model(warehouse), TrainedForest)
+    assert 0 < saved_holdout_accuracy(warehouse) <= 1
     assert tuples(retrained.drop(*MODEL_COLUMNS)) == tuples(first.drop(*MODEL_COLUMNS))
     assert tuples(retrained) != tuples(first)
     assert retrained.where("ds_faixa_risco = 'N/A' OR ds_perfil_comportamental = 'Não Classificado'").isEmpty()
@@ -94,7 +95,8 @@ def test_a_month_on_the_command_line(spark, warehouse, awkward_folder, tmp_path)
     assert_same_rows(history, defined_rows(awkward_folder, "rescore_changed")[1])
 
     main(["stream", "version_scores", *places, "--as-of", "2026-01-31", "--landing", str(tmp_path / "landing")])
-    assert warehouse.table(tables.VERSION_SCORES).read().count() == len(defined_rows(awkward_folder, "valid_updates")[1])
+    _, valid = defined_rows(awkward_folder, "valid_updates")
+    assert warehouse.table(tables.VERSION_SCORES).read().count() == len(valid)
 
     main(["query", "orphan_payers", "--inputs", awkward_folder, "--target", str(tmp_path / "orphans")])
     assert_result(spark.read.parquet(str(tmp_path / "orphans")), defined_rows(awkward_folder, "orphan_payers"))

@@ -97,7 +97,8 @@ def test_estimated_limits_have_a_small_rank_error(spark):
 @pytest.mark.parametrize("payers, profile", [(1, NAMES[-1] + ANOMALY_SUFFIX), (15, NAMES[-1])])
 def test_identical_payers_form_one_plain_segment(spark, warehouse, payers, profile):
     rows = [(f"r{n}", f"p{n % payers}", Decimal("0.10"), 1) for n in range(3 * payers)]
-    receivables = local_frame(spark, rows, "id_boleto string, id_pagador string, vl_nominal decimal(15,2), nr_dias_atraso int")
+    schema = "id_boleto string, id_pagador string, vl_nominal decimal(15,2), nr_dias_atraso int"
+    receivables = local_frame(spark, rows, schema)
     stored = draft_segments(warehouse, profile_payers(receivables), receivables, NOW, None).publish()
     assert tuples(stored, "nr_cluster", "ds_perfil", "dt_processamento") == [(0, profile, NOW)] * len(rows)
 

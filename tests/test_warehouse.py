@@ -20,6 +20,10 @@ def ones(spark, *bounds):
     return spark.range(*bounds, numPartitions=1).selectExpr("id", "1L AS n")
 
 
+def counters(warehouse):
+    return KeyedTable(warehouse.table(COUNTS), ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+
+
 def test_drafts_are_invisible_and_readers_keep_their_version(spark, warehouse):
     table = warehouse.table(COUNTS)
     assert not table.exists() and table.read().count() == 0
@@ -32,11 +36,11 @@ def test_drafts_are_invisible_and_readers_keep_their_version(spark, warehouse):
     assert table.empty_draft().publish_unless_empty().count() == 3
 
 
-def test_a_batch_is_appended_once(spark, warehouse):
-    table = warehouse.table(COUNTS)
+def test_a_batch_is_merged_once(spark, warehouse):
+    keyed = counters(warehouse)
     for batch in (Batch("a", 0), Batch("a", 1), Batch("a", 1), Batch("b", 0)):
-        table.append(ones(spark, 1), batch)
-    assert table.read().count() == 3
+        keyed.merge(ones(spark, 1), batch)
+    assert tuples(keyed.read()) == [(0, 3)]
 
 
 def test_journal_finds_its_last_entry(warehouse):
@@ -49,7 +53,7 @@ def test_journal_finds_its_last_entry(warehouse):
 @pytest.mark.parametrize("base_rows", [3, 200_000])
 def test_keyed_table_is_the_same_before_and_after_folding(spark, warehouse, monkeypatch, base_rows):
     monkeypatch.setattr(upsert, "MAX_CHANGE_PARTS", 2)
-    keyed = KeyedTable(warehouse.table(COUNTS), ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+    keyed = counters(warehouse)
     keyed.table.replace(ones(spark, base_rows))
     (base,), expected = keyed.table.parts(), Counter(range(3))
     for step in range(4):
@@ -57,7 +61,7 @@ def test_keyed_table_is_the_same_before_and_after_folding(spark, warehouse, monk
         expected.update(range(-step, 2))
         assert tuples(keyed.read().where("id < 3")) == sorted(expected.items())
     assert keyed.read().count() == base_rows + 3
-    assert tuples(keyed.read(among=ones(spark, 1))) == [(0, 5)]
+    assert tuples(keyed.read(keyed.stage(ones(spark, 1))).where("id = 0")) == [(0, 6)]
     assert len(keyed.table.parts()) <= 3
     assert (base in keyed.table.parts()) == (base_rows > 3), "a large table is not rewritten for small changes"
 
@@ -65,7 +69,7 @@ def test_keyed_table_is_the_same_before_and_after_folding(spark, warehouse, monk
 def test_key_checks(spark):
     parents = spark.range(3)
     require_one_each(spark.range(3), parents, "id", "rows")
-    for broken in (spark.range(2), spark.range(4), parents.union(spark.range(1))):
+    for broken in (spark.range(2), spark.range(4), parents.union(spark.range(1)), parents.replace(1, 0)):
         with pytest.raises(DataQualityError):
             require_one_each(broken, parents, "id", "rows")
     with pytest.raises(DataQualityError, match="repeats a key"):

@@ -10,6 +10,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from duebook import tables
 from duebook.ledger.redate import redate_export
 from duebook.ledger.updates import merge_updates
 from duebook.news.pretrained import PretrainedScorer
@@ -19,7 +20,8 @@ from duebook.plans.ingest import ingest
 from duebook.plans.run import STAGES, Mode, RunOptions, RunStopped, load_tables, run, stage_log
 from duebook.reporting.jobs import export_dashboards
 from duebook.risk.jobs import add_scores, require_risk_model, save_risk_model
-from duebook.session import build_session
+from duebook.session import build_session, size_shuffles
+from duebook.sources.files import Folder
 from duebook.sources.raw import RawInputs
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming import news as news_streams
@@ -178,8 +180,20 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _data_bytes(spark: SparkSession, args: Namespace) -> int:
+    """The size of the largest body of data that the command names."""
+    paths = (getattr(args, option, None) for option in ("inputs", "receivables_csv", "source"))
+    sizes = [Folder(spark, path).size() for path in paths if path]
+    if "warehouse" in args:
+        stored = Warehouse(spark, args.warehouse).table(tables.RECEIVABLES)
+        sizes.append(stored.size(stored.parts()))
+    return max(sizes)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("duebook").setLevel(logging.INFO)
-    args.action(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    size_shuffles(spark, _data_bytes(spark, args))
+    args.action(spark, args)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from duebook.functions.numbers import exact_mean
 from duebook.functions.places import NATION
@@ -24,18 +23,23 @@ def parsed_rows(responses: DataFrame) -> DataFrame:
 
 def run_rows(parsed: DataFrame) -> DataFrame:
     """What each collection run has to store: its dated rows, with the daily SELIC as monthly means."""
-    monthly = (
-        parsed.where(_IS_SELIC)
-        .groupBy("run_at", "sg_uf", "nm_indicador", *columns(dt_referencia="trunc(dt_referencia, 'month')"))
+    # Every other row is a group of its own, so that one pass serves both kinds.
+    groups = columns(
+        dt_referencia=f"if({_IS_SELIC}, trunc(dt_referencia, 'month'), dt_referencia)",
+        element=f"if({_IS_SELIC}, NULL, struct(response_id, pos))",
+    )
+    return (
+        parsed.where(DATED)
+        .groupBy("run_at", "sg_uf", "nm_indicador", *groups)
         .agg(*columns(vl_indicador="cast(sum(vl_indicador) / count(*) AS decimal(20,6))"))
+        .selectExpr(*INDICATOR_COLUMNS, "run_at")
     )
-    others = parsed.where(f"NOT {_IS_SELIC} AND {DATED}").selectExpr(*INDICATOR_COLUMNS, "run_at")
-    return others.unionByName(monthly)
 
 
 def latest_run(parsed: DataFrame) -> DataFrame:
     """The parsed rows of the last collection run that brought a dated row."""
-    return parsed.where(F.col("run_at") == parsed.where(DATED).selectExpr("max(run_at)").scalar())
+    last = parsed.where(DATED).selectExpr("max(run_at)").collect()[0][0]
+    return parsed.where(f"run_at = {literal(last)}")
 
 
 def current_indicators(responses: DataFrame) -> DataFrame:

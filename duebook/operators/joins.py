@@ -7,21 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.operators.lineage import checkpointed
-
 # For rows of an id and a few short values, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(lookup: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark a narrow lookup for broadcasting if it has few rows; a larger one is left to a shuffle join.
+def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a narrow lookup of at most ``max_rows`` for broadcasting if that is few; else leave it to a shuffle join.
 
     Without the mark, Spark only learns a derived lookup's size after it has shuffled the other side.
-    ``max_rows`` is a bound that the caller has proved; without it the lookup is computed and counted.
     """
-    if max_rows is None:
-        lookup = checkpointed(lookup)
-        max_rows = lookup.count()
     return F.broadcast(lookup) if max_rows <= MAX_BROADCAST_ROWS else lookup
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDER_LOCK = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that all executors can reach.
@@ -20,13 +23,14 @@ def shared_folder(spark: SparkSession) -> str:
     one machine, falls back to a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="duebook-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            folder = tempfile.mkdtemp(prefix="duebook-")
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(folder)
     return folder
 
 

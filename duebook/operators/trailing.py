@@ -10,40 +10,20 @@ from duebook.functions.dates import midnight
 from duebook.functions.sql import columns
 
 
-def _first_day(time: str) -> str:
-    return f"date_add(date({time}), int({time} > {midnight(f'date({time})')}))"
-
-
-def _last_day(time: str, days: int) -> str:
-    return f"date_add(date({time}), {days})"
-
-
-def _each_day(rows: DataFrame, first: str, last: str) -> DataFrame:
-    steps = rows.selectExpr("*", f"explode(sequence(0, datediff({last}, {first}))) AS _step")
-    return steps.selectExpr("* EXCEPT (_step)", f"date_add({first}, _step) AS window_day")
-
-
-def in_trailing_windows(events: DataFrame, time: str, days: int) -> DataFrame:
-    """Each event once per ``window_day`` whose window holds it.
-
-    A day's window runs from 00:00 ``days`` days earlier to 00:00 on that day, both included.
-    """
-    return _each_day(events, _first_day(time), _last_day(time, days))
-
-
 def trailing_totals(
     events: DataFrame, time: str, days: int, by: Sequence[str], measures: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
-    """Aggregates per group and ``window_day``, for the windows of ``in_trailing_windows``.
+    """Aggregates per group and ``window_day``, whose window runs from 00:00 ``days`` days earlier to 00:00 that day.
 
-    ``measures`` maps each result column to a function (sum, min or max) and its argument. Events are
-    first reduced to daily totals, and only those are copied into their windows.
+    Both ends are included. ``measures`` maps each result column to a function (sum, min or max) and
+    its argument. Events are first reduced to daily totals, and only those are copied into their windows.
     """
-    daily = events.groupBy(*by, *columns(_first=_first_day(time), _last=_last_day(time, days))).agg(
-        *columns(**{name: f"{function}({value})" for name, (function, value) in measures.items()})
-    )
+    day = f"date({time})"
+    reach = columns(_day=day, _first_step=f"int({time} > {midnight(day)})")
     return (
-        _each_day(daily, "_first", "_last")
-        .groupBy(*by, "window_day")
+        events.groupBy(*by, *reach)
+        .agg(*columns(**{name: f"{function}({value})" for name, (function, value) in measures.items()}))
+        .selectExpr("*", f"explode(sequence(_first_step, {days})) AS _step")
+        .groupBy(*by, *columns(window_day="date_add(_day, _step)"))
         .agg(*columns(**{name: f"{function}({name})" for name, (function, _) in measures.items()}))
     )

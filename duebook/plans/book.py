@@ -22,7 +22,7 @@ from duebook.macro.lookups import indicator_timeline
 from duebook.news.collect import NewsPolicy, all_news
 from duebook.news.windows import sentiment_calendar
 from duebook.news.word_lists import WordLists
-from duebook.operators.lineage import written
+from duebook.operators.lineage import checkpointed, written
 from duebook.operators.parallel import side_by_side
 from duebook.risk.features import with_features
 from duebook.risk.jobs import latest_scores
@@ -33,6 +33,8 @@ from duebook.segments.profiles import profile_payers
 from duebook.sources.raw import RawInputs
 from duebook.sources.warehouse import TableSpec, Warehouse
 
+_SMALL_PARTS = ("timeline", "calendar")
+
 
 def start_of(day: date) -> datetime:
     """The processing time that a run as of ``day`` stamps on its results, so that reruns are identical."""
@@ -51,6 +53,9 @@ class Book:
     # The features with score, band and reason.
     scored: DataFrame
 
+    def __init__(self) -> None:
+        self._pinned: set[str] = set()
+
     @cached_property
     def timeline(self) -> DataFrame:
         return indicator_timeline(self.indicators)
@@ -61,7 +66,9 @@ class Book:
 
     @cached_property
     def features(self) -> DataFrame:
-        return with_features(*side_by_side(lambda: self.portfolio, lambda: self.timeline, lambda: self.calendar))
+        # With the two small sides computed first, Spark need not replan the large join after each of their stages.
+        portfolio, _ = side_by_side(lambda: self.portfolio, lambda: self.pin(*_SMALL_PARTS))
+        return with_features(portfolio, self.timeline, self.calendar)
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -69,18 +76,20 @@ class Book:
 
     def pin(self, *parts: str) -> Self:
         """Compute the named parts now, together, for jobs that would otherwise derive them more than once."""
-
-        def compute(part: str) -> None:
-            setattr(self, part, written(getattr(self, part)))
-
-        side_by_side(*(partial(compute, part) for part in parts))
+        side_by_side(*(partial(self._pin, part) for part in parts if part not in self._pinned))
         return self
 
+    def _pin(self, part: str) -> None:
+        keep = checkpointed if part in _SMALL_PARTS else written
+        setattr(self, part, keep(getattr(self, part)))
+        self._pinned.add(part)
+
 
 class RawBook(Book):
     """The raw inputs in ``folder``, scored and segmented with the models handed over there."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date = EXPORT_DATE) -> None:
+        super().__init__()
         self.inputs = RawInputs(spark, folder)
         self.as_of = as_of
 
@@ -126,13 +135,14 @@ class RawBook(Book):
 
     @cached_property
     def scored(self) -> DataFrame:
-        return with_scores(self.features, self.forest)
+        return with_scores(*side_by_side(lambda: self.features, lambda: self.forest))
 
 
 class StoredBook(Book):
     """The loaded tables of a warehouse, with its stored scores. Each table is needed only once it is used."""
 
     def __init__(self, warehouse: Warehouse) -> None:
+        super().__init__()
         self.warehouse = warehouse
 
     def _stored(self, spec: TableSpec) -> DataFrame:

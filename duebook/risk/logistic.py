@@ -33,7 +33,7 @@ def odds_ratios(rows: DataFrame, penalty: float = PENALTY) -> DataFrame:
         )
         # Spark ML halves its penalty.
         estimator = LogisticRegression(
-            regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=500, tol=1e-10
+            regParam=2 * penalty, standardization=False, weightCol="weight", maxIter=500, tol=1e-8
         )
         model = estimator.fit(examples)
         terms = [*zip(features, model.coefficients.toArray().tolist()), ("intercept", model.intercept)]

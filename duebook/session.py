@@ -17,8 +17,22 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+BYTES_PER_PARTITION = 64 * 1024 * 1024
+MAX_PARTITIONS = 200_000
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("duebook").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def size_shuffles(spark: SparkSession, data_bytes: int) -> None:
+    """Choose enough shuffle partitions for the data to fit in memory, unless the user has chosen.
+
+    Adaptive execution merges partitions that turn out small, but never splits an aggregate's large ones.
+    """
+    if not spark.sparkContext.getConf().contains(SHUFFLE_SETTING):
+        partitions = max(spark.sparkContext.defaultParallelism, data_bytes // BYTES_PER_PARTITION)
+        spark.conf.set(SHUFFLE_SETTING, min(partitions, MAX_PARTITIONS))

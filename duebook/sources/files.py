@@ -22,8 +22,9 @@ class Folder:
         return self._fs.exists(self._child(name))
 
     def size(self, name: str = "") -> int:
-        """Bytes in the named file or subfolder, by default in all of them."""
-        return self._fs.getContentSummary(self._child(name)).getLength()
+        """Bytes in the named file or subfolder, by default in all of them. The path may hold wildcards."""
+        found = self._fs.globStatus(self._child(name)) or []
+        return sum(self._fs.getContentSummary(status.getPath()).getLength() for status in found)
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

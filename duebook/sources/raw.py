@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.operators.validation import require_columns
 from duebook.sources.exports import read_export
 from duebook.sources.files import Folder
 
@@ -55,13 +56,15 @@ class RawInputs:
     multiline_csv: bool = True
 
     def read(self, name: str) -> DataFrame:
-        """The input's rows. A missing input fails here, before any job has changed anything."""
+        """The input's rows. A missing input or column fails here, before any job has changed anything."""
         if name in self.exports:
             path = self.exports[name]
             rows = read_export(self.spark, path, SCHEMAS[name], multiline=self.multiline_csv)
         else:
             path = f"{self.folder}/{name}.parquet"
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+            # A declared column that the files lack would silently read as null.
+            require_columns(self.spark.read.parquet(path).columns, rows.columns, f"the input {path}")
         return self._spread(rows, path, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
 
     def _spread(self, rows: DataFrame, path: str, key: str) -> DataFrame:

@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook import tables
-from duebook.functions.numbers import exact_mean
+from duebook.functions.numbers import exact_ratio
 from duebook.functions.sql import columns, literal
 from duebook.news.collect import NewsPolicy, feed_news
 from duebook.news.windows import NEGATIVE_NEWS_BELOW, WINDOW_DAYS
-from duebook.operators.trailing import in_trailing_windows
-from duebook.sources.upsert import KeyedTable, latest_per_key
+from duebook.operators.trailing import trailing_totals
+from duebook.sources.upsert import KeyedTable
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming.runner import for_each_batch
 
@@ -38,28 +36,37 @@ def story_table(warehouse: Warehouse) -> KeyedTable:
 
 
 def keep_stories(items: DataFrame, warehouse: Warehouse, policy: NewsPolicy) -> DataStreamWriter:
-    """Keep one row per sector and story. Stories never expire, so they live in the table and not in stream state."""
+    """Keep one row per sector and story, with when and how often it was seen."""
     sightings = feed_news(items, policy).selectExpr(
         "*", "fetched_at AS first_seen_at", "fetched_at AS last_seen_at", "1L AS sightings"
     )
     return for_each_batch(sightings, warehouse, "stories", story_table(warehouse).merge)
 
 
-def window_table(warehouse: Warehouse) -> KeyedTable:
-    # A window only ever gains items, so its version with the highest count is the current one.
-    newest = partial(latest_per_key, keys=_WINDOW_KEY, order=["news_count"])
-    return KeyedTable(warehouse.table(tables.SECTOR_WINDOWS), _WINDOW_KEY, newest)
+def _combine_windows(totals: DataFrame) -> DataFrame:
+    return (
+        totals.groupBy(*_WINDOW_KEY)
+        .agg(*columns(news_count="sum(news_count)", sentiment_sum="sum(sentiment_sum)"))
+        .selectExpr("*", f"{exact_ratio('sentiment_sum', 'news_count')} AS mean_sentiment")
+        .selectExpr("*", f"mean_sentiment < {literal(NEGATIVE_NEWS_BELOW)} AS negative_news")
+    )
+
+
+def _window_table(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.table(tables.SECTOR_WINDOWS), _WINDOW_KEY, _combine_windows)
+
+
+def stored_windows(warehouse: Warehouse) -> DataFrame:
+    """The windows that ``keep_sector_sentiment`` maintains."""
+    return _window_table(warehouse).read().drop("sentiment_sum")
 
 
 def keep_sector_sentiment(items: DataFrame, warehouse: Warehouse, policy: NewsPolicy) -> DataStreamWriter:
-    """Keep every sector's trailing 30-day tone. The stream's state is one small row per sector and calendar day."""
-    windows = (
-        in_trailing_windows(feed_news(items, policy), "dt_publicacao", WINDOW_DAYS)
-        .groupBy(*_WINDOW_KEY)
-        .agg(*columns(news_count="count(*)", mean_sentiment=exact_mean("vl_sentimento")))
-        .selectExpr("*", f"mean_sentiment < {literal(NEGATIVE_NEWS_BELOW)} AS negative_news")
-    )
-    table = window_table(warehouse)
-    # Spark only commits its state if a batch is read in full, so a repeated batch is merged again; that is harmless.
-    writer = for_each_batch(windows, warehouse, "sector_sentiment", lambda changed, _: table.merge(changed))
-    return writer.outputMode("update")
+    """Keep every sector's trailing 30-day tone and its warning; each batch adds to the windows it touches."""
+    measures = {"news_count": ("sum", "1"), "sentiment_sum": ("sum", "vl_sentimento")}
+
+    def apply(news: DataFrame, batch: Batch) -> None:
+        totals = trailing_totals(news, "dt_publicacao", WINDOW_DAYS, ["ds_setor"], measures)
+        _window_table(warehouse).merge(totals, batch)
+
+    return for_each_batch(feed_news(items, policy), warehouse, "sector_sentiment", apply)

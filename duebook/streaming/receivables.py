@@ -17,6 +17,7 @@ from duebook.ledger.companies import with_sector
 from duebook.ledger.receivables import RECEIVABLE_COLUMNS, as_delivered, check_receivables, with_lateness
 from duebook.ledger.updates import receivable_table, stage_updates
 from duebook.operators.joins import broadcast_if_small, lookup_join
+from duebook.operators.lineage import checkpointed
 from duebook.operators.parallel import side_by_side
 from duebook.operators.validation import FAILED, PASSED
 from duebook.plans.book import Book
@@ -72,8 +73,9 @@ def _changed_profiles(receivables: KeyedTable, staged: Draft, as_of: date) -> Da
     They are recomputed rather than adjusted, because a largest amount cannot be taken back.
     """
     former = receivables.table.read().join(staged.rows, "id_boleto", "left_semi")
-    payers = broadcast_if_small(former.union(staged.rows).select("id_pagador").distinct())
-    theirs = lookup_join(with_lateness(receivables.read(staged), as_of), payers, ["id_pagador"], "left_semi")
+    payers = checkpointed(former.union(staged.rows).select("id_pagador").distinct())
+    merged = with_lateness(receivables.read(staged), as_of)
+    theirs = lookup_join(merged, broadcast_if_small(payers, payers.count()), ["id_pagador"], "left_semi")
     return payers.join(profile_payers(theirs), "id_pagador", "left")
 
 
@@ -111,15 +113,17 @@ def keep_version_scores(
     scores = listing(warehouse.table(tables.VERSION_SCORES), ["update_id"])
     quarantine = listing(warehouse.table(tables.UNSCORED_UPDATES), ["update_id"])
 
-    def score(valid: DataFrame, batch: Batch) -> None:
-        unseen = lookup_join(valid, scores.table.read().select("update_id"), ["update_id"], "left_anti")
+    def score(valid: DataFrame, seen: DataFrame, batch: Batch) -> None:
+        unseen = lookup_join(valid, seen, ["update_id"], "left_anti")
         scored = with_scores(with_features(with_sector(unseen), book.timeline, book.calendar), model)
         scores.merge(scored.selectExpr("*", "st_faixa_risco = 'ALTO' AND dt_pagamento IS NULL AS is_alert"), batch)
 
     def apply(messages: DataFrame, batch: Batch) -> None:
         checked = check_receivables(messages, book.companies, as_of)
+        # Narrowed to this batch's ids first, the stored scores are scanned but not shuffled.
+        seen = scores.table.read().select("update_id").join(messages, "update_id", "left_semi")
         side_by_side(
-            lambda: score(checked.where(PASSED), batch),
+            lambda: score(checked.where(PASSED), seen, batch),
             lambda: quarantine.merge(as_delivered(checked.where(FAILED)), batch),
         )
 

@@ -1,8 +1,9 @@
 """What the streaming jobs share.
 
-No job sets a watermark: corrections and stories arrive days late and must still count. Spark may
-deliver a micro-batch twice after a stop, so every table write names its ``Batch`` and is skipped
-if the table already holds it.
+Corrections and stories arrive weeks late and must still count, so no job can set a watermark.
+Spark's state store would then grow for ever; the jobs keep their state in keyed warehouse tables
+instead. Spark may deliver a micro-batch twice after a stop, so every merge names its ``Batch`` and
+is skipped if the table already holds it.
 """
 
 from __future__ import annotations

@@ -82,7 +82,8 @@ STORIES = TableSpec(
 )
 SECTOR_WINDOWS = TableSpec(
     "sector_windows",
-    "ds_setor string, window_day date, news_count bigint, mean_sentiment double, negative_news boolean",
+    "ds_setor string, window_day date, news_count bigint, sentiment_sum decimal(18,2), "
+    "mean_sentiment double, negative_news boolean",
 )
 
 # Tables for dashboards and plots.

@@ -46,6 +46,7 @@ def test_refresh_takes_the_last_fruitful_run_and_survives_an_empty_one(spark, wa
     expected = [("BA", date(2025, 3, 1), "IND_VAREJO", 0), ("BR", date(2025, 3, 1), "SELIC", Decimal("-0.000001"))]
     assert tuples(refresh_indicators(warehouse, answers)) == expected
     assert tuples(warehouse.table(tables.INDICATORS).read(), "count(DISTINCT id_macro_economia)") == [(2,)]
+    assert warehouse.table(tables.INDICATORS).notes()["rows_per_indicator"] == {"IND_VAREJO": 1, "SELIC": 1}
     assert tuples(warehouse.table(tables.UNDATED_INDICATORS).read(), "response_id", "sg_uf") == [(3, "AC")]
 
     assert tuples(refresh_indicators(warehouse, responses(spark, fruitless, bank_response(5, JULY, DOLAR)))) == expected

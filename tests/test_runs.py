@@ -74,6 +74,9 @@ def test_a_missing_column_changes_nothing(spark, warehouse, awkward_folder, tmp_
     (tmp_path / "short.csv").write_text("id_boleto,id_pagador\n1,2\n")
     with pytest.raises(DataQualityError, match="lacks the columns"):
         ingest(warehouse, RawInputs(spark, awkward_folder, {"receivables": str(tmp_path / "short.csv")}), EXPORT_DATE)
+    spark.sql("SELECT 'a' AS id_cnpj").write.parquet(str(tmp_path / "companies.parquet"))
+    with pytest.raises(DataQualityError, match="lacks the columns cd_cnae_prin"):
+        ingest(warehouse, RawInputs(spark, str(tmp_path)), EXPORT_DATE)
     assert not any(versions(warehouse, LOADED))
 
 
@@ -83,7 +86,7 @@ def test_a_month_on_the_command_line(spark, warehouse, awkward_folder, tmp_path)
     inputs.read("receivable_updates").write.parquet(str(tmp_path / "landing"))
     places = ["--inputs", awkward_folder, "--warehouse", warehouse.root]
 
-    main(["run", *places, "--as-of", "2025-12-31", "--receivables-csv", export, "--load-only"])
+    main(["run", *places, "--as-of", "2025-12-31", "--receivables-csv", f"{export}/*.csv", "--load-only"])
     main(["import-models", *places])
     main(["run", "--mode", "ml_only", "--warehouse", warehouse.root, "--as-of", "2025-12-31"])
     main(["dashboards", *places, "--target", str(tmp_path / "panels")])

@@ -91,6 +91,12 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert scratch_path(spark, "x").startswith(folder)
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(master="local[8]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    assert [shared_folder(SimpleNamespace(sparkContext=context, conf={}))] == chosen
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

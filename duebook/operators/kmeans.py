@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.sql import columns, literal
 from duebook.operators.lineage import cached
 from duebook.operators.parallel import side_by_side
-from duebook.operators.training import training_layout
+from duebook.operators.training import TrainingLayout
 
 Centres = list[list[float]]
 
@@ -43,12 +43,13 @@ def best_centres(
     places = points.select(*coordinates).distinct().take(clusters + 1)
     if len(places) <= clusters:
         return sorted(map(list, places))
-    laid_out = training_layout(points, points.count(), key)
-    vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(laid_out)
+    layout = TrainingLayout.of(points.sparkSession, points.count())
+    vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(layout.arrange(points, key))
     with cached(vectors.select("features")) as features:
         features.count()
         estimators = (KMeans(k=clusters, seed=seed + n, maxIter=MAX_ITERATIONS, tol=TOLERANCE) for n in range(starts))
-        models = side_by_side(*(partial(estimator.fit, features) for estimator in estimators))
+        fits = (partial(estimator.fit, features) for estimator in estimators)
+        models = side_by_side(*fits, at_once=layout.fits_at_once)
         best = min(models, key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 

@@ -16,14 +16,14 @@ MAX_THREADS = 10
 
 
 @contextmanager
-def started(*actions: Callable[[], T]) -> Iterator[list[Future[T]]]:
+def started(*actions: Callable[[], T], at_once: int = MAX_THREADS) -> Iterator[list[Future[T]]]:
     """Start the actions in threads that keep the caller's job group. Leaving the block waits for all."""
     spark = SparkSession.active()
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
 
 
-def side_by_side(*actions: Callable[[], T]) -> list[T]:
+def side_by_side(*actions: Callable[[], T], at_once: int = MAX_THREADS) -> list[T]:
     """Run the actions together and return their results in order."""
-    with started(*actions) as futures:
+    with started(*actions, at_once=at_once) as futures:
         return [future.result() for future in futures]

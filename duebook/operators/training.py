@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.sql import mapped
@@ -16,16 +17,31 @@ TASKS_PER_CORE = 4
 MAX_ROWS_PER_TASK = 2_000_000
 
 
-def training_layout(rows: DataFrame, count: int, key: str, order: Sequence[str] = ()) -> DataFrame:
-    """The ``count`` rows, hashed by a unique ``key`` and sorted within partitions.
+@dataclass(frozen=True)
+class TrainingLayout:
+    """Into how many partitions training rows go, and how many independent fits it takes to keep the cores busy.
 
-    Spark ML seeds its random draws per partition and position, so only a fixed layout gives the
-    same model for the same rows, also when a lost partition is recomputed. Every partition sends its
-    statistics in every iteration, so small inputs get few partitions.
+    Every partition sends its statistics in every iteration, so small inputs get few. Every fit caches
+    its own copy of the rows, so large inputs get one fit at a time.
     """
-    busy = TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(MIN_TASKS, min(math.ceil(count / ROWS_PER_TASK), busy), math.ceil(count / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(*order, key)
+
+    tasks: int
+    fits_at_once: int
+
+    @classmethod
+    def of(cls, spark: SparkSession, rows: int) -> TrainingLayout:
+        cores = spark.sparkContext.defaultParallelism
+        useful = min(math.ceil(rows / ROWS_PER_TASK), TASKS_PER_CORE * cores)
+        tasks = max(MIN_TASKS, useful, math.ceil(rows / MAX_ROWS_PER_TASK))
+        return cls(tasks, math.ceil(3 * cores / tasks))
+
+    def arrange(self, rows: DataFrame, key: str, order: Sequence[Column] = ()) -> DataFrame:
+        """The rows, hashed by a unique ``key`` and sorted within partitions.
+
+        Spark ML seeds its random draws per partition and position, so only a fixed layout gives the
+        same model for the same rows, also when a lost partition is recomputed.
+        """
+        return rows.repartition(self.tasks, key).sortWithinPartitions(*order, key)
 
 
 def class_sizes(rows: DataFrame, label: str) -> dict[int, int]:

@@ -1,4 +1,4 @@
-"""The command line: ``python -m duebook COMMAND``, or the same file under spark-submit."""
+"""The command line: ``python -m duebook COMMAND``, or ``duebook/__main__.py`` under spark-submit."""
 
 from __future__ import annotations
 
@@ -12,14 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duebook import tables
 from duebook.ledger.redate import redate_export
-from duebook.ledger.updates import merge_updates
 from duebook.news.pretrained import PretrainedScorer
-from duebook.plans.book import RawBook, StoredBook, start_of
+from duebook.plans.book import RawBook, StoredBook
 from duebook.plans.catalog import ready_made_queries
+from duebook.plans.incremental import merge_and_rescore, refresh_report
 from duebook.plans.ingest import ingest
 from duebook.plans.run import STAGES, Mode, RunOptions, RunStopped, load_tables, run, stage_log
 from duebook.reporting.jobs import export_dashboards
-from duebook.risk.jobs import add_scores, require_risk_model, save_risk_model
+from duebook.risk.jobs import require_risk_model, save_risk_model
 from duebook.session import build_session, size_shuffles
 from duebook.sources.files import Folder
 from duebook.sources.raw import RawInputs
@@ -86,13 +86,14 @@ def _import_models(spark: SparkSession, args: Namespace) -> None:
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
-    """Upsert the change feed, and score the receivables that it names with the saved forest."""
-    warehouse, updates = Warehouse(spark, args.warehouse), RawInputs(spark, args.inputs).read("receivable_updates")
-    model = require_risk_model(warehouse)
-    merge_updates(warehouse, updates, StoredBook(warehouse).companies, args.as_of)
-    book = StoredBook(warehouse)
-    changed = book.features.join(updates.select("id_boleto").distinct(), "id_boleto", "left_semi")
-    add_scores(warehouse, changed, book.receivables, args.processed_at or start_of(args.as_of), model)
+    """Upsert the change feed, and score what it changes with the saved forest."""
+    updates = RawInputs(spark, args.inputs).read("receivable_updates")
+    merge_and_rescore(Warehouse(spark, args.warehouse), updates, args.as_of, args.processed_at)
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the stored report from the current tables, without running the models."""
+    refresh_report(Warehouse(spark, args.warehouse))
 
 
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
@@ -164,6 +165,7 @@ def build_parser() -> ArgumentParser:
     sub = command("merge", _merge, "--inputs", "--warehouse", "--as-of")
     sub.add_argument("--processed-at", type=datetime.fromisoformat, help="tells apart several merges of one day")
 
+    command("report", _report, "--warehouse")
     command("dashboards", _dashboards, "--inputs", "--warehouse", "--target")
 
     sub = command("stream", _stream, "--inputs", "--warehouse", "--as-of")

@@ -65,9 +65,11 @@ def check_receivables(raw: DataFrame, companies: DataFrame, as_of: date) -> Data
 def accepted_receivables(checked: DataFrame, as_of: date) -> DataFrame:
     """One row per receivable whose valid rows are all equal after cleaning.
 
-    The payer's columns come along, which saves later steps a second join with the companies.
+    Those of the payer's columns that the rows still have come along, which saves later steps a second
+    join with the companies.
     """
-    return with_lateness(accepted_rows(checked, "id_boleto", RECEIVABLE_VALUES, COMPANY_VALUES), as_of)
+    carried = [name for name in COMPANY_VALUES if name in checked.columns]
+    return with_lateness(accepted_rows(checked, "id_boleto", RECEIVABLE_VALUES, carried), as_of)
 
 
 def as_delivered(checked: DataFrame) -> DataFrame:

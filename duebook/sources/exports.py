@@ -37,7 +37,7 @@ def read_export(
     """Read the columns of ``schema`` by name, in whatever order the files have them.
 
     A missing export or a missing ``required`` column (by default all are) fails at once; other
-    missing columns are null. A file whose header differs from the others fails the job that reads it.
+    missing columns are null. Of two columns with one name the first counts.
 
     With ``multiline``, quoted values may hold line breaks and each file is one task. Turn it off
     for exports of few huge files without such values, so that Spark can split them.
@@ -45,8 +45,10 @@ def read_export(
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     separator, header = _read_header(spark, path)
     require_columns(header, types if required is None else required, f"the export {path}")
-    layout = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
-    rows = spark.read.csv(path, layout, sep=separator, multiLine=multiline, enforceSchema=False, **_DIALECT)
+    names = [name if name and header.index(name) == n else f"_unused_{n}" for n, name in enumerate(header)]
+    layout = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in names)
+    # Spark can only compare each file's header with the layout if no column had to be given a name.
+    rows = spark.read.csv(path, layout, sep=separator, multiLine=multiline, enforceSchema=names != header, **_DIALECT)
     return rows.selectExpr(*(n if n in header else f"cast(NULL AS {kind}) AS {n}" for n, kind in types.items()))
 
 

@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from duebook import tables
@@ -105,6 +106,15 @@ def test_export_columns_are_found_by_name(spark, tmp_path):
         read_export(spark, str(path), "a string, c string")
     with pytest.raises(AnalysisException):
         read_export(spark, str(tmp_path / "absent.csv"), "a string")
+    (tmp_path / "indexed.csv").write_text(",a,a\n0,first,second\n")
+    assert tuples(read_export(spark, str(tmp_path / "indexed.csv"), "a string")) == [("first",)]
+
+
+def test_export_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "two.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_export(spark, str(tmp_path), "a string, b string").collect()
 
 
 def test_redating_keeps_terms_and_delays(spark, tmp_path):

@@ -15,7 +15,7 @@ from duebook.risk.forest import ForestSettings
 from duebook.risk.jobs import saved_holdout_accuracy, score_history
 from duebook.sources.exports import write_export
 from duebook.sources.raw import RawInputs
-from tests.helpers import assert_result, assert_same_rows, defined_rows, tuples
+from tests.helpers import assert_result, assert_same_rows, defined_frame, defined_rows, tuples
 
 QUICK = RunOptions(forest=ForestSettings(trees=10, max_depth=3))
 MODEL_COLUMNS = ("vl_score_risco", "ds_faixa_risco", "ds_motivo_risco", "ds_perfil_comportamental")
@@ -97,6 +97,13 @@ def test_a_month_on_the_command_line(spark, warehouse, awkward_folder, tmp_path)
     history = [(row[0], row[1].date(), *row[2:]) for row in score_history(warehouse).collect()]
     assert_same_rows(history, defined_rows(awkward_folder, "rescore_changed")[1])
 
+    main(["report", "--warehouse", warehouse.root])
+    expected = defined_frame(awkward_folder, "report_after_merge").drop(columns=list(MODEL_COLUMNS[:3]))
+    refreshed = warehouse.table(tables.REPORT).read()
+    assert_same_rows(refreshed.select(*expected).collect(), expected.itertuples(index=False))
+    latest = [(row[0], row[2]) for row in history if row[-1]]
+    assert_same_rows(refreshed.select("id_boleto", "vl_score_risco").collect(), latest)
+
     main(["stream", "version_scores", *places, "--as-of", "2026-01-31", "--landing", str(tmp_path / "landing")])
     _, valid = defined_rows(awkward_folder, "valid_updates")
     assert warehouse.table(tables.VERSION_SCORES).read().count() == len(valid)

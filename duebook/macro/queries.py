@@ -28,7 +28,7 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 def _run_times(responses: DataFrame) -> list[str]:
     """The start of each collection run in order, as SQL constants."""
     runs = collect_bounded(responses.select("run_at").distinct(), MAX_REPLAYED_RUNS, "the list of collection runs")
-    return [literal(run.run_at) for run in sorted(runs)]
+    return [literal(run_at) for run_at in sorted(runs["run_at"].to_pylist())]
 
 
 def _parse_service(responses: DataFrame, api: str, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -51,11 +51,9 @@ def _normalized(text: str) -> str:
 
 def _span(units: dict[str, int]) -> str:
     """The summed length of the units that ``_tokens`` names. A unit without a number, as in ``last week``, is one."""
-    lengths = []
-    for unit, length in units.items():
-        count = _number("_tokens", rf"\b(\d{{1,4}}) {unit}")
-        lengths.append(f"if(contains(_tokens, '{unit}'), {length}L * coalesce({count}, 1), 0)")
-    return " + ".join(lengths)
+    pattern = rf"(\b\d{{1,4}} )?({'|'.join(units)})"
+    length = f"coalesce({_number('part', '[0-9]+', 0)}, 1L) * {mapped(_group('part', '[A-Z]+', 0), units)}"
+    return f"aggregate(regexp_extract_all(_tokens, {literal(pattern)}, 0), 0L, (total, part) -> total + {length})"
 
 
 def _clock_columns() -> list[Column]:

@@ -13,6 +13,12 @@ from duebook.operators.trailing import trailing_totals
 WINDOW_DAYS = 30
 NEGATIVE_NEWS_BELOW = -0.15
 MOOD_MARGIN = 0.05
+NEUTRAL = "Neutro"
+
+
+def _mood(mean: str) -> str:
+    margin = literal(MOOD_MARGIN)
+    return first_label({"Otimista": f"{mean} > {margin}", "Pessimista": f"{mean} < -{margin}"}, NEUTRAL)
 
 
 def sentiment_calendar(news: DataFrame) -> DataFrame:
@@ -37,6 +43,7 @@ def sentiment_calendar(news: DataFrame) -> DataFrame:
         "market_count",
         *columns(
             market_mean=exact_ratio("market_sum", "market_count"),
+            market_mood=_mood(exact_ratio("market_sum", "market_count")),
             sector_count=per_sector("count_{sector}"),
             sector_negative=per_sector("negative_{sector}"),
             sector_latest=per_sector("latest_{sector}"),
@@ -51,12 +58,6 @@ def _join_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(calendar), F.expr("dt_vencimento = window_day"), "left")
 
 
-_MOOD = first_label(
-    {"Otimista": f"market_mean > {literal(MOOD_MARGIN)}", "Pessimista": f"market_mean < {literal(-MOOD_MARGIN)}"},
-    "Neutro",
-)
-
-
 def with_sentiment(receivables: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add the amount and tone of the news of the payer's sector before the due date, and the market's mood.
 
@@ -70,7 +71,7 @@ def with_sentiment(receivables: DataFrame, calendar: DataFrame) -> DataFrame:
         "element_at(sector_latest, vl_setor_macro) AS latest_news_at",
         "coalesce(element_at(sector_mean, vl_setor_macro), 0) AS vl_sentimento_setorial",
         "coalesce(element_at(sector_rounded, vl_setor_macro), 0.0000) AS vl_sentimento_setor",
-        f"{_MOOD} AS ds_humor_mercado",
+        f"coalesce(market_mood, {literal(NEUTRAL)}) AS ds_humor_mercado",
     )
 
 
@@ -80,5 +81,5 @@ def with_market_mood(rows: DataFrame, calendar: DataFrame) -> DataFrame:
         *rows.columns,
         "coalesce(market_count, 0) AS news_count",
         "market_mean AS mean_sentiment",
-        f"{_MOOD} AS ds_humor_mercado",
+        f"coalesce(market_mood, {literal(NEUTRAL)}) AS ds_humor_mercado",
     )

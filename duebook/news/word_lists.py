@@ -6,6 +6,7 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 
+from duebook.functions.sql import one_of
 from duebook.operators.small import collect_bounded
 
 MAX_ENTRIES = 50_000
@@ -26,5 +27,7 @@ class WordLists:
     @classmethod
     def from_table(cls, table: DataFrame) -> WordLists:
         """Read rows of ``list_name`` and ``entry``; repeated entries count once."""
-        rows = collect_bounded(table, MAX_ENTRIES, "the table of word lists")
-        return cls(**{f.name: tuple(sorted({r.entry for r in rows if r.list_name == f.name})) for f in fields(cls)})
+        lists = {field.name: set() for field in fields(cls)}
+        for row in collect_bounded(table.where(one_of("list_name", lists)), MAX_ENTRIES, "the word lists").to_pylist():
+            lists[row["list_name"]].add(row["entry"])
+        return cls(**{name: tuple(sorted(entries)) for name, entries in lists.items()})

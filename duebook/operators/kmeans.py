@@ -24,8 +24,7 @@ TOLERANCE = 1e-3
 
 def _nearest(coordinates: Sequence[str], centres: str, count: int) -> str:
     def squared_distance(centre: int) -> str:
-        gaps = (f"({name} - {centres}[{centre}][{axis}])" for axis, name in enumerate(coordinates))
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
+        return " + ".join(f"pow({name} - {centres}[{centre}][{axis}], 2)" for axis, name in enumerate(coordinates))
 
     distances = f"array({', '.join(map(squared_distance, range(count)))})"
     return f"int(array_position({distances}, array_min({distances})) - 1)"

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
+def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     """All rows of something that must be small. More than ``limit`` is an error, never a cut."""
-    found = rows.take(limit + 1)
+    found = rows.limit(limit + 1).toArrow()
     if len(found) > limit:
         raise ValueError(f"{what} has more than {limit} rows")
     return found

@@ -25,7 +25,8 @@ def merge_and_rescore(
     model = require_risk_model(warehouse)
     merge_updates(warehouse, updates, StoredBook(warehouse).companies, as_of)
     merged = StoredBook(warehouse)
-    changed = merged.features.join(updates.select("id_boleto", "update_id"), ["id_boleto", "update_id"], "left_semi")
+    versions = updates.select("id_boleto", "update_id").distinct()
+    changed = merged.features.join(versions, versions.columns, "left_semi")
     add_scores(warehouse, changed, merged.receivables, processed_at or start_of(as_of), model)
 
 

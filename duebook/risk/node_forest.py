@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from duebook.functions.sql import literal
 from duebook.operators.small import collect_bounded
 from duebook.risk.features import available_features, model_input
 
+NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "probability")
+
 MAX_NODES = 2_000_000
 MAX_EXPRESSION_NODES = 4000
 
@@ -22,34 +25,28 @@ MAX_EXPRESSION_NODES = 4000
 _UNIT = 10**12
 
 
-class Node(NamedTuple):
-    """Node 1 is a tree's root. Node n has the children 2n (at most the threshold) and 2n + 1."""
-
-    tree_no: int
-    node_no: int
-    feature: str | None
-    threshold: float | None
-    probability: float
-
-
-class _Step(NamedTuple):
-    """A node with its feature and children as positions. Where the walk ends, the child is the node itself."""
+class _Steps(NamedTuple):
+    """The nodes as arrays, with features and children as positions. Where a walk ends, the child is the node itself."""
 
-    feature: int
-    threshold: float
-    children: tuple[int, int]
-    units: int
+    features: np.ndarray
+    thresholds: np.ndarray
+    children: np.ndarray
+    units: np.ndarray
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class NodeForest:
-    """Scores rows where they are, with no join and no shuffle."""
+    """Scores rows where they are, with no join and no shuffle.
 
-    nodes: Sequence[Node]
+    ``nodes`` has the ``NODE_COLUMNS``. Node 1 is a tree's root, and node n has the children 2n (for
+    values up to the threshold) and 2n + 1.
+    """
+
+    nodes: pd.DataFrame
 
     @classmethod
     def from_table(cls, table: DataFrame) -> NodeForest:
-        return cls([Node(*row) for row in collect_bounded(table.selectExpr(*Node._fields), MAX_NODES, "the forest")])
+        return cls(collect_bounded(table.selectExpr(*NODE_COLUMNS), MAX_NODES, "the forest").to_pandas())
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the mean over the trees.
@@ -57,14 +54,14 @@ class NodeForest:
         A walk ends at a node without a known feature or a threshold, or whose next child is absent.
         """
         features = available_features(rows)
-        roots = [position for position, node in enumerate(self.nodes) if node.node_no == 1]
+        roots = np.flatnonzero(self.nodes.node_no == 1).tolist()
         if not roots:
             raise ValueError("the forest has no tree with a root")
         steps, inputs = self._steps(features), [f"_{name}" for name in features]
-        if len(steps) <= MAX_EXPRESSION_NODES:
+        if len(self.nodes) <= MAX_EXPRESSION_NODES:
             total = _total_as_expression(steps, roots, inputs)
         else:
-            depth = max(node.node_no for node in self.nodes).bit_length() - 1
+            depth = int(self.nodes.node_no.max()).bit_length() - 1
             total = _total_in_batches(rows.sparkSession, steps, roots, depth, inputs)
         return (
             rows.selectExpr("*", *(f"{model_input(name)} AS _{name}" for name in features))
@@ -72,39 +69,38 @@ class NodeForest:
             .drop(*inputs)
         )
 
-    def _steps(self, features: Sequence[str]) -> list[_Step]:
-        columns = {name: position for position, name in enumerate(features)}
-        positions = {node[:2]: position for position, node in enumerate(self.nodes)}
-        steps = []
-        for own, (tree, number, feature, threshold, probability) in enumerate(self.nodes):
-            units = round(probability * _UNIT)
-            if feature in columns and threshold is not None:
-                children = positions.get((tree, 2 * number), own), positions.get((tree, 2 * number + 1), own)
-                steps.append(_Step(columns[feature], threshold, children, units))
-            else:
-                steps.append(_Step(0, 0.0, (own, own), units))
-        return steps
-
-
-def _total_as_expression(steps: Sequence[_Step], roots: Sequence[int], inputs: Sequence[str]) -> Column:
+    def _steps(self, features: Sequence[str]) -> _Steps:
+        nodes = self.nodes
+        columns = pd.Index(features).get_indexer(nodes.feature)
+        splits = (columns >= 0) & nodes.threshold.notna().to_numpy()
+        places = pd.MultiIndex.from_arrays([nodes.tree_no, nodes.node_no])
+        children = []
+        for side in (0, 1):
+            child = places.get_indexer(pd.MultiIndex.from_arrays([nodes.tree_no, 2 * nodes.node_no + side]))
+            children.append(np.where(splits & (child >= 0), child, np.arange(len(nodes))))
+        units = np.rint(nodes.probability.to_numpy() * _UNIT).astype(np.int64)
+        return _Steps(columns.clip(min=0), nodes.threshold.to_numpy(float), np.column_stack(children), units)
+
+
+def _total_as_expression(steps: _Steps, roots: Sequence[int], inputs: Sequence[str]) -> Column:
     """A small forest as nested conditions, evaluated inside the JVM."""
 
-    def walk(own: int) -> str:
-        step = steps[own]
-        at_most, above = (f"{step.units}L" if child == own else walk(child) for child in step.children)
+    def walk(at: int) -> str:
+        at_most, above = (f"{steps.units[at]}L" if child == at else walk(child) for child in steps.children[at])
         if at_most == above:
             return at_most
-        return f"if({inputs[step.feature]} <= {literal(step.threshold)}, {at_most}, {above})"
+        return f"if({inputs[steps.features[at]]} <= {literal(steps.thresholds[at])}, {at_most}, {above})"
 
     # Added up with "+", the trees would become one Java method, too large to be compiled to machine code.
     return F.expr(f"aggregate(array({', '.join(map(walk, roots))}), 0L, (total, tree) -> total + tree)")
 
 
 def _total_in_batches(
-    spark: SparkSession, steps: Sequence[_Step], roots: Sequence[int], depth: int, inputs: Sequence[str]
+    spark: SparkSession, steps: _Steps, roots: Sequence[int], depth: int, inputs: Sequence[str]
 ) -> Column:
     """A large forest as arrays. Each batch of rows descends one tree at a time, which keeps the tree in cache."""
-    arrays = spark.sparkContext.broadcast([np.array(field) for field in zip(*steps)])
+    # At most MAX_NODES nodes are sent, as plain arrays, so executors need not have this package installed.
+    arrays = spark.sparkContext.broadcast(tuple(steps))
 
     @F.arrow_udf("bigint")
     def total(*columns: pa.Array) -> pa.Array:

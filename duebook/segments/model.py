@@ -43,10 +43,10 @@ class SegmentModel:
     @classmethod
     def from_table(cls, table: DataFrame) -> SegmentModel:
         """Read a model that was handed over as one row per feature."""
-        wanted = table.where(one_of("feature", BEHAVIOUR))
-        rows = {row.feature: row for row in collect_bounded(wanted, len(BEHAVIOUR), "the segment model")}
+        found = collect_bounded(table.where(one_of("feature", BEHAVIOUR)), len(BEHAVIOUR), "the segment model")
+        rows = {row["feature"]: row for row in found.to_pylist()}
         require_columns(rows, BEHAVIOUR, "the segment model")
-        scaling = Scaling({f: rows[f].mean_value for f in BEHAVIOUR}, {f: rows[f].std_value for f in BEHAVIOUR})
+        scaling = Scaling({f: rows[f]["mean_value"] for f in BEHAVIOUR}, {f: rows[f]["std_value"] for f in BEHAVIOUR})
         return cls(scaling, [[rows[f][f"centre_{k}"] for f in BEHAVIOUR] for k in range(CLUSTERS)])
 
     @classmethod

@@ -114,14 +114,14 @@ def keep_version_scores(
     quarantine = listing(warehouse.table(tables.UNSCORED_UPDATES), ["update_id"])
 
     def score(valid: DataFrame, seen: DataFrame, batch: Batch) -> None:
-        unseen = lookup_join(valid, seen, ["update_id"], "left_anti")
+        unseen = lookup_join(valid, seen.select("update_id"), ["update_id"], "left_anti")
         scored = with_scores(with_features(with_sector(unseen), book.timeline, book.calendar), model)
         scores.merge(scored.selectExpr("*", "st_faixa_risco = 'ALTO' AND dt_pagamento IS NULL AS is_alert"), batch)
 
     def apply(messages: DataFrame, batch: Batch) -> None:
         checked = check_receivables(messages, book.companies, as_of)
         # Narrowed to this batch's ids first, the stored scores are scanned but not shuffled.
-        seen = scores.table.read().select("update_id").join(messages, "update_id", "left_semi")
+        seen = scores.table.read().join(messages.select("update_id").distinct(), "update_id", "left_semi")
         side_by_side(
             lambda: score(checked.where(PASSED), seen, batch),
             lambda: quarantine.merge(as_delivered(checked.where(FAILED)), batch),

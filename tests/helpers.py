@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from duebook.operators.small import local_frame
+from duebook.risk.node_forest import NODE_COLUMNS, NodeForest
 from duebook.sources.raw import SCHEMAS
 from duebook.sql_definitions import read_definitions, standalone_sql
 
@@ -30,6 +31,10 @@ def raw_frame(spark: SparkSession, name: str, rows: Iterable[Mapping[str, object
     return local_frame(spark, [[row.get(column) for column in names] for row in rows], SCHEMAS[name])
 
 
+def forest_of(*nodes: tuple) -> NodeForest:
+    return NodeForest(pd.DataFrame(nodes, columns=NODE_COLUMNS))
+
+
 def tuples(rows: DataFrame, *expressions: str) -> list[tuple]:
     """The rows, or the given expressions over them, as sorted tuples."""
     return _in_order(map(tuple, (rows.selectExpr(*expressions) if expressions else rows).collect()))

@@ -23,17 +23,16 @@ from duebook.risk.jobs import (
     score_history,
 )
 from duebook.risk.logistic import PENALTY, odds_ratios
-from duebook.risk.node_forest import Node, NodeForest
 from duebook.risk.scoring import SCORE, SCORE_COLUMNS, ReasonRules, with_scores
 from tests import brute_force
-from tests.helpers import data_folder, pairwise_auc, tuples
+from tests.helpers import data_folder, forest_of, pairwise_auc, tuples
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 12, 31), datetime(2026, 1, 31)
 SMALL_FOREST = ForestSettings(trees=30, max_depth=4)
 
 
 def constant_forest(*probabilities):
-    return NodeForest([Node(tree, 1, None, None, probability) for tree, probability in enumerate(probabilities)])
+    return forest_of(*((tree, 1, None, None, probability) for tree, probability in enumerate(probabilities)))
 
 
 @pytest.fixture(scope="module")
@@ -55,8 +54,8 @@ def test_walks_stop_at_gaps_and_bands_follow_the_rounded_score(spark, monkeypatc
     monkeypatch.setattr(node_forest, "MAX_EXPRESSION_NODES", expression_nodes)
     splits = {1: (1.0, 0.0), 3: (2.0, 0.0), 7: (3.0, 0.70004)}
     leaves = {2: (None, 0.30004), 6: (None, 0.30005), 15: (None, 0.70005)}
-    rootless = Node(1, 2, None, None, 1.0)
-    forest = NodeForest([*(Node(0, n, "vl_nominal", *node) for n, node in (splits | leaves).items()), rootless])
+    rootless = (1, 2, None, None, 1.0)
+    forest = forest_of(*((0, n, "vl_nominal", *node) for n, node in (splits | leaves).items()), rootless)
     rows = local_frame(spark, [[None], [1.0], [2.0], [3.0], [3.01]], "vl_nominal double")
     assert tuples(with_scores(rows, forest), "vl_nominal", *SCORE_COLUMNS) == [
         (None, Decimal("0.3"), "BAIXO", "Bons indicadores gerais."),
@@ -86,9 +85,9 @@ def test_a_trained_forest_is_saved_and_reloads_alike(warehouse, features):
     stored = draft_scores(warehouse, features, features, FIRST_RUN, None, SMALL_FOREST).publish()
     model = load_risk_model(warehouse)
     assert saved_holdout_accuracy(warehouse) > 0.85
-    assert {node.feature for node in model.nodes} == {"vl_score_quantidade", "var_agro", "vl_nominal", None}
-    assert {node.tree_no for node in model.nodes} == set(range(SMALL_FOREST.trees))
-    assert max(node.node_no for node in model.nodes).bit_length() == 1 + SMALL_FOREST.max_depth
+    assert set(model.nodes.feature) == {"vl_score_quantidade", "var_agro", "vl_nominal", None}
+    assert set(model.nodes.tree_no) == set(range(SMALL_FOREST.trees))
+    assert max(model.nodes.node_no).bit_length() == 1 + SMALL_FOREST.max_depth
     scores = tuples(stored, "id_boleto", *SCORE_COLUMNS)
     assert tuples(with_scores(features, model), "id_boleto", *SCORE_COLUMNS) == scores
     refitted = fit_forest(features.repartition(5), SMALL_FOREST)

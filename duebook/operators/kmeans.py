@@ -38,7 +38,10 @@ def nearest_centre(coordinates: Sequence[str], centres: Centres) -> str:
 def best_centres(
     points: DataFrame, key: str, coordinates: Sequence[str], clusters: int, starts: int, seed: int
 ) -> Centres:
-    """The centres with the least squared error among several starts, in sorted order."""
+    """The centres with the least squared error among several starts, in sorted order.
+
+    With no more distinct points than clusters, those points are the centres.
+    """
     places = points.select(*coordinates).distinct().take(clusters + 1)
     if len(places) <= clusters:
         return sorted(map(list, places))

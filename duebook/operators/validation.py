@@ -81,9 +81,10 @@ def require_unique(rows: DataFrame, keys: Sequence[str], what: str) -> None:
 
 
 def require_known(rows: DataFrame, parents: DataFrame, key: str, what: str) -> None:
-    """Fail if a row's key is missing from ``parents``."""
-    orphans = lookup_join(rows.select(key), parents.select(key), [key], "left_anti")
-    require_none(orphans, f"{what} has an unknown {key}")
+    """Fail if a row's key is missing from ``parents``. For few rows, the parents are scanned but not shuffled."""
+    wanted = rows.select(key).distinct()
+    known = parents.select(key).join(wanted, key, "left_semi")
+    require_none(wanted.join(known, key, "left_anti"), f"{what} has an unknown {key}")
 
 
 def require_one_each(rows: DataFrame, parents: DataFrame, key: str, what: str) -> None:

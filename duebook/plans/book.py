@@ -1,4 +1,4 @@
-"""A book is one portfolio with everything derived from it, as lazy plans.
+"""A book is one portfolio with everything derived from it, each part built when it is first used.
 
 ``RawBook`` cleans the raw inputs on the fly, for a one-off look. ``StoredBook`` reads a loaded
 warehouse. Every analysis takes its input from either.

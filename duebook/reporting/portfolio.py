@@ -1,4 +1,8 @@
-"""Dashboard figures about the portfolio. ``scored`` receivables have their features and risk scores."""
+"""Dashboard figures about the portfolio. ``scored`` receivables have their features and risk scores.
+
+The windows here have no partition key, but they run after aggregation, over one row per risk band
+or per sector and state.
+"""
 
 from __future__ import annotations
 
@@ -31,6 +35,7 @@ _DUE_MONTH = "trunc(dt_vencimento, 'month')"
 
 
 def default_by_state(portfolio: DataFrame) -> DataFrame:
+    """Receivables and volume per payer state, in all and in default."""
     return portfolio.groupBy("sg_uf").agg(
         *columns(
             receivables="count(*)",
@@ -43,6 +48,7 @@ def default_by_state(portfolio: DataFrame) -> DataFrame:
 
 
 def monthly_lateness(receivables: DataFrame) -> DataFrame:
+    """Volume, mean days late and default rate per due month."""
     return receivables.groupBy(*columns(due_month=_DUE_MONTH)).agg(
         *columns(
             receivables="count(*)",
@@ -54,6 +60,7 @@ def monthly_lateness(receivables: DataFrame) -> DataFrame:
 
 
 def due_per_day(receivables: DataFrame) -> DataFrame:
+    """Receivables and volume per due date."""
     return receivables.groupBy("dt_vencimento").agg(*columns(receivables="count(*)", volume=_VOLUME))
 
 
@@ -135,6 +142,7 @@ def estimated_payers(portfolio: DataFrame) -> DataFrame:
 
 
 def risk_bands(scored: DataFrame) -> DataFrame:
+    """Size, share, mean score and default rate of each risk band."""
     return (
         scored.groupBy("st_faixa_risco")
         .agg(*columns(receivables="count(*)", volume=_VOLUME, mean_score=_MEAN_SCORE, default_rate=_DEFAULT_RATE))
@@ -150,6 +158,7 @@ def risk_bands(scored: DataFrame) -> DataFrame:
 
 
 def key_figures(scored: DataFrame) -> DataFrame:
+    """One row for the whole portfolio, in which every receivable weighs the same."""
     return scored.agg(
         *columns(
             receivables="count(*)",

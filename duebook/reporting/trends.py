@@ -20,6 +20,7 @@ TRACKED_TERMS = 5000
 
 
 def sector_ranking(news: DataFrame) -> DataFrame:
+    """Headline counts and mean tone per sector, ranked from the most positive."""
     return (
         news.groupBy("ds_setor")
         .agg(

@@ -50,6 +50,7 @@ class ReasonRules:
 
 
 def risk_band(score: str) -> str:
+    """High, medium or low risk."""
     return first_label({"ALTO": f"{score} > 0.7", "MEDIO": f"{score} > 0.3"}, "BAIXO")
 
 

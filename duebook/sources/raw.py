@@ -42,7 +42,7 @@ SCHEMAS = {
 
 # Inputs that are costly to clean, with the column by which a small one is dealt out to the cores.
 _SPREAD_KEYS = {"receivables": "id_boleto", "rss_items": "link", "search_items": "title", "inbox_files": "file_id"}
-_MAX_SPREAD_BYTES = 32 * 1024 * 1024
+_MAX_SPREAD_BYTES = 16 * 1024 * 1024
 _MIN_TASK_BYTES = 96 * 1024
 
 

@@ -168,7 +168,10 @@ class Table:
         return spark.read.schema(self.spec.schema).parquet(*(f"{self._journal.folder.path}/{p}" for p in parts))
 
     def read(self) -> DataFrame:
-        """The rows as published now; later writes don't affect them. No rows if nothing is published."""
+        """The rows as published now; later writes don't affect them. No rows if nothing is published.
+
+        For a table that takes upserts these include superseded versions; read it through its ``KeyedTable``.
+        """
         return self.read_parts(self.parts())
 
     def draft(self, rows: DataFrame, **notes: object) -> Draft:

@@ -32,6 +32,7 @@ def _combine_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def story_table(warehouse: Warehouse) -> KeyedTable:
+    """The stories that ``keep_stories`` maintains."""
     return KeyedTable(warehouse.table(tables.STORIES), _STORY_KEY, _combine_sightings)
 
 

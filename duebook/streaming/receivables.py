@@ -33,6 +33,7 @@ _DELIVERY_ORDER = ("received_at", "file_id", "record_no")
 
 
 def inbox_table(warehouse: Warehouse) -> KeyedTable:
+    """The receivables that ``keep_inbox_receivables`` maintains; the record delivered last wins."""
     last_delivered = partial(latest_per_key, keys=["id_boleto"], order=_DELIVERY_ORDER)
     return KeyedTable(warehouse.table(tables.INBOX_RECEIVABLES), ["id_boleto"], last_delivered)
 
@@ -106,11 +107,16 @@ def keep_payer_profiles(
     return for_each_batch(updates, warehouse, "payer_profiles", apply)
 
 
+def version_score_table(warehouse: Warehouse) -> KeyedTable:
+    """The scores that ``keep_version_scores`` maintains."""
+    return listing(warehouse.table(tables.VERSION_SCORES), ["update_id"])
+
+
 def keep_version_scores(
     updates: DataFrame, warehouse: Warehouse, book: Book, model: RiskModel, as_of: date
 ) -> DataStreamWriter:
     """Score each valid message once, however often it is delivered, and flag unpaid high-risk ones as alerts."""
-    scores = listing(warehouse.table(tables.VERSION_SCORES), ["update_id"])
+    scores = version_score_table(warehouse)
     quarantine = listing(warehouse.table(tables.UNSCORED_UPDATES), ["update_id"])
 
     def score(valid: DataFrame, seen: DataFrame, batch: Batch) -> None:

@@ -3,10 +3,11 @@
 import pytest
 
 from duebook.ledger.receivables import RECEIVABLE_COLUMNS
+from duebook.operators import joins
 from duebook.plans.book import RawBook
 from duebook.plans.catalog import ready_made_queries
 from duebook.sql_definitions import read_definitions
-from tests.helpers import assert_result, data_folder, defined_rows
+from tests.helpers import assert_result, data_folder, defined_rows, settings
 
 QUERIES = ready_made_queries()
 DEFINED = sorted(set(QUERIES) & set(read_definitions()))
@@ -52,6 +53,12 @@ def test_query_matches_without_input_rows(spark, empty_folder, name):
     assert_result(QUERIES[name](spark, empty_folder), defined_rows(empty_folder, name))
 
 
+def test_report_is_the_same_when_no_lookup_is_small_enough_to_broadcast(spark, awkward_folder, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_result(QUERIES["report_view"](spark, awkward_folder), defined_rows(awkward_folder, "report_view"))
+
+
 def test_accepted_rows_match_their_definitions(spark):
     folder = data_folder("sf0.01")
     book = RawBook(spark, folder)

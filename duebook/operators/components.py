@@ -1,30 +1,23 @@
-"""Connected components of an undirected graph whose nodes are strings."""
+"""Connected components of an undirected graph whose nodes can be ordered."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from duebook.functions.sql import columns
 from duebook.operators.joins import lookup_join
 from duebook.operators.lineage import checkpointed
-from duebook.operators.small import local_frame
-
-MAX_LOCAL_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame, max_local_edges: int = MAX_LOCAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """For edges (``a``, ``b``), each ``node`` with its ``component``, named by the least node in it.
 
     That least node, and hence any node without neighbours, is left out: it is its own component.
 
-    A graph of up to ``max_local_edges`` is solved on the spot. A larger one is contracted with the
-    large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond".
+    The graph is contracted with the large-star and small-star steps of Kiveris et al., "Connected
+    Components in MapReduce and Beyond". No task needs all the neighbours of a node.
     """
     edges = _canonical(edges)
-    if edges.count() <= max_local_edges:
-        return local_frame(edges.sparkSession, _union_find(edges.collect()), "node string, component string")
     while not _are_stars(edges):
         edges = _small_star(_large_star(edges))
     return edges.selectExpr("a AS node", "b AS component")
@@ -56,19 +49,3 @@ def _are_stars(edges: DataFrame) -> bool:
     ends = edges.selectExpr("stack(2, a, true, b, false) AS (node, outgoing)")
     degrees = ends.groupBy("node").agg(*columns(points="any(outgoing)", degree="count(*)"))
     return degrees.where("points AND degree > 1").isEmpty()
-
-
-def _union_find(edges: Iterable[tuple[str, str]]) -> list[tuple[str, str]]:
-    parents: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while node in parents:
-            parents[node] = parents.get(parents[node], parents[node])
-            node = parents[node]
-        return node
-
-    for a, b in edges:
-        lesser, greater = sorted((root(a), root(b)))
-        if lesser != greater:
-            parents[greater] = lesser
-    return [(node, root(node)) for node in parents]

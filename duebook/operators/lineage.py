@@ -39,7 +39,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows now and read them back from Parquet in the shared folder.
 
     This suits large or wide results: they are compressed, each reader only pays for its columns, and
@@ -47,7 +47,7 @@ def written(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

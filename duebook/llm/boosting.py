@@ -107,11 +107,16 @@ def _binned(examples: DataFrame, features: Sequence[str], label: str, bins: int)
 
 def _histogram(rows: DataFrame, features: Sequence[str], model: BoostedTrees, tree: Tree, level: int) -> list[Row]:
     """The sums of the loss's two derivatives for each newest leaf of the tree, feature and bin, in that order."""
-    derivatives = {"slope": "chance * total - positives", "curve": "chance * (1 - chance) * total"}
-    sums = {name: f"sum(bigint(({term}) / {literal(_GRAIN)})) * {literal(_GRAIN)}" for name, term in derivatives.items()}
-    placed = rows.selectExpr("*", f"{tree.leaf()} AS node", f"{model.probability()} AS chance")
-    spread = placed.selectExpr("*", f"posexplode(array({', '.join(features)})) AS (feature, edge)")
-    return sorted(spread.where(f"node >= {1 << level}").groupBy("node", "feature", "edge").agg(*columns(**sums)).collect())
+    terms = {"slope": "chance * total - positives", "curve": "chance * (1 - chance) * total"}
+    sums = {name: f"sum(bigint(({term}) / {literal(_GRAIN)})) * {literal(_GRAIN)}" for name, term in terms.items()}
+    return sorted(
+        rows.selectExpr("*", f"{tree.leaf()} AS node", f"{model.probability()} AS chance")
+        .where(f"node >= {1 << level}")
+        .selectExpr("*", f"posexplode(array({', '.join(features)})) AS (feature, edge)")
+        .groupBy("node", "feature", "edge")
+        .agg(*columns(**sums))
+        .collect()
+    )
 
 
 def _split(tree: Tree, node: int, histogram: Iterable[Row], features: Sequence[str], boosting: Boosting) -> None:

@@ -45,7 +45,8 @@ class LanguageModels:
             distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
             filled = np.flatnonzero(np.diff(bounds))
             for column, tree in enumerate(self.trees.values()):
-                bits[part.start + filled, column] += np.add.reduceat(tree.code_lengths(distinct)[places], bounds[filled])
+                per_byte = tree.code_lengths(distinct)[places]
+                bits[part.start + filled, column] += np.add.reduceat(per_byte, bounds[filled])
         return bits
 
 

@@ -61,7 +61,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, cover: Hammin
     rows = written(docs.select(F.expr(ROW_KEY), fingerprints(F.expr("binary(text)")).alias("fingerprint")))
     distinct = written(rows.groupBy("fingerprint").agg(*columns(least="min(row_key)")))
     stars = connected_components(linking_edges(distinct.select("fingerprint"), cover))
-    linked = lookup_join(distinct, sized_lookup(stars.withColumnRenamed("node", "fingerprint")), ["fingerprint"], "left")
+    components = sized_lookup(stars.withColumnRenamed("node", "fingerprint"))
+    linked = lookup_join(distinct, components, ["fingerprint"], "left")
     members = linked.selectExpr("fingerprint", "least", "coalesce(component, fingerprint) AS component")
     keepers = members.groupBy("component").agg(*columns(keeper="min(least)"))
     named = lookup_join(members, keepers, ["component"]).select("fingerprint", "keeper")

@@ -96,7 +96,7 @@ class UrlClassifier:
 
 
 def label_by_lists(pages: DataFrame, rules: Sequence[UrlRule], words: Sequence[str] = UNWANTED_WORDS) -> DataFrame:
-    """Labelled URLs for those who have none: each ``url``, and whether its rule or else a word in its host says ``blocked``.
+    """Labelled URLs for those who have none: a ``url`` is ``blocked`` by its rule, or else by a word in its host.
 
     The trees see neither rules nor words, so they learn what such URLs look like rather than these lists.
     """
@@ -159,8 +159,9 @@ def allowed_pages(pages: DataFrame, rules: Sequence[UrlRule], classifier: UrlCla
 def _with_features(parts: DataFrame, suffixes: DataFrame, block_rate: float) -> DataFrame:
     lexical = columns(**{name: f"double({feature})" for name, feature in LEXICAL_FEATURES.items()})
     joined = lookup_join(parts.selectExpr("*", _SUFFIX), suffixes, ["suffix"], "left")
-    known = columns(suffix_share="nvl(suffix_share, 0)", suffix_block_rate=f"nvl(suffix_block_rate, {literal(block_rate)})")
-    return joined.select(*parts.columns, *lexical, *known)
+    unknown = {"suffix_share": 0.0, "suffix_block_rate": block_rate}
+    statistics = columns(**{name: f"coalesce({name}, {literal(value)})" for name, value in unknown.items()})
+    return joined.select(*parts.columns, *lexical, *statistics)
 
 
 def _fitting_rule(rules: Sequence[UrlRule]) -> str:

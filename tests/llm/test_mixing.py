@@ -29,7 +29,7 @@ def targets_of(rows: list[tuple[str | None, str | None]]) -> dict:
 def test_excess_is_shared_again_until_none_is_left(spark):
     rows = [(1, "w " * 10, None, "B"), (2, "w " * 30, None, "a"), (3, "w " * 100, None, "é"), (4, "w " * 60)]
     plan = plan_mix(documents(spark, rows), queries.MIX)
-    assert tuples(plan, "row.doc_id", "source_size", "target") == [(1, 10, 20), (2, 30, 60), (3, 100, 100), (4, 60, 120)]
+    assert tuples(plan, "source_size", "target") == [(10, 20), (30, 60), (60, 120), (100, 100)]
 
 
 def test_named_weights_are_met_and_unnamed_sources_left_out(spark):

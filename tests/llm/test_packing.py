@@ -83,5 +83,6 @@ def test_query_packs_like_first_fit_decreasing(spark):
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), size) for doc_id, start, size, ids in expected
     )
     lengths = sorted((piece.length for piece in pieces), reverse=True)
-    assert sorted((piece.sequence_id, piece.length) for piece in pieces) == sorted(zip(first_fit(lengths, 2048), lengths))
+    placed = sorted((piece.sequence_id, piece.length) for piece in pieces)
+    assert placed == sorted(zip(first_fit(lengths, 2048), lengths))
     assert sum(lengths) > 0.97 * 2048 * len({piece.sequence_id for piece in pieces})

@@ -35,7 +35,8 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 
 def spans_in(spark, texts: list[str], **options) -> list[list]:
-    return [row.spans for row in find_personal_data(documents(spark, enumerate(texts)), **options).sort("doc_id").collect()]
+    found = find_personal_data(documents(spark, enumerate(texts)), **options)
+    return [row.spans for row in found.sort("doc_id").collect()]
 
 
 def test_core_kinds_match_plain_expressions_on_tangled_text(spark):
@@ -99,7 +100,8 @@ def test_query_matches_plain_expressions_in_one_pass(spark):
     for doc_id, text in sorted(sample_rows("documents", "doc_id", "text")):
         spans = plain_spans(text)
         joined, counts = ",".join("{}:{}:{}".format(*span) for span in spans), Counter(kind for kind, *_ in spans)
-        expected.append((doc_id, *(counts[kind] for kind in PLAIN), hashlib.sha256(joined.encode()).hexdigest(), joined))
+        digest = hashlib.sha256(joined.encode()).hexdigest()
+        expected.append((doc_id, *(counts[kind] for kind in PLAIN), digest, joined))
     result = queries.personal_data(spark, data_folder("sf0.01"))
     assert tuples(result) == expected
     assert physical_plan(result).count("ArrowEvalPython") == 1 and "Exchange" not in physical_plan(result)

@@ -45,7 +45,7 @@ def flipped(value: int, bits) -> int:
 
 
 def edges_among(spark, values: set[int], cover: HammingCover, **options) -> list[tuple]:
-    return tuples(linking_edges(local_frame(spark, [[value] for value in values], "fingerprint long"), cover, **options))
+    return tuples(linking_edges(local_frame(spark, zip(values), "fingerprint long"), cover, **options))
 
 
 @pytest.mark.parametrize("text", ["", "one", "ONE two", "a b c d", "É a\u00a0b \x1c c\x0bd", "x y z " * 20_000 + "w"])
@@ -63,7 +63,7 @@ def test_anchors_are_code_words_and_every_word_resides_next_to_one(spark):
         assert {replica[:2] for replica in replicas if replica[2] == resident} == within
 
 
-@pytest.mark.parametrize("cover", [HammingCover(3), HammingCover(4), HammingCover(1, parts=1), HammingCover(6, parts=4)])
+@pytest.mark.parametrize("cover", [HammingCover(3), HammingCover(4), HammingCover(1, 1), HammingCover(6, 4)], ids=str)
 def test_no_link_is_lost_and_none_invented(spark, cover):
     draw, values = random.Random(5), set()
     for _ in range(500):

@@ -73,9 +73,9 @@ def test_every_block_decodes_on_its_own():
 def test_odd_rows_survive_the_round_trip_in_order(spark, tmp_path, vocabulary):
     write_token_files(odd_documents(spark), str(tmp_path), vocabulary, FileLayout(12, 100, 50_000))
     found = sorted(read_token_files(spark, str(tmp_path)).collect(), key=lambda row: row.start)
-    expected = [(doc_id, np.array(plain_ids(vocabulary, text), "<u4").tobytes()) for doc_id, text, *_ in ODD_ROWS]
-    expected.sort(key=lambda row: (row[0] is None, row[0], zlib.crc32(np.frombuffer(row[1], "<u4").astype(vocabulary.dtype))))
-    assert [(row.doc_id, row.ids) for row in found] == expected
+    expected = [(doc_id, np.array(plain_ids(vocabulary, text), vocabulary.dtype)) for doc_id, text, *_ in ODD_ROWS]
+    expected.sort(key=lambda row: (row[0] is None, row[0], zlib.crc32(row[1])))
+    assert [(row.doc_id, row.ids) for row in found] == [(n, ids.astype("<u4").tobytes()) for n, ids in expected]
     assert [row.start for row in found] == [0, *itertools.accumulate(row.n_tokens for row in found[:-1])]
 
 

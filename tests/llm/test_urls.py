@@ -52,7 +52,8 @@ def test_boosting_improves_on_one_tree_whatever_the_partitions(spark):
 
 def test_held_out_urls_are_judged_by_their_shape(spark):
     odd = [(None, True), ("http://a.com/", None), *[labelled_url(1)] * 500]
-    classifier = train_url_classifier(local_frame(spark, [*map(labelled_url, range(1500)), *odd], "url string, blocked boolean"), 1000)
+    labelled = local_frame(spark, [*map(labelled_url, range(1500)), *odd], "url string, blocked boolean")
+    classifier = train_url_classifier(labelled, max_examples=1000)
     held_out = dict(map(labelled_url, range(5000, 5500)))
     table = pages(spark, held_out)
     allowed = allowed_pages(table, [], classifier)

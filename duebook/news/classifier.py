@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,8 @@ PROBABILITIES = ("p_pos", "p_neg", "p_neu")
 NEGATIONS = ("não", "nem", "nunca", "sem")
 CONTRASTS = ("mas", "porém", "contudo", "embora", "apesar")
 
-MAX_TERMS = 2**17
+# Terms are hashed to this many weights, so every word counts however large the vocabulary grows.
+TERM_SLOTS = 2**17
 PENALTY = 0.002
 
 _CLAUSE_END = r"[.,;:!?](\s|$)"
@@ -61,7 +62,7 @@ class SentimentClassifier:
         if examples.isEmpty():
             raise DataQualityError("there are no annotated titles to train on")
         stages = [
-            CountVectorizer(inputCol="_terms", outputCol="_counts", vocabSize=MAX_TERMS, binary=True),
+            HashingTF(inputCol="_terms", outputCol="_counts", numFeatures=TERM_SLOTS, binary=True),
             LogisticRegression(
                 family="multinomial",
                 regParam=PENALTY,
@@ -82,7 +83,7 @@ class SentimentClassifier:
 
     def save(self, warehouse: Warehouse, holdout_accuracy: float | None = None) -> None:
         journal = warehouse.journal(MODEL_NAME)
-        name, path = journal.new_subfolder()
+        name, path = journal.folder.new_subfolder()
         self.model.save(path)
         journal.add({"folder": name, "holdout_accuracy": holdout_accuracy})
 

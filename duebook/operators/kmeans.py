@@ -45,7 +45,7 @@ def best_centres(
     places = points.select(*coordinates).distinct().take(clusters + 1)
     if len(places) <= clusters:
         return sorted(map(list, places))
-    layout = TrainingLayout.of(points.sparkSession, points.count())
+    layout = TrainingLayout.of(points.count(), points.sparkSession.sparkContext.defaultParallelism)
     vectors = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(layout.arrange(points, key))
     with cached(vectors.select("features")) as features:
         features.count()

@@ -6,34 +6,31 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.sql import mapped
 
-ROWS_PER_TASK = 125_000
-MIN_TASKS = 2
-TASKS_PER_CORE = 4
-MAX_ROWS_PER_TASK = 2_000_000
+ROWS_FOR_ONE_TASK = 62_500
 
 
 @dataclass(frozen=True)
 class TrainingLayout:
     """Into how many partitions training rows go, and how many independent fits it takes to keep the cores busy.
 
-    Every partition sends its statistics in every iteration, so small inputs get few. Every fit caches
-    its own copy of the rows, so large inputs get one fit at a time.
+    Every partition sends its statistics in every iteration. To balance that against the work on the
+    rows, both the partitions and the rows in each grow as the square root of the input. The cores have
+    no say in this, so the same rows give the same model on any cluster. They only decide how many fits
+    run at once, each with its own cached copy of the rows.
     """
 
     tasks: int
     fits_at_once: int
 
     @classmethod
-    def of(cls, spark: SparkSession, rows: int) -> TrainingLayout:
-        cores = spark.sparkContext.defaultParallelism
-        useful = min(math.ceil(rows / ROWS_PER_TASK), TASKS_PER_CORE * cores)
-        tasks = max(MIN_TASKS, useful, math.ceil(rows / MAX_ROWS_PER_TASK))
-        return cls(tasks, math.ceil(3 * cores / tasks))
+    def of(cls, rows: int, cores: int) -> TrainingLayout:
+        tasks = max(1, math.ceil(math.sqrt(rows / ROWS_FOR_ONE_TASK)))
+        return cls(tasks, math.ceil(2 * cores / tasks))
 
     def arrange(self, rows: DataFrame, key: str, order: Sequence[Column] = ()) -> DataFrame:
         """The rows, hashed by a unique ``key`` and sorted within partitions.

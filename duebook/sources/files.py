@@ -18,6 +18,16 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, as Spark's readers report it."""
+        return self._fs.makeQualified(self._hadoop_path(self.path)).toString()
+
+    def new_subfolder(self) -> tuple[str, str]:
+        """The name and the path of an unused subfolder."""
+        name = f"data-{uuid.uuid4().hex}"
+        return name, f"{self.path}/{name}"
+
     def holds(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -35,11 +45,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all. An existing file is an error."""
-        pending = self._child(f"{name}.pending-{uuid.uuid4().hex}")
-        stream = self._fs.create(pending, False)
+        pending = f"{name}.pending-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._child(pending), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.holds(name) or not self._fs.rename(pending, self._child(name)):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(pending, name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is not yet taken."""
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if self.holds(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise FileExistsError(f"{self.path}/{new_name}")

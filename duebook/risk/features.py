@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from duebook.functions.numbers import zero_if_missing
 from duebook.macro.lookups import NATIONAL_RATES, STATE_INDICES, with_indicators
 from duebook.news.windows import with_sentiment
 from duebook.sources.warehouse import publish_view
@@ -49,5 +50,5 @@ def available_features(rows: DataFrame) -> Sequence[str]:
 
 
 def model_input(feature: str) -> str:
-    """A feature as the models see it: a double, 0 where it is null."""
-    return f"coalesce(double({feature}), 0D)"
+    """A feature as the models see it: a double, 0 where it is null or NaN."""
+    return zero_if_missing(f"double({feature})")

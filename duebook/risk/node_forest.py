@@ -9,17 +9,16 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.sql import literal
+from duebook.functions.sql import columns, literal
 from duebook.operators.small import collect_bounded
 from duebook.risk.features import available_features, model_input
 
 NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "probability")
 
 MAX_NODES = 2_000_000
-MAX_EXPRESSION_NODES = 4000
 
 # Probabilities are summed as whole multiples of 1 / _UNIT, so their mean rounds exactly.
 _UNIT = 10**12
@@ -40,50 +39,104 @@ class NodeForest:
 
     ``nodes`` has the ``NODE_COLUMNS``. Node 1 is a tree's root, and node n has the children 2n (for
     values up to the threshold) and 2n + 1.
+
+    The trees are walked in Arrow batches. An ``inline`` forest gives the same probabilities as one SQL
+    expression, which needs no Python on the executors but only compiles well up to a few thousand nodes.
     """
 
     nodes: pd.DataFrame
+    inline: bool = False
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> NodeForest:
-        return cls(collect_bounded(table.selectExpr(*NODE_COLUMNS), MAX_NODES, "the forest").to_pandas())
+    def from_table(cls, table: DataFrame, inline: bool = False) -> NodeForest:
+        return cls(collect_bounded(table.selectExpr(*NODE_COLUMNS), MAX_NODES, "the forest").to_pandas(), inline)
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add ``probability``, the mean over the trees.
 
         A walk ends at a node without a known feature or a threshold, or whose next child is absent.
         """
-        features = available_features(rows)
+        names = available_features(rows)
+        inputs = {f"_{name}": model_input(name) for name in names}
+        if self.inline:
+            total = _total_as_expression(self._steps(names), self._roots, list(inputs))
+        else:
+            total = self._walked(rows, by_feature=False)[0]
+        prepared = rows.select("*", *columns(**inputs))
+        return prepared.withColumn("probability", total / (len(self._roots) * _UNIT)).drop(*inputs)
+
+    def with_contributions(self, rows: DataFrame) -> DataFrame:
+        """Add ``base_score``, the mean of the roots, and ``from_<feature>``, how far each feature moves a row from it.
+
+        Every step of a walk credits its change in probability to the feature tested. Before they are
+        rounded to six decimals, the values add up to the row's probability.
+        """
+        base = int(_units(self.nodes.probability)[self._roots].sum())
+        totals = {f"from_{name}": f"_credits[{n}]" for n, name in enumerate(available_features(rows))}
+        means = {name: _mean(total, len(self._roots)) for name, total in {"base_score": f"{base}L", **totals}.items()}
+        return rows.withColumn("_credits", self._walked(rows, by_feature=True)).select(*rows.columns, *columns(**means))
+
+    @property
+    def _roots(self) -> list[int]:
         roots = np.flatnonzero(self.nodes.node_no == 1).tolist()
         if not roots:
             raise ValueError("the forest has no tree with a root")
-        steps, inputs = self._steps(features), [f"_{name}" for name in features]
-        if len(self.nodes) <= MAX_EXPRESSION_NODES:
-            total = _total_as_expression(steps, roots, inputs)
-        else:
-            depth = int(self.nodes.node_no.max()).bit_length() - 1
-            total = _total_in_batches(rows.sparkSession, steps, roots, depth, inputs)
-        return (
-            rows.selectExpr("*", *(f"{model_input(name)} AS _{name}" for name in features))
-            .withColumn("probability", total / (len(roots) * _UNIT))
-            .drop(*inputs)
-        )
+        return roots
+
+    def _walked(self, rows: DataFrame, by_feature: bool) -> Column:
+        """An array of sums over the trees: of the credits to each feature, or just of the probabilities reached.
+
+        Each batch of rows descends one tree at a time, which keeps the tree in cache.
+        """
+        names, roots = available_features(rows), self._roots
+        depth = int(self.nodes.node_no.max()).bit_length() - 1
+        # At most MAX_NODES nodes are sent, as plain arrays, so executors need not have this package installed.
+        arrays = rows.sparkSession.sparkContext.broadcast(tuple(self._steps(names)))
+
+        @F.arrow_udf("array<bigint>")
+        def walk(*inputs: pa.Array) -> pa.Array:
+            features, thresholds, children, units = arrays.value
+            values = np.column_stack([column.to_numpy() for column in inputs])
+            row_starts, width = np.arange(len(values)) * len(inputs), len(inputs) if by_feature else 1
+            totals = np.zeros(len(values) * width, np.int64)
+            for root in roots:
+                at = np.full(len(values), root)
+                for _ in range(depth):
+                    tested, parent = row_starts + features.take(at), at
+                    at = children.take(2 * at + (values.take(tested) > thresholds.take(at)))
+                    if by_feature:
+                        totals[tested] += units.take(at) - units.take(parent)
+                if not by_feature:
+                    totals += units.take(at)
+            return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * width, totals)
+
+        return walk(*(F.expr(model_input(name)) for name in names))
 
     def _steps(self, features: Sequence[str]) -> _Steps:
         nodes = self.nodes
-        columns = pd.Index(features).get_indexer(nodes.feature)
-        splits = (columns >= 0) & nodes.threshold.notna().to_numpy()
+        tested = pd.Index(features).get_indexer(nodes.feature)
+        splits = (tested >= 0) & nodes.threshold.notna().to_numpy()
         places = pd.MultiIndex.from_arrays([nodes.tree_no, nodes.node_no])
         children = []
         for side in (0, 1):
             child = places.get_indexer(pd.MultiIndex.from_arrays([nodes.tree_no, 2 * nodes.node_no + side]))
             children.append(np.where(splits & (child >= 0), child, np.arange(len(nodes))))
-        units = np.rint(nodes.probability.to_numpy() * _UNIT).astype(np.int64)
-        return _Steps(columns.clip(min=0), nodes.threshold.to_numpy(float), np.column_stack(children), units)
+        thresholds = nodes.threshold.to_numpy(float)
+        return _Steps(tested.clip(min=0), thresholds, np.column_stack(children), _units(nodes.probability))
+
+
+def _units(probabilities: pd.Series) -> np.ndarray:
+    return np.rint(probabilities.to_numpy() * _UNIT).astype(np.int64)
+
+
+def _mean(total: str, trees: int) -> str:
+    """A sum of units over the trees as a mean with six decimals, rounded half away from zero in whole numbers."""
+    divisor = trees * _UNIT // 10**6
+    return f"cast((2 * {total} + if({total} < 0, -1, 1) * {divisor}L) DIV {2 * divisor}L * 0.000001 AS decimal(9,6))"
 
 
 def _total_as_expression(steps: _Steps, roots: Sequence[int], inputs: Sequence[str]) -> Column:
-    """A small forest as nested conditions, evaluated inside the JVM."""
+    """The forest as nested conditions, evaluated inside the JVM."""
 
     def walk(at: int) -> str:
         at_most, above = (f"{steps.units[at]}L" if child == at else walk(child) for child in steps.children[at])
@@ -93,27 +146,3 @@ def _total_as_expression(steps: _Steps, roots: Sequence[int], inputs: Sequence[s
 
     # Added up with "+", the trees would become one Java method, too large to be compiled to machine code.
     return F.expr(f"aggregate(array({', '.join(map(walk, roots))}), 0L, (total, tree) -> total + tree)")
-
-
-def _total_in_batches(
-    spark: SparkSession, steps: _Steps, roots: Sequence[int], depth: int, inputs: Sequence[str]
-) -> Column:
-    """A large forest as arrays. Each batch of rows descends one tree at a time, which keeps the tree in cache."""
-    # At most MAX_NODES nodes are sent, as plain arrays, so executors need not have this package installed.
-    arrays = spark.sparkContext.broadcast(tuple(steps))
-
-    @F.arrow_udf("bigint")
-    def total(*columns: pa.Array) -> pa.Array:
-        features, thresholds, children, units = arrays.value
-        values = np.column_stack([column.to_numpy() for column in columns])
-        row_starts = np.arange(len(values)) * len(columns)
-        totals = np.zeros(len(values), np.int64)
-        for root in roots:
-            at = np.full(len(values), root)
-            for _ in range(depth):
-                above = values.take(row_starts + features.take(at)) > thresholds.take(at)
-                at = children.take(2 * at + above)
-            totals += units.take(at)
-        return pa.array(totals)
-
-    return total(*inputs)

@@ -10,6 +10,7 @@ from duebook.functions.sectors import REASON_SECTORS, sector_name, sector_number
 from duebook.functions.sql import columns, literal, one_of
 from duebook.functions.text import is_missing, stripped
 from duebook.operators.validation import accepted_rows, flag_failures, rejected_rows
+from duebook.sources.exports import with_unreadable
 
 MAX_ID_LENGTH = 64
 COMPANY_VALUES = ("cd_cnae", "sg_uf", "vl_score_materialidade", "vl_score_quantidade")
@@ -23,12 +24,13 @@ RULES = {
     "cnae_range": f"{_CNAE} < 0 OR {_CNAE} >= 10000000",
     "uf_domain": f"NOT {one_of('sg_uf', PLACE_CODES)}",
     "score_overflow": "vl_score_materialidade IS NULL OR vl_score_quantidade IS NULL",
+    "unreadable_number": "unreadable IS NOT NULL",
 }
 
 
 def check_companies(raw: DataFrame) -> DataFrame:
     """Every raw row, with its cleaned values and its ``failed_rules``."""
-    cleaned = raw.select(
+    cleaned = with_unreadable(raw).select(
         "*",
         *columns(
             id_empresa="id_cnpj",

@@ -14,6 +14,7 @@ from duebook.functions.text import is_missing
 from duebook.ledger.companies import COMPANY_VALUES, MAX_ID_LENGTH, with_sector
 from duebook.operators.joins import lookup_join
 from duebook.operators.validation import accepted_rows, flag_failures, rejected_rows
+from duebook.sources.exports import with_unreadable
 
 IDS = ("id_boleto", "id_pagador", "id_beneficiario")
 DATES = ("dt_emissao", "dt_vencimento", "dt_pagamento")
@@ -35,6 +36,7 @@ RULES = {
     "type_too_long": "length(tp_baixa) > 100",
     "days_overflow": "nr_dias_atraso >= 100000",
     "unknown_payer": "id_pagador <> '' AND payer_known IS NULL",
+    "unreadable_number": "unreadable IS NOT NULL",
 }
 
 
@@ -49,7 +51,8 @@ def check_receivables(raw: DataFrame, companies: DataFrame, as_of: date) -> Data
 
     The date texts stay available as ``raw_dt_emissao`` and so on; other columns pass through.
     """
-    cleaned = raw.withColumnsRenamed({name: f"raw_{name}" for name in DATES}).select(
+    renamed = with_unreadable(raw).withColumnsRenamed({name: f"raw_{name}" for name in DATES})
+    cleaned = renamed.select(
         "*",
         *columns(
             vl_nominal="try_cast(vlr_nominal AS decimal(15,2))",

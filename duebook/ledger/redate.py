@@ -40,14 +40,16 @@ def redate(raw: DataFrame, as_of: date, seed: int = SEED) -> DataFrame:
     )
 
 
-def redate_export(spark: SparkSession, source: str, target: str, as_of: date, seed: int = SEED) -> DataFrame:
+def redate_export(
+    spark: SparkSession, source: str, target: str, as_of: date, seed: int = SEED, multiline: bool = False
+) -> DataFrame:
     """Write a re-dated copy of the CSV export to the new folder ``target``, with amounts as they were written.
 
     Returns the copy's ids and dates, with each term and payment delay in days.
     """
-    write_export(redate(read_export(spark, source, _AS_TEXT, required=DATES), as_of, seed), target)
+    has_line_breaks = write_export(redate(read_export(spark, source, _AS_TEXT, DATES, multiline), as_of, seed), target)
     return (
-        read_export(spark, target, _AS_TEXT)
+        read_export(spark, target, _AS_TEXT, multiline=has_line_breaks)
         .selectExpr(*(f"nullif({name}, '') AS {name}" for name in IDS), *(f"date({name}) AS {name}" for name in DATES))
         .selectExpr(
             "*",

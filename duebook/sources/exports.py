@@ -5,10 +5,11 @@ from __future__ import annotations
 import csv
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from duebook.operators.validation import require_columns
+from duebook.functions.sql import columns, literal
+from duebook.operators.validation import require_columns, require_none
 
 # Inner quotes are doubled, and padding is part of a value.
 _DIALECT = {
@@ -17,6 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LINE_BREAK = r"[\r\n]"
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[str, list[str]]:
@@ -32,26 +34,61 @@ def read_export(
     path: str,
     schema: str,
     required: Sequence[str] | None = None,
-    multiline: bool = True,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read the columns of ``schema`` by name, in whatever order the files have them.
 
     A missing export or a missing ``required`` column (by default all are) fails at once; other
     missing columns are null. Of two columns with one name the first counts.
 
-    With ``multiline``, quoted values may hold line breaks and each file is one task. Turn it off
-    for exports of few huge files without such values, so that Spark can split them.
+    A value that does not fit its type is null, and its text is kept in the further column ``unreadable``,
+    as JSON, so that the row can be rejected. Only a schema of nothing but strings lacks that column.
+
+    Every line is a row. Files of any size are thus split over tasks, and a stray quote harms only its
+    own row. With ``multiline``, quoted values may hold line breaks; each file is then one task, and a
+    quote that is not properly closed is an error.
     """
     types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
     separator, header = _read_header(spark, path)
     require_columns(header, types if required is None else required, f"the export {path}")
     names = [name if name and header.index(name) == n else f"_unused_{n}" for n, name in enumerate(header)]
-    layout = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in names)
+    layout = ", ".join(f"`{name.replace('`', '``')}` string" for name in names)
     # Spark can only compare each file's header with the layout if no column had to be given a name.
-    rows = spark.read.csv(path, layout, sep=separator, multiLine=multiline, enforceSchema=names != header, **_DIALECT)
-    return rows.selectExpr(*(n if n in header else f"cast(NULL AS {kind}) AS {n}" for n, kind in types.items()))
+    options = {"sep": separator, "enforceSchema": names != header, **_DIALECT}
+    if multiline:
+        _require_paired_quotes(spark, path)
+        options |= {"multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+    rows = spark.read.csv(path, layout, **options)
+    return _typed(rows.selectExpr(*(name if name in header else f"string(NULL) AS {name}" for name in types)), types)
+
+
+def _require_paired_quotes(spark: SparkSession, path: str) -> None:
+    lines = spark.read.text(path).select(*columns(file="_metadata.file_path", quotes="""regexp_count(value, '"')"""))
+    files = lines.groupBy("file").agg(*columns(quotes="sum(quotes)"))
+    require_none(files.where("quotes % 2 = 1"), "export files with an unclosed quote")
+
+
+def _typed(texts: DataFrame, types: dict[str, str]) -> DataFrame:
+    casts = {name: f"try_cast({name} AS {kind})" for name, kind in types.items() if kind != "string"}
+    if not casts:
+        return texts
+    lost = ", ".join(f"if({cast} IS NULL AND trim({n}) <> '', {n}, NULL) AS {n}" for n, cast in casts.items())
+    unreadable = f"nullif(to_json(struct({lost}), map('ignoreNullFields', 'true')), '{{}}')"
+    return texts.select(*columns(**{name: casts.get(name, name) for name in types}, unreadable=unreadable))
 
 
-def write_export(rows: DataFrame, path: str) -> None:
-    """Write comma-separated files with a header to a new folder; nulls become empty fields."""
-    rows.write.csv(path, dateFormat="yyyy-MM-dd", **_DIALECT)
+def with_unreadable(rows: DataFrame) -> DataFrame:
+    """Give rows from a typed source the ``unreadable`` column that rows from an export have."""
+    return rows if "unreadable" in rows.columns else rows.selectExpr("*", "string(NULL) AS unreadable")
+
+
+def write_export(rows: DataFrame, path: str) -> bool:
+    """Write comma-separated files with a header to a new folder; nulls become empty fields.
+
+    Returns whether a value holds a line break, so that the files must be read as ``multiline``.
+    """
+    texts = ", ".join(["''", *(name for name, kind in rows.dtypes if kind == "string")])
+    seen = Observation()
+    watched = rows.observe(seen, *columns(broken=f"count_if(concat_ws({texts}) RLIKE {literal(_LINE_BREAK)})"))
+    watched.write.csv(path, dateFormat="yyyy-MM-dd", **_DIALECT)
+    return seen.get["broken"] > 0

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators.validation import require_columns
 from duebook.sources.exports import read_export
-from duebook.sources.files import Folder
 
 _RECEIVABLE = (
     "id_boleto string, id_pagador string, id_beneficiario string, vlr_nominal double, vlr_baixa double, "
@@ -40,11 +39,6 @@ SCHEMAS = {
     ),
 }
 
-# Inputs that are costly to clean, with the column by which a small one is dealt out to the cores.
-_SPREAD_KEYS = {"receivables": "id_boleto", "rss_items": "link", "search_items": "title", "inbox_files": "file_id"}
-_MAX_SPREAD_BYTES = 16 * 1024 * 1024
-_MIN_TASK_BYTES = 96 * 1024
-
 
 @dataclass(frozen=True)
 class RawInputs:
@@ -53,25 +47,14 @@ class RawInputs:
     spark: SparkSession
     folder: str
     exports: Mapping[str, str] = field(default_factory=dict)
-    multiline_csv: bool = True
+    multiline_csv: bool = False
 
     def read(self, name: str) -> DataFrame:
         """The input's rows. A missing input or column fails here, before any job has changed anything."""
         if name in self.exports:
-            path = self.exports[name]
-            rows = read_export(self.spark, path, SCHEMAS[name], multiline=self.multiline_csv)
-        else:
-            path = f"{self.folder}/{name}.parquet"
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-            # A declared column that the files lack would silently read as null.
-            require_columns(self.spark.read.parquet(path).columns, rows.columns, f"the input {path}")
-        return self._spread(rows, path, _SPREAD_KEYS[name]) if name in _SPREAD_KEYS else rows
-
-    def _spread(self, rows: DataFrame, path: str, key: str) -> DataFrame:
-        """Deal out an input that has too few splits to keep the cores busy.
-
-        This only happens to inputs that would fit in a single task, so a hot key does no harm.
-        """
-        size = Folder(self.spark, path).size()
-        tasks = min(self.spark.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-        return rows.repartition(tasks, key) if tasks > 1 and size <= _MAX_SPREAD_BYTES else rows
+            return read_export(self.spark, self.exports[name], SCHEMAS[name], multiline=self.multiline_csv)
+        path = f"{self.folder}/{name}.parquet"
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        # A declared column that the files lack would silently read as null.
+        require_columns(self.spark.read.parquet(path).columns, rows.columns, f"the input {path}")
+        return rows

@@ -33,29 +33,32 @@ def flag_failures(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr("*", f"concat_ws(',', {names}) AS failed_rules")
 
 
+def _fingerprint(values: Sequence[str]) -> str:
+    """A 64-bit hash that tells a key's versions apart. It would pass over nulls, so they are hashed as flags."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in values)})"
+
+
 def accepted_rows(checked: DataFrame, key: str, values: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """One row per key whose valid rows agree in all ``values``, that is, whose least row equals its greatest.
+    """One row per key whose valid rows agree in all ``values``, that is, whose least fingerprint is also its greatest.
 
-    Unlike a window or a distinct count, this shrinks a hot key to one row per task before the shuffle.
-    ``carried`` columns follow from the values. They are kept without being compared, and cost nothing
-    when no later step reads them.
+    Unlike a window or a distinct count, this shrinks a hot key to one row per task before the shuffle,
+    and the values are shuffled once. ``carried`` columns follow from the values, and are kept without
+    being compared. Columns that no later step reads are not shuffled at all.
     """
-    measures = {"_least": f"min({struct(values)})", "_greatest": f"max({struct(values)})"}
-    measures |= {name: f"first({name})" for name in carried}
-    extremes = checked.where(PASSED).groupBy(key).agg(*columns(**measures))
-    return extremes.where("_least = _greatest").selectExpr(key, "_least.*", *carried)
+    valid = checked.where(PASSED).selectExpr("*", f"{_fingerprint(values)} AS _version")
+    measures = {name: f"first({name})" for name in (*values, *carried)}
+    merged = valid.groupBy(key).agg(*columns(**measures, _agreed="min(_version) = max(_version)"))
+    return merged.where("_agreed").drop("_agreed")
 
 
 def rejected_rows(checked: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     """The rows that break a rule, and the valid rows that share a key but differ in ``values``.
 
-    To tell versions apart, only their 64-bit fingerprints are shuffled.
+    To tell versions apart, only their fingerprints are shuffled.
     """
-    # A hash passes over nulls, so whether a value is null is hashed as well.
-    fingerprint = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in values)})"
     conflicts = (
         checked.where(PASSED)
-        .selectExpr(key, f"{fingerprint} AS fingerprint")
+        .selectExpr(key, f"{_fingerprint(values)} AS fingerprint")
         .groupBy(key)
         .agg(*columns(_conflict="min(fingerprint) <> max(fingerprint)"))
         .where("_conflict")

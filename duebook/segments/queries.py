@@ -31,7 +31,7 @@ def payer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def payer_profile_at_issue(spark: SparkSession, folder: str) -> DataFrame:
     """Each receivable with its payer's behaviour as it stood on the issue date, for scoring without hindsight."""
-    return with_profile_at_issue(RawBook(spark, folder).receivables).select(
+    return with_profile_at_issue(RawBook(spark, folder).pin("receivables").receivables).select(
         "id_boleto",
         "id_pagador",
         "prior_count",

@@ -11,7 +11,7 @@ from duebook.ledger.updates import merge_updates
 from duebook.plans.book import StoredBook, start_of
 from duebook.plans.run import publish_reporting_views
 from duebook.reporting.report import report_from_stored
-from duebook.risk.jobs import add_scores, require_risk_model
+from duebook.risk.jobs import add_scores, next_processing_time, require_risk_model
 from duebook.sources.warehouse import Warehouse
 
 
@@ -20,14 +20,17 @@ def merge_and_rescore(
 ) -> None:
     """Upsert a batch of the change feed, and add scores of the saved forest for the receivables that it changes.
 
-    A receivable is scored once per processing time, so several batches of one day each need their own.
+    The new versions and their scores appear together. By default the scores are stamped with the start
+    of ``as_of``, or just after the last scoring run, so that several batches may be merged on one day.
     """
     model = require_risk_model(warehouse)
-    merge_updates(warehouse, updates, StoredBook(warehouse).companies, as_of)
-    merged = StoredBook(warehouse)
-    versions = updates.select("id_boleto", "update_id").distinct()
-    changed = merged.features.join(versions, versions.columns, "left_semi")
-    add_scores(warehouse, changed, merged.receivables, processed_at or start_of(as_of), model)
+    processed_at = processed_at or next_processing_time(warehouse, start_of(as_of))
+    with warehouse.together() as pending:
+        merge_updates(pending, updates, StoredBook(pending).companies, as_of)
+        merged = StoredBook(pending)
+        versions = updates.select("id_boleto", "update_id").distinct()
+        changed = merged.features.join(versions, versions.columns, "left_semi")
+        add_scores(pending, changed, merged.receivables, processed_at, model)
 
 
 def refresh_report(warehouse: Warehouse) -> DataFrame:

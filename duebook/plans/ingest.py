@@ -32,16 +32,15 @@ def _row_counts(**frames: DataFrame) -> DataFrame:
 def ingest(warehouse: Warehouse, inputs: RawInputs, as_of: date, strict: bool = False) -> DataFrame:
     """Load the three tables with their quarantines, and return the rows read, written and rejected per step.
 
-    The companies are only published once the receivables checked against them are written too, so a
-    failed load leaves no stored receivable without its payer.
+    The companies and the receivables checked against them appear in one step, so wherever a load stops,
+    it leaves no stored receivable without its payer.
     """
     raw = {step: inputs.read(name) for step, (name, _, _) in STEPS.items()}
 
     def load_ledger() -> None:
         companies = draft_companies(warehouse, raw["companies"], strict)
         receivables = draft_receivables(warehouse, raw["receivables"], companies.rows, as_of, strict)
-        companies.publish()
-        receivables.publish()
+        receivables.with_companion(companies).publish()
 
     side_by_side(load_ledger, lambda: refresh_indicators(warehouse, raw["macro"]))
     lines = (

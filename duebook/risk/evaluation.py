@@ -32,13 +32,18 @@ def format_report(lines: Sequence[Row]) -> str:
     return "\n".join(["Default-risk forest on held-out receivables", "", *table, ""])
 
 
+def holdout_report(features: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Train on 70% of the rows, and give the classification report of the rest."""
+    return checkpointed(classification_report(holdout_scores(written(features), settings), CLASS_NAMES))
+
+
 def benchmark_forest(
     warehouse: Warehouse, features: DataFrame, settings: ForestSettings = ForestSettings()
 ) -> DataFrame:
-    """Train on 70% of the rows and report on the rest, also as a text file and a table of confusion counts."""
-    report = checkpointed(classification_report(holdout_scores(written(features), settings), CLASS_NAMES))
+    """The ``holdout_report``, also kept in the warehouse as a text file and a table of confusion counts."""
+    report = holdout_report(features, settings)
     journal = warehouse.journal(REPORTS_NAME)
-    name = f"{journal.new_subfolder()[0]}/classification_report.txt"
+    name = f"{journal.folder.new_subfolder()[0]}/classification_report.txt"
     journal.folder.create_text(name, format_report(report.collect()))
     journal.add({"file": name})
     log.info("wrote %s/%s", journal.folder.path, name)

@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import DataFrame
 
+from duebook import tables
 from duebook.defaults import SEED
 from duebook.functions.sql import one_of
 from duebook.operators.kmeans import Centres, best_centres, nearest_centre
 from duebook.operators.scaling import Scaling
-from duebook.operators.small import collect_bounded
+from duebook.operators.small import collect_bounded, local_frame
 from duebook.operators.validation import require_columns
 from duebook.segments.profiles import BEHAVIOUR
-from duebook.sources.warehouse import Warehouse
-
-MODEL_NAME = "segment_model"
+from duebook.sources.warehouse import Draft, Warehouse
 
 ZSCORES = ("z_frequency", "z_ticket", "z_late")
 CLUSTERS = 4
@@ -52,12 +51,24 @@ class SegmentModel:
     @classmethod
     def load(cls, warehouse: Warehouse) -> SegmentModel | None:
         """The model saved last, if any."""
-        saved = warehouse.journal(MODEL_NAME).latest()
-        return cls(Scaling(**saved["scaling"]), saved["centres"]) if saved else None
+        table = warehouse.table(tables.SEGMENT_MODEL)
+        if not table.exists():
+            return None
+        rows = sorted(table.read().collect(), key=lambda row: BEHAVIOUR.index(row.feature))
+        _, means, deviations, coordinates = zip(*rows)
+        scaling = Scaling(dict(zip(BEHAVIOUR, means)), dict(zip(BEHAVIOUR, deviations)))
+        return cls(scaling, [list(centre) for centre in zip(*coordinates)])
+
+    def draft(self, warehouse: Warehouse) -> Draft:
+        """Write the model, one row per feature, without publishing it."""
+        means, deviations = astuple(self.scaling)
+        rows = [(f, means[f], deviations[f], list(own)) for f, own in zip(BEHAVIOUR, zip(*self.centres))]
+        table = warehouse.table(tables.SEGMENT_MODEL)
+        return table.draft(local_frame(warehouse.spark, rows, table.spec.schema))
 
     def save(self, warehouse: Warehouse) -> None:
         """Make this the model that later runs use."""
-        warehouse.journal(MODEL_NAME).add(asdict(self))
+        self.draft(warehouse).publish()
 
     def assign(self, profiles: DataFrame) -> DataFrame:
         """Add the z-scores and ``nr_cluster``."""

@@ -1,18 +1,20 @@
 """A folder of Parquet tables that change wholly or not at all.
 
 Every write goes to a new subfolder of its table. The job can then read and check it, and only
-publishes it by adding a small numbered JSON entry that lists the table's current subfolders.
-Readers follow the last entry, so they never see a half-written table, and a job that fails leaves
-the earlier one in place. Nothing is overwritten or deleted. A table has one writer at a time.
+publishes it by adding a small numbered JSON entry that lists the current subfolders of all related
+tables. Readers follow the last entry, so they never see a half-written table, or one table without
+the others that were published with it, and a job that fails leaves the earlier ones in place. Nothing
+is overwritten or deleted. Only one application at a time may write to the tables of one journal.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-import uuid
+import threading
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -26,6 +28,8 @@ from duebook.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+_PUBLISHING = threading.Lock()
+
 
 class Journal:
     """Numbered JSON entries in a folder, of which the last one counts."""
@@ -51,18 +55,14 @@ class Journal:
     def add(self, entry: Mapping[str, object]) -> None:
         self.folder.create_text(self._name(self._length()), json.dumps(entry))
 
-    def new_subfolder(self) -> tuple[str, str]:
-        """The name and the path of an unused subfolder, for files that an entry will point to."""
-        name = f"data-{uuid.uuid4().hex}"
-        return name, f"{self.folder.path}/{name}"
-
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name of a stored table and its declared columns, as DDL."""
+    """The name of a stored table and its declared columns, as DDL. Tables with one ``journal`` can change together."""
 
     name: str
     schema: str
+    journal: str = "book"
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ class Batch:
 class Draft:
     """Rows that are written but not yet visible to readers of their table.
 
-    ``companions`` are drafts of side tables, such as a quarantine, that are published with this one.
+    ``companions`` are drafts of other tables, such as a quarantine or a model, that appear together with this one.
     """
 
     table: Table
@@ -86,19 +86,23 @@ class Draft:
     notes: Mapping[str, object] = field(default_factory=dict)
     companions: Sequence[Draft] = ()
 
+    def with_companion(self, companion: Draft) -> Draft:
+        return replace(self, companions=[*self.companions, companion])
+
+    def members(self) -> list[Draft]:
+        """This draft and all that are published with it."""
+        return [self, *(member for companion in self.companions for member in companion.members())]
+
     def publish(self) -> DataFrame:
         """Replace the table's content with these rows, and return them. The note ``revision`` names the change."""
-        for companion in self.companions:
-            companion.publish()
-        self.table.publish([self.part], revision=self.part, **self.notes)
+        self.table.warehouse.publish(self.members())
         return self.rows
 
     def publish_unless_empty(self) -> DataFrame:
         """Like ``publish``, but a draft without rows leaves the earlier content, which is then returned."""
         if not self.rows.isEmpty():
             return self.publish()
-        for companion in self.companions:
-            companion.publish()
+        self.table.warehouse.publish(self.members()[1:])
         log.warning("no new rows for %s; keeping the stored ones", self.table.spec.name)
         return self.table.read()
 
@@ -110,6 +114,7 @@ class Warehouse:
     spark: SparkSession
     root: str
     stamp: Mapping[str, object] = field(default_factory=dict)
+    _held: dict[TableSpec, dict] | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -133,20 +138,49 @@ class Warehouse:
         main, *companions = side_by_side(*(partial(self.table(spec).draft, rows) for spec, rows in contents.items()))
         return replace(main, notes=notes, companions=companions)
 
+    def publish(self, drafts: Sequence[Draft]) -> None:
+        """Replace the content of all the drafts' tables at once."""
+        with self.together() as pending:
+            for draft in drafts:
+                pending.table(draft.table.spec).publish([draft.part], revision=draft.part, **draft.notes)
+
+    @contextmanager
+    def together(self) -> Iterator[Warehouse]:
+        """A view of the warehouse that keeps what it publishes to itself. It all appears if the block ends well."""
+        held: dict[TableSpec, dict] = {}
+        yield replace(self, _held=held)
+        self.record(held)
+
+    def state(self, spec: TableSpec) -> dict | None:
+        """The table's parts and notes, if it has been published."""
+        return (self._held or {}).get(spec) or (self.journal(spec.journal).latest() or {}).get(spec.name)
+
+    def record(self, states: Mapping[TableSpec, dict]) -> None:
+        """Give tables new states, with one entry in each journal concerned."""
+        with _PUBLISHING:
+            if self._held is not None:
+                self._held.update(states)
+                return
+            for name in {spec.journal for spec in states}:
+                journal = self.journal(name)
+                changed = {spec.name: state for spec, state in states.items() if spec.journal == name}
+                journal.add((journal.latest() or {}) | changed)
+                log.info("published %s in %s", ", ".join(changed), self.root)
+
 
 class Table:
     """One stored table. Its ``parts`` are the published subfolders, oldest first."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
         self.spec = spec
-        self._warehouse = warehouse
-        self._journal = warehouse.journal(spec.name)
+        self.warehouse = warehouse
+        self._folder = Folder(warehouse.spark, f"{warehouse.root}/{spec.name}")
 
     def _state(self) -> dict:
-        return self._journal.latest() or {"parts": [], "notes": {}}
+        return self.warehouse.state(self.spec) or {"parts": [], "notes": {}}
 
     def exists(self) -> bool:
-        return self._journal.latest() is not None
+        return self.warehouse.state(self.spec) is not None
 
     def parts(self) -> list[str]:
         return self._state()["parts"]
@@ -156,16 +190,16 @@ class Table:
 
     def size(self, parts: Sequence[str]) -> int:
         """Bytes in the given parts."""
-        return sum(map(self._journal.folder.size, parts))
+        return sum(map(self._folder.size, parts))
 
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.notes().get(f"batch:{batch.writer}", -1) >= batch.number
 
     def read_parts(self, parts: Sequence[str]) -> DataFrame:
-        spark = self._warehouse.spark
+        spark = self.warehouse.spark
         if not parts:
             return local_frame(spark, [], self.spec.schema)
-        return spark.read.schema(self.spec.schema).parquet(*(f"{self._journal.folder.path}/{p}" for p in parts))
+        return spark.read.schema(self.spec.schema).parquet(*(f"{self._folder.path}/{p}" for p in parts))
 
     def read(self) -> DataFrame:
         """The rows as published now; later writes don't affect them. No rows if nothing is published.
@@ -177,7 +211,7 @@ class Table:
     def draft(self, rows: DataFrame, **notes: object) -> Draft:
         """Write the declared columns of ``rows`` without showing them to readers."""
         fields = StructType.fromDDL(self.spec.schema)
-        part, path = self._journal.new_subfolder()
+        part, path = self._folder.new_subfolder()
         typed = (f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
         rows.selectExpr(*typed).write.parquet(path)
         return Draft(self, part, self.read_parts([part]), notes)
@@ -189,8 +223,8 @@ class Table:
         """Make ``parts`` the table's content. Earlier notes stay unless they are given anew."""
         if batch:
             notes[f"batch:{batch.writer}"] = batch.number
-        self._journal.add({"parts": list(parts), "notes": {**self.notes(), **self._warehouse.stamp, **notes}})
-        log.info("published %s", self._journal.folder.path)
+        state = {"parts": list(parts), "notes": {**self.notes(), **self.warehouse.stamp, **notes}}
+        self.warehouse.record({self.spec: state})
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Replace the table's content, and return the stored rows."""

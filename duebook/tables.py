@@ -10,6 +10,7 @@ _RECEIVABLE = (
 _INDICATOR = "sg_uf string, dt_referencia date, nm_indicador string, vl_indicador decimal(20,6)"
 _SCORE = "vl_probabilidade_inadimplencia decimal(5,4), st_faixa_risco string, ds_principal string"
 _FILE_RECORD = "file_id bigint, received_at timestamp_ntz, record_no int"
+_REJECTED = "unreadable string, failed_rules string"
 
 # The six tables of the model.
 
@@ -23,9 +24,9 @@ INDICATORS = TableSpec("indicators", f"id_macro_economia bigint, {_INDICATOR}")
 NEWS = TableSpec(
     "news",
     "id_noticia bigint, ds_setor string, tx_titulo string, vl_sentimento decimal(5,2), "
-    "dt_publicacao timestamp_ntz, tx_link string",
+    "dt_publicacao timestamp_ntz, tx_link string, file_id bigint, pos int",
 )
-PREDICTIONS = TableSpec("predictions", f"id_boleto string, dt_processamento timestamp_ntz, {_SCORE}")
+PREDICTIONS = TableSpec("predictions", f"id_boleto string, dt_processamento timestamp_ntz, {_SCORE}, update_id bigint")
 SEGMENTS = TableSpec(
     "segments",
     "id_boleto string, id_pagador string, dt_processamento timestamp_ntz, "
@@ -33,17 +34,19 @@ SEGMENTS = TableSpec(
 )
 
 RISK_MODEL = TableSpec("risk_model", SCHEMAS["risk_trees"])
+SEGMENT_MODEL = TableSpec("segment_model", "feature string, mean_value double, std_value double, centres array<double>")
 
 # Quarantines: input that was left out, with the reason.
 
-COMPANY_REJECTS = TableSpec("company_rejects", f"{SCHEMAS['companies']}, failed_rules string")
-RECEIVABLE_REJECTS = TableSpec("receivable_rejects", f"{SCHEMAS['receivables']}, failed_rules string")
+COMPANY_REJECTS = TableSpec("company_rejects", f"{SCHEMAS['companies']}, {_REJECTED}")
+RECEIVABLE_REJECTS = TableSpec("receivable_rejects", f"{SCHEMAS['receivables']}, {_REJECTED}")
 UPDATE_REJECTS = TableSpec("update_rejects", f"{SCHEMAS['receivable_updates']}, failed_rules string")
-UNSCORED_UPDATES = TableSpec("unscored_updates", UPDATE_REJECTS.schema)
+UNSCORED_UPDATES = TableSpec("unscored_updates", UPDATE_REJECTS.schema, journal="version_scores")
 RECORD_REJECTS = TableSpec("record_rejects", f"{_FILE_RECORD}, {RECEIVABLE_REJECTS.schema}")
 UNREADABLE_FILES = TableSpec(
     "unreadable_files", "file_id bigint, received_at timestamp_ntz, kind string, sector string, problem string"
 )
+SECTORLESS_NEWS = TableSpec("sectorless_news", "file_id bigint, pos int, title string")
 UNDATED_INDICATORS = TableSpec(
     "undated_indicators",
     "response_id bigint, pos int, run_at timestamp_ntz, nm_indicador string, sg_uf string, "
@@ -51,8 +54,9 @@ UNDATED_INDICATORS = TableSpec(
 )
 FAILED_RESPONSES = TableSpec("failed_responses", "response_id bigint, run_at timestamp_ntz, api string, code int")
 
-# Tables of the incremental and streaming jobs.
+# Tables of the incremental and streaming jobs. A stream with a journal of its own can run beside other jobs.
 
+DELIVERIES = TableSpec("deliveries", "file_id bigint, received_at timestamp_ntz, kind string")
 FILE_LOADS = TableSpec(
     "file_loads",
     "file_id bigint, status string, records bigint, bad_records bigint, "
@@ -73,17 +77,21 @@ PAYER_PROFILES = TableSpec(
     "vl_maior_boleto decimal(15,2), batch_no bigint",
 )
 VERSION_SCORES = TableSpec(
-    "version_scores", f"update_id bigint, id_boleto string, id_pagador string, {_SCORE}, is_alert boolean"
+    "version_scores",
+    f"update_id bigint, id_boleto string, id_pagador string, {_SCORE}, is_alert boolean",
+    journal="version_scores",
 )
 STORIES = TableSpec(
     "stories",
     "ds_setor string, tx_titulo string, vl_sentimento decimal(5,2), dt_publicacao timestamp_ntz, "
     "first_seen_at timestamp_ntz, last_seen_at timestamp_ntz, sightings bigint",
+    journal="stories",
 )
 SECTOR_WINDOWS = TableSpec(
     "sector_windows",
     "ds_setor string, window_day date, news_count bigint, sentiment_sum decimal(18,2), "
     "mean_sentiment double, negative_news boolean",
+    journal="sector_windows",
 )
 
 # Tables for dashboards and plots.

@@ -17,7 +17,7 @@ from duebook.ledger.updates import merge_updates, stored_receivables
 from duebook.operators.validation import DataQualityError
 from duebook.sources.exports import read_export, write_export
 from duebook.sources.raw import SCHEMAS
-from tests.helpers import raw_frame, tuples
+from tests.helpers import raw_frame, settings, tuples
 from tests.samples import INF, NAN, company, csv_body, inbox_file, receivable, update
 
 
@@ -92,8 +92,49 @@ def test_receivables_get_lateness_and_rejects_their_reasons(spark, warehouse, co
 def test_export_survives_writing_and_reading(spark, tmp_path):
     rows = [receivable(' a "b",\\ ', tipo_baixa="x;\ny", vlr_baixa=-INF), receivable("#1", vlr_nominal=1e-7), {}]
     raw = raw_frame(spark, "receivables", rows)
-    write_export(raw, str(tmp_path / "out"))
-    assert tuples(read_export(spark, str(tmp_path / "out"), SCHEMAS["receivables"])) == tuples(raw)
+    assert write_export(raw, str(tmp_path / "out"))
+    read_back = read_export(spark, str(tmp_path / "out"), SCHEMAS["receivables"], multiline=True)
+    assert tuples(read_back) == tuples(raw, "*", "NULL")
+    redate_export(spark, str(tmp_path / "out"), str(tmp_path / "copy"), EXPORT_DATE, multiline=True)
+    copy = read_export(spark, str(tmp_path / "copy"), "tipo_baixa string", multiline=True)
+    assert tuples(copy) == tuples(raw, "tipo_baixa")
+    assert not write_export(raw.where("tipo_baixa IS NULL"), str(tmp_path / "plain"))
+
+
+def test_one_large_file_is_split_and_a_stray_quote_costs_only_its_row(spark, warehouse, companies, tmp_path):
+    path = tmp_path / "export.csv"
+    # The fourth row is corrupted on purpose.
+    path.write_text(csv_body(*(receivable(f"r{n}", id_beneficiario='"x' if n == 3 else "x") for n in range(1000))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        raw = read_export(spark, str(path), SCHEMAS["receivables"])
+        assert len(set(tuples(raw, "spark_partition_id()"))) > 4
+        assert load_receivables(warehouse, raw, EXPORT_DATE).count() == 999
+        assert redate_export(spark, str(path), str(tmp_path / "copy"), EXPORT_DATE).count() == 1000
+    assert len(list((tmp_path / "copy").glob("part-*"))) > 4
+    assert tuples(warehouse.table(tables.RECEIVABLE_REJECTS).read(), "id_boleto") == [("r3",)]
+    with pytest.raises(DataQualityError, match="unclosed quote"):
+        read_export(spark, str(path), SCHEMAS["receivables"], multiline=True)
+
+
+def test_unreadable_numbers_are_quarantined_with_their_text(spark, warehouse, tmp_path):
+    path = tmp_path / "export.csv"
+    path.write_text("id_cnpj;cd_cnae_prin;uf;score_materialidade_v2;score_quantidade_v2\na;1;SP;850,5;\nb;;SP; ;NaN\n")
+    raw = read_export(spark, str(path), SCHEMAS["companies"])
+    with pytest.raises(DataQualityError, match="1 rows were rejected"):
+        load_companies(warehouse, raw, strict=True)
+    assert tuples(load_companies(warehouse, raw), "id_empresa") == [("b",)]
+    assert tuples(warehouse.table(tables.COMPANY_REJECTS).read(), "id_cnpj", "unreadable", "failed_rules") == [
+        ("a", '{"score_materialidade_v2":"850,5"}', "unreadable_number")
+    ]
+    path.write_text(csv_body(receivable("r", id_pagador="b", vlr_baixa="abc")))
+    assert load_receivables(warehouse, read_export(spark, str(path), SCHEMAS["receivables"]), EXPORT_DATE).isEmpty()
+
+
+def test_companies_that_would_orphan_stored_receivables_are_refused(spark, warehouse, companies):
+    load_receivables(warehouse, raw_frame(spark, "receivables", [receivable("r")]), EXPORT_DATE)
+    with pytest.raises(DataQualityError, match="unknown id_pagador"):
+        load_companies(warehouse, raw_frame(spark, "companies", [company("other")]))
+    assert tuples(warehouse.table(tables.COMPANIES).read()) == tuples(companies)
 
 
 def test_export_columns_are_found_by_name(spark, tmp_path):
@@ -101,7 +142,7 @@ def test_export_columns_are_found_by_name(spark, tmp_path):
     path.write_text('\N{BYTE ORDER MARK}b;extra;a\r\n1.5;x;"p;q"\r\noops;y;r\r\n', encoding="utf-8")
     for multiline in (True, False):
         rows = read_export(spark, str(path), "a string, b double", multiline=multiline)
-        assert tuples(rows) == [("p;q", 1.5), ("r", None)]
+        assert tuples(rows) == [("p;q", 1.5, None), ("r", None, '{"b":"oops"}')]
     with pytest.raises(DataQualityError, match="lacks the columns c"):
         read_export(spark, str(path), "a string, c string")
     with pytest.raises(AnalysisException):

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -11,7 +12,7 @@ from duebook import tables
 from duebook.operators.lineage import checkpointed
 from duebook.operators.small import local_frame
 from duebook.operators.validation import DataQualityError
-from duebook.risk import evaluation, node_forest, queries
+from duebook.risk import evaluation, queries
 from duebook.risk.features import available_features, model_input
 from duebook.risk.forest import ForestSettings, fit_forest
 from duebook.risk.jobs import (
@@ -25,7 +26,7 @@ from duebook.risk.jobs import (
 from duebook.risk.logistic import PENALTY, odds_ratios
 from duebook.risk.scoring import SCORE, SCORE_COLUMNS, ReasonRules, with_scores
 from tests import brute_force
-from tests.helpers import data_folder, forest_of, pairwise_auc, tuples
+from tests.helpers import data_folder, defined_frame, forest_of, pairwise_auc, tuples
 
 FIRST_RUN, SECOND_RUN = datetime(2025, 12, 31), datetime(2026, 1, 31)
 SMALL_FOREST = ForestSettings(trees=30, max_depth=4)
@@ -49,13 +50,14 @@ def features(spark):
     return checkpointed(rows.selectExpr("*", "int(vl_score_quantidade + pmod(hash(id_boleto), 200) < 350) AS target"))
 
 
-@pytest.mark.parametrize("expression_nodes", [0, 100], ids=["in batches", "as expression"])
-def test_walks_stop_at_gaps_and_bands_follow_the_rounded_score(spark, monkeypatch, expression_nodes):
-    monkeypatch.setattr(node_forest, "MAX_EXPRESSION_NODES", expression_nodes)
+@pytest.mark.parametrize("inline", [False, True])
+def test_walks_stop_at_gaps_and_bands_follow_the_rounded_score(spark, inline):
     splits = {1: (1.0, 0.0), 3: (2.0, 0.0), 7: (3.0, 0.70004)}
     leaves = {2: (None, 0.30004), 6: (None, 0.30005), 15: (None, 0.70005)}
     rootless = (1, 2, None, None, 1.0)
     forest = forest_of(*((0, n, "vl_nominal", *node) for n, node in (splits | leaves).items()), rootless)
+    forest = replace(forest, inline=inline)
+    assert tuples(with_scores(spark.sql("SELECT double('NaN') AS vl_nominal"), forest), SCORE) == [(Decimal("0.3"),)]
     rows = local_frame(spark, [[None], [1.0], [2.0], [3.0], [3.01]], "vl_nominal double")
     assert tuples(with_scores(rows, forest), "vl_nominal", *SCORE_COLUMNS) == [
         (None, Decimal("0.3"), "BAIXO", "Bons indicadores gerais."),
@@ -97,7 +99,6 @@ def test_a_trained_forest_is_saved_and_reloads_alike(warehouse, features):
 def test_the_node_table_scores_like_the_spark_ml_model(features, monkeypatch):
     fitted, fit = [], RandomForestClassifier.fit
     monkeypatch.setattr(RandomForestClassifier, "fit", lambda self, rows: fitted.append(fit(self, rows)) or fitted[-1])
-    monkeypatch.setattr(node_forest, "MAX_EXPRESSION_NODES", 0)
     scored = fit_forest(features, ForestSettings(trees=5)).with_probability(features)
     for probability, *values in tuples(scored, "probability", *map(model_input, available_features(features))):
         assert probability == pytest.approx(fitted[0].predictProbability(Vectors.dense(values))[1], abs=1e-9)
@@ -114,6 +115,13 @@ def test_nothing_changes_without_rows_or_target_or_with_missing_scores(warehouse
     assert load_risk_model(warehouse) is None
 
 
+def test_a_trained_model_only_appears_with_its_scores(warehouse, features):
+    draft = draft_scores(warehouse, features, features, FIRST_RUN, None, ForestSettings(trees=2, max_depth=2))
+    assert load_risk_model(warehouse) is None
+    draft.publish()
+    assert load_risk_model(warehouse) is not None
+
+
 def test_a_portfolio_without_defaults_scores_zero(features):
     forest = fit_forest(features.where("target = 0"), ForestSettings(trees=2))
     assert tuples(with_scores(features, forest), f"max({SCORE})") == [(0,)]
@@ -175,3 +183,18 @@ def test_full_size_forest_is_accurate_on_held_out_receivables(spark):
 def test_full_size_forest_forecasts_later_receivables(spark):
     forecast = queries.risk_forecast_open(spark, data_folder("sf0.01")).where("outcome IS NOT NULL")
     assert pairwise_auc(forecast.select("outcome", SCORE).collect()) >= 0.72
+
+
+def test_full_size_benchmark_keeps_its_bounds(spark):
+    folder = data_folder("sf0.01")
+    on_time, late, _, overall = queries.risk_model_report(spark, folder).collect()
+    assert 0.28 <= overall.support / len(defined_frame(folder, "accepted_receivables")) <= 0.32
+    assert overall.accuracy >= 0.67 and min(on_time.recall_score, late.recall_score) >= 0.55
+
+
+def test_odds_ratios_of_the_sample_portfolio(spark):
+    folder = data_folder("sf0.001")
+    fitted, data = queries.risk_logistic_fit(spark, folder).collect(), defined_frame(folder, "risk_features")
+    inputs = data[[row.term for row in fitted[:-1]]].astype(float).fillna(0).to_numpy()
+    expected = brute_force.balanced_logistic(inputs, data.target.to_numpy(), PENALTY)
+    assert len(fitted) == 16 and np.allclose([row.coefficient for row in fitted], expected, atol=0.005)

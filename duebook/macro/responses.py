@@ -31,7 +31,7 @@ _ORIGIN = ("response_id", "run_at", "nm_indicador")
 def _answers(responses: DataFrame, api: str, indicators: Mapping[int, str], fields: Sequence[str]) -> DataFrame:
     wanted = responses.where(f"api = {literal(api)} AND {one_of('code', indicators)}")
     named = wanted.selectExpr("response_id", "run_at", f"{mapped('code', indicators)} AS nm_indicador", "body")
-    return parse_object_array(named, fields)
+    return parse_object_array(named, fields, only_text=api == "bank")
 
 
 def parse_bank_series(responses: DataFrame) -> DataFrame:

@@ -9,15 +9,21 @@ from pyspark.sql import DataFrame
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse_object_array(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+def parse_object_array(documents: DataFrame, fields: Sequence[str], only_text: bool = False) -> DataFrame:
     """Replace ``body`` by ``items``: its objects with the given text ``fields``, or null for any other body.
 
+    A field of another type, such as a number, is read as text; with ``only_text`` it voids the body.
+
     On its own, ``from_json`` accepts a lone object and ignores whatever follows the first value.
     Parsing the body as the first of two elements of an outer array closes both gaps.
     """
-    schema = f"array<array<struct<{', '.join(f'{name}: string' for name in fields)}>>>"
+    kind = "variant" if only_text else "string"
+    schema = f"array<array<struct<{', '.join(f'{name}: {kind}' for name in fields)}>>>"
     pair = f"from_json(concat('[', body, ',[]]'), '{schema}', {_STRICT})"
-    items = "CASE WHEN size(_pair) = 2 AND forall(get(_pair, 0), item -> item IS NOT NULL) THEN get(_pair, 0) END"
+    texts = (f"nvl(schema_of_variant(item.{name}), 'VOID') IN ('STRING', 'VOID')" for name in fields if only_text)
+    usable = " AND ".join(["item IS NOT NULL", *texts])
+    objects = f"cast(get(_pair, 0) AS array<struct<{', '.join(f'{name}: string' for name in fields)}>>)"
+    items = f"CASE WHEN size(_pair) = 2 AND forall(get(_pair, 0), item -> {usable}) THEN {objects} END"
     return documents.selectExpr("* EXCEPT (body)", f"{pair} AS _pair").selectExpr(
         "* EXCEPT (_pair)", f"{items} AS items"
     )

@@ -27,6 +27,8 @@ def test_one_bad_element_voids_an_answer_except_for_an_undated_selic_day(spark):
         bank_response(3, JANUARY, DOLAR, good, ("1/2/2025", "1")),
         bank_response(4, JANUARY, DOLAR, good, ("01/02/2025", None)),
         bank_response(5, JANUARY, 999, good),
+        bank_response(6, JANUARY, DOLAR, good, ("01/02/2025", 1.5)),
+        bank_response(7, JANUARY, SELIC, good, (20250201, "1")),
     )
     rows = parse_bank_series(answers)
     assert tuples(rows, "response_id", "pos") == [(1, 1), (1, 2), (1, 3)]

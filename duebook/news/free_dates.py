@@ -1,8 +1,8 @@
 """Reading dates as people write them, preferring the past.
 
 The text is rewritten word by word into a small neutral vocabulary, so that one set of patterns
-serves all languages: ``hace tres días`` and ``vor drei Tagen`` both become ``3 DAY``. All of it is
-built-in expressions.
+serves all languages: ``hace tres días`` and ``vor drei Tagen`` both become ``3 DAY``. Text with a word
+outside that vocabulary is not guessed at. All of it is built-in expressions.
 """
 
 from __future__ import annotations
@@ -23,12 +23,30 @@ _YEAR_FIRST = r"(?<!\d)(\d{4})(?:[-/.年]|(?=\d{4}(?!\d)))(\d{1,2})(?:[-/.月]|(
 _DAY_FIRST = r"(?<![\d/.-])(\d{1,2})[-/.](\d{1,2})(?:[-/.](\d{4}|\d\d))?(?!\d)"
 _YEAR_MONTH = r"^(\d{4})(?:[-/](\d{1,2}))?$|^(\d{1,2})[-/](\d{4})$"
 _EPOCH = r"1\d{9}(\d{3})?"
-_TOKEN = r"[a-z]+|\d+"
+_TOKEN = r"\p{L}+|\d+"
 _SPACES = r"[\s\p{Z}]+"
 
 _UNIT_SECONDS = {"SECOND": 1, "MINUTE": 60, "HOUR": 3600, "DAY": 86400, "WEEK": 604800}
 _UNIT_MONTHS = {"MONTH": 1, "YEAR": 12}
 _PART_OF_MONTH = {"EARLY": 1, "MIDDLE": 15, "LATE": 28}
+_UNIT = f"(?:{'|'.join([*_UNIT_SECONDS, *_UNIT_MONTHS])})"
+_UNKNOWN = "?"
+
+# How tokens change each other's meaning, as patterns with their replacements, in this order.
+_IN_CONTEXT = {
+    rf"(?<={_UNIT}) AGO": "",
+    rf"DEZ(?= {_UNIT})": "10",
+    rf"SEPT(?= {_UNIT})": "7",
+    "AGO": "M8",
+    "SEPT": "M9",
+    "DEZ": "M12",
+    r"\bT(\d) ([1-9])\b": "$1$2",
+    r"\bT(\d)": r"$1\0",
+}
+# Counted units, as in "in 2 days"; or one unit or weekday, as in "last week". A bare "days" says too little.
+_RELATIVE = (
+    rf"(AHEAD )?(\d{{1,4}} {_UNIT} ?){{1,7}}(AHEAD)?|(LAST|AHEAD) {_UNIT}|{_UNIT} (LAST|AHEAD)|(LAST )?W\d( LAST)?"
+)
 
 # A 29 February without a year may lie this many years back.
 _MAX_YEARS_BACK = 8
@@ -42,11 +60,15 @@ def _number(text: str, pattern: str, index: int = 1) -> str:
     return f"int(nullif({_group(text, pattern, index)}, ''))"
 
 
+def _rewritten(text: str, replacements: dict[str, str]) -> str:
+    for pattern, replacement in replacements.items():
+        text = f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+    return text
+
+
 def _normalized(text: str) -> str:
     plain = f"translate(lower({text}), {literal(_ACCENTED)}, {literal(_PLAIN)})"
-    for pattern, replacement in {_SPACES: " ", **PHRASES}.items():
-        plain = f"regexp_replace({plain}, {literal(pattern)}, {literal(replacement)})"
-    return f"trim({plain})"
+    return f"trim({_rewritten(plain, {_SPACES: ' ', **PHRASES})})"
 
 
 def _span(units: dict[str, int]) -> str:
@@ -69,9 +91,10 @@ def _clock_columns() -> list[Column]:
 
 
 def _tokens() -> str:
-    """The numbers of ``_rest`` and the meanings of its known words, separated by spaces."""
-    meaning = f"word -> if(word < 'a', word, {mapped('word', MEANINGS)})"
-    return f"array_join(transform(regexp_extract_all(_rest, {literal(_TOKEN)}, 0), {meaning}), ' ')"
+    """The numbers of ``_rest`` and the meanings of its words, separated by spaces."""
+    meaning = f"word -> if(word < 'a', word, {mapped('word', MEANINGS, _UNKNOWN)})"
+    tokens = f"array_join(array_remove(transform(regexp_extract_all(_rest, {literal(_TOKEN)}, 0), {meaning}), ''), ' ')"
+    return _rewritten(tokens, _IN_CONTEXT)
 
 
 def _named_date(now: str) -> str:
@@ -97,8 +120,8 @@ def _counted_moment(now: str) -> str:
     sign = "if(contains(_tokens, 'AHEAD'), 1, -1)"
     span = f"make_interval(0, int({sign} * ({_span(_UNIT_MONTHS)})), 0, 0, 0, 0, {sign} * ({_span(_UNIT_SECONDS)}))"
     weekday = f"date_sub(date({now}), 1 + pmod(weekday(date({now})) - 1 - {_number('_tokens', 'W([0-6])')}, 7))"
-    has_unit = f"_tokens RLIKE {literal('|'.join([*_UNIT_SECONDS, *_UNIT_MONTHS]))}"
-    return f"if({has_unit}, {now} + {span}, {midnight(weekday)})"
+    moment = f"if(_tokens RLIKE {literal(_UNIT)}, {now} + {span}, {midnight(weekday)})"
+    return f"CASE WHEN {matches('_tokens', _RELATIVE)} THEN {moment} END"
 
 
 def _readings(now: str) -> dict[str, str]:
@@ -134,6 +157,7 @@ def with_free_text_dates(rows: DataFrame, text: str, now: str) -> DataFrame:
     Numbers are read day first unless that is impossible. A weekday is the last one before today.
     """
     readings = _readings(now)
+    understood = f"NOT contains(_tokens, {literal(_UNKNOWN)})"
     kinds = {"unknown": "published_at IS NULL", **{kind: f"_{kind} IS NOT NULL" for kind in readings}}
     return (
         rows.select("*", *columns(_text=_normalized(text)))
@@ -142,6 +166,6 @@ def with_free_text_dates(rows: DataFrame, text: str, now: str) -> DataFrame:
         .select("*", *columns(_date=_named_date(now), _moment=_counted_moment(now)))
         .select("*", *columns(**{f"_{kind}": reading for kind, reading in readings.items()}))
         .select("*", *columns(_utc=to_utc("coalesce(_absolute, _partial, _relative)", "_zone")))
-        .select("*", *columns(published_at="if(year(date(_utc)) BETWEEN 1 AND 9999, _utc, NULL)"))
+        .select("*", *columns(published_at=f"if({understood} AND year(date(_utc)) BETWEEN 1 AND 9999, _utc, NULL)"))
         .selectExpr(*rows.columns, f"{first_label(kinds)} AS date_kind", "published_at")
     )

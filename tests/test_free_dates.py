@@ -25,6 +25,8 @@ READINGS = {
         "fim de dezembro de 2023": (2023, 12, 28),
         "07/2024": (2024, 7, 1),
         "2024": (2024, 1, 1),
+        "5 dez 2024": (2024, 12, 5),
+        "5 марта 2024 г.": (2024, 3, 5),
         "1709647500": (2024, 3, 5, 14, 5),
     },
     "partial": {
@@ -50,8 +52,24 @@ READINGS = {
         "segunda-feira": (2025, 3, 3),
         "last Friday 17:00": (2025, 3, 7, 17),
         "22:15": (2025, 3, 9, 22, 15),
+        "há dez dias": (2025, 2, 28, 9, 30),
+        "há quinze dias": (2025, 2, 23, 9, 30),
+        "há vinte e um dias": (2025, 2, 17, 9, 30),
+        "thirty minutes ago": (2025, 3, 10, 9),
+        "ten months ago": (2024, 5, 10, 9, 30),
+        "2w ago": (2025, 2, 24, 9, 30),
+        "a week ago": (2025, 3, 3, 9, 30),
+        "il y a sept jours": (2025, 3, 3, 9, 30),
+        "gestern um 14:00 Uhr": (2025, 3, 9, 14),
+        "em 2 dias": (2025, 3, 12, 9, 30),
+        "drie dagen geleden": (2025, 3, 7, 9, 30),
+        "5 дней назад": (2025, 3, 5, 9, 30),
+        "3日前": (2025, 3, 7, 9, 30),
     },
-    "unknown": dict.fromkeys([None, "", "data desconhecida", "31/02/2025", "99:99", "9999 years ago", "9" * 30]),
+    "unknown": dict.fromkeys(
+        [None, "", "data desconhecida", "31/02/2025", "99:99", "9999 years ago", "9" * 30]
+        + ["long ago", "bom dia", "há dias", "dia 5", "two hundred days ago", "quatre-vingt jours", "may contain nuts"]
+    ),
 }
 
 

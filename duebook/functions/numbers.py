@@ -38,6 +38,11 @@ def exact_mean(value: str, scale: int = 2) -> str:
     return exact_ratio(f"sum({value})", f"count({value})", scale)
 
 
+def mean_score(value: str) -> str:
+    """Aggregate: like ``exact_mean`` for four decimals up to 1, whose decimal sum would overflow at 10 ** 11."""
+    return f"try_divide(double(sum(bigint({value} * 10000))), count({value}) * 10000D)"
+
+
 def money_sum(amount: str, where: str | None = None) -> str:
     """Aggregate: summed amounts as decimal(25,2). With ``where``, 0 if no row qualifies."""
     total = f"coalesce(sum(if({where}, {amount}, NULL)), 0)" if where else f"sum({amount})"

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from duebook.functions.numbers import exact_ratio
 from duebook.functions.sectors import SECTORS
 from duebook.functions.sql import columns, first_label, literal
+from duebook.operators.joins import broadcast_if_small
+from duebook.operators.lineage import checkpointed
 from duebook.operators.trailing import trailing_totals
 
 WINDOW_DAYS = 30
@@ -15,6 +17,9 @@ NEGATIVE_NEWS_BELOW = -0.15
 MOOD_MARGIN = 0.05
 NEUTRAL = "Neutro"
 
+# A day of the calendar weighs about as much as this many rows of a narrow lookup.
+_DAY_WEIGHT = 5
+
 
 def _mood(mean: str) -> str:
     margin = literal(MOOD_MARGIN)
@@ -25,7 +30,7 @@ def sentiment_calendar(news: DataFrame) -> DataFrame:
     """One row per ``window_day`` whose window holds news.
 
     The ``market_`` columns cover all news. The ``sector_`` columns are arrays in the order of the
-    sector numbers.
+    sector numbers. It is computed at once, and marked for broadcasting if it turns out small.
     """
     measures = {"market_count": ("sum", "1"), "market_sum": ("sum", "vl_sentimento")}
     for sector in SECTORS:
@@ -38,7 +43,7 @@ def sentiment_calendar(news: DataFrame) -> DataFrame:
     def per_sector(template: str) -> str:
         return f"array({', '.join(template.format(sector=sector) for sector in SECTORS)})"
 
-    return trailing_totals(news, "dt_publicacao", WINDOW_DAYS, [], measures).select(
+    calendar = trailing_totals(news, "dt_publicacao", WINDOW_DAYS, [], measures).select(
         "window_day",
         "market_count",
         *columns(
@@ -51,11 +56,12 @@ def sentiment_calendar(news: DataFrame) -> DataFrame:
             sector_rounded=per_sector(f"cast({exact_ratio('sum_{sector}', 'count_{sector}')} AS decimal(5,4))"),
         ),
     )
+    calendar = checkpointed(calendar)
+    return broadcast_if_small(calendar, _DAY_WEIGHT * calendar.count())
 
 
 def _join_calendar(rows: DataFrame, calendar: DataFrame) -> DataFrame:
-    # However much news there is, the calendar has at most one fixed-width row per day.
-    return rows.join(F.broadcast(calendar), F.expr("dt_vencimento = window_day"), "left")
+    return rows.join(calendar, F.expr("dt_vencimento = window_day"), "left")
 
 
 def with_sentiment(receivables: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 # For rows of an id and a few short values, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     """Mark a narrow lookup of at most ``max_rows`` for broadcasting if that is few; else leave it to a shuffle join.
@@ -28,6 +31,8 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     Joining on a hash of the keys as well gives the join a partitioning of its own, so the split is
     always allowed.
     """
+    if not all(facts.sparkSession.conf.get(setting) == "true" for setting in _SKEW_SETTINGS):
+        warnings.warn(f"hot keys are only split if {' and '.join(_SKEW_SETTINGS)} are on", stacklevel=2)
     key_hash = f"hash({', '.join(keys)}) AS _key_hash"
     joined = facts.selectExpr("*", key_hash).join(lookup.selectExpr("*", key_hash), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")

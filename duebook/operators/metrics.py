@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from duebook.functions.numbers import exact_mean
+from duebook.functions.numbers import mean_score
 from duebook.functions.sql import columns, literal, struct
 
 PREDICTED = "int(score > 0.5)"
@@ -109,7 +109,7 @@ def calibration(scored: DataFrame) -> DataFrame:
     return scored.groupBy(*columns(score_from="cast(least(floor(10 * score), 9) / 10 AS decimal(2,1))")).agg(
         *columns(
             cases="count(*)",
-            mean_score=exact_mean("score", 4),
+            mean_score=mean_score("score"),
             observed="avg(target)",
             brier_score="avg(pow(score - target, 2))",
         )

@@ -80,8 +80,10 @@ class Book:
         return self
 
     def _pin(self, part: str) -> None:
-        keep = checkpointed if part in _SMALL_PARTS else written
-        setattr(self, part, keep(getattr(self, part)))
+        rows = getattr(self, part)
+        # The calendar is always computed as soon as it is asked for.
+        if part != "calendar":
+            setattr(self, part, checkpointed(rows) if part in _SMALL_PARTS else written(rows))
         self._pinned.add(part)
 
 
@@ -127,7 +129,7 @@ class RawBook(Book):
 
     @cached_property
     def forest(self) -> NodeForest:
-        return NodeForest.from_table(self.inputs.read("risk_trees"))
+        return NodeForest.from_table(self.inputs.read("risk_trees"), inline=True)
 
     @cached_property
     def segment_model(self) -> SegmentModel:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.dates import year_month
-from duebook.functions.numbers import exact_mean, money_sum
+from duebook.functions.numbers import mean_score, money_sum
 from duebook.functions.sql import columns, first_label, struct
 from duebook.macro.lookups import with_national_rates
 from duebook.operators.filters import filter_computed
@@ -29,7 +29,7 @@ _VOLUME = money_sum("vl_nominal")
 _DEFAULTED = "vl_inadimplencia = 1"
 _DEFAULT_RATE = "avg(vl_inadimplencia)"
 _PAYERS = "count(DISTINCT id_pagador)"
-_MEAN_SCORE = exact_mean(SCORE, 4)
+_MEAN_SCORE = mean_score(SCORE)
 _PAYER_SCORE = f"cast({_MEAN_SCORE} AS decimal(5,4))"
 _DUE_MONTH = "trunc(dt_vencimento, 'month')"
 
@@ -166,7 +166,7 @@ def key_figures(scored: DataFrame) -> DataFrame:
             volume=_VOLUME,
             mean_score=_MEAN_SCORE,
             default_rate=_DEFAULT_RATE,
-            sentiment_index=exact_mean("vl_sentimento_setor", 4),
+            sentiment_index=mean_score("vl_sentimento_setor"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Spark session for the command line and for tests. The library works with any session."""
+"""Spark session for the command line and for tests. Any other session will do if adaptive execution is on."""
 
 from __future__ import annotations
 

@@ -13,28 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from duebook import tables
+from duebook.functions.sql import literal
 from duebook.ledger.companies import with_sector
+from duebook.ledger.file_loads import DELIVERY_ORDER, take_records
 from duebook.ledger.receivables import RECEIVABLE_COLUMNS, as_delivered, check_receivables, with_lateness
 from duebook.ledger.updates import receivable_table, stage_updates
 from duebook.operators.joins import broadcast_if_small, lookup_join
-from duebook.operators.lineage import checkpointed
+from duebook.operators.lineage import cached, checkpointed
 from duebook.operators.parallel import side_by_side
 from duebook.operators.validation import FAILED, PASSED
 from duebook.plans.book import Book
 from duebook.risk.features import with_features
 from duebook.risk.scoring import RiskModel, with_scores
 from duebook.segments.profiles import FREQUENCY, PROFILE_COLUMNS, profile_payers
-from duebook.sources.documents import parse_receivable_files, receivable_records, unreadable_files
 from duebook.sources.upsert import KeyedTable, latest_per_key, listing
 from duebook.sources.warehouse import Batch, Draft, Warehouse
 from duebook.streaming.runner import for_each_batch
 
-_DELIVERY_ORDER = ("received_at", "file_id", "record_no")
-
 
 def inbox_table(warehouse: Warehouse) -> KeyedTable:
     """The receivables that ``keep_inbox_receivables`` maintains; the record delivered last wins."""
-    last_delivered = partial(latest_per_key, keys=["id_boleto"], order=_DELIVERY_ORDER)
+    last_delivered = partial(latest_per_key, keys=["id_boleto"], order=DELIVERY_ORDER)
     return KeyedTable(warehouse.table(tables.INBOX_RECEIVABLES), ["id_boleto"], last_delivered)
 
 
@@ -42,18 +41,9 @@ def keep_inbox_receivables(
     inbox: DataFrame, warehouse: Warehouse, companies: DataFrame, as_of: date
 ) -> DataStreamWriter:
     """Upsert the valid records of each CSV file; quarantine the others, and the files that cannot be read."""
-    bad_records = listing(warehouse.table(tables.RECORD_REJECTS), ["file_id", "record_no"])
-    bad_files = listing(warehouse.table(tables.UNREADABLE_FILES), ["file_id"])
 
     def apply(delivered: DataFrame, batch: Batch) -> None:
-        files = parse_receivable_files(delivered)
-        records = check_receivables(receivable_records(files), companies, as_of)
-        valid = records.where(PASSED).selectExpr(*RECEIVABLE_COLUMNS, *_DELIVERY_ORDER)
-        side_by_side(
-            lambda: inbox_table(warehouse).merge(valid, batch),
-            lambda: bad_records.merge(as_delivered(records.where(FAILED)), batch),
-            lambda: bad_files.merge(unreadable_files(files), batch),
-        )
+        take_records(warehouse, delivered, companies, as_of, partial(inbox_table(warehouse).merge, batch=batch), batch)
 
     return for_each_batch(inbox, warehouse, "inbox_receivables", apply)
 
@@ -112,6 +102,16 @@ def version_score_table(warehouse: Warehouse) -> KeyedTable:
     return listing(warehouse.table(tables.VERSION_SCORES), ["update_id"])
 
 
+def already_scored(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
+    """The stored scores of these messages.
+
+    Ids rise with time, so the filter on their range lets Parquet skip nearly all that was stored earlier.
+    """
+    lowest, highest = map(literal, messages.selectExpr("min(update_id)", "max(update_id)").first())
+    nearby = version_score_table(warehouse).table.read().where(f"update_id BETWEEN {lowest} AND {highest}")
+    return nearby.join(messages.select("update_id").distinct(), "update_id", "left_semi")
+
+
 def keep_version_scores(
     updates: DataFrame, warehouse: Warehouse, book: Book, model: RiskModel, as_of: date
 ) -> DataStreamWriter:
@@ -125,12 +125,11 @@ def keep_version_scores(
         scores.merge(scored.selectExpr("*", "st_faixa_risco = 'ALTO' AND dt_pagamento IS NULL AS is_alert"), batch)
 
     def apply(messages: DataFrame, batch: Batch) -> None:
-        checked = check_receivables(messages, book.companies, as_of)
-        # Narrowed to this batch's ids first, the stored scores are scanned but not shuffled.
-        seen = scores.table.read().join(messages.select("update_id").distinct(), "update_id", "left_semi")
-        side_by_side(
-            lambda: score(checked.where(PASSED), seen, batch),
-            lambda: quarantine.merge(as_delivered(checked.where(FAILED)), batch),
-        )
+        with cached(check_receivables(messages, book.companies, as_of)) as checked:
+            seen = already_scored(warehouse, checked)
+            side_by_side(
+                lambda: score(checked.where(PASSED), seen, batch),
+                lambda: quarantine.merge(as_delivered(checked.where(FAILED)), batch),
+            )
 
     return for_each_batch(updates, warehouse, "version_scores", apply)

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from duebook import tables
 from duebook.plans.book import RawBook
 from duebook.plans.catalog import ready_made_queries
 from duebook.reporting.queries import dash_trend_terms
 from duebook.segments.queries import payer_profile_at_issue
-from tests.helpers import data_folder, physical_plan
+from duebook.streaming.receivables import already_scored
+from tests.helpers import data_folder, physical_plan, settings
 
 
 @pytest.fixture(scope="module")
@@ -39,3 +41,10 @@ def test_payer_history_reuses_the_shuffled_receivables(spark, folder):
 def test_top_terms_are_cut_before_they_meet_in_one_task(spark, folder):
     plan = physical_plan(dash_trend_terms(spark, folder))
     assert re.search("WindowGroupLimit .* Partial", plan)
+
+
+def test_a_batch_reads_only_the_stored_scores_in_its_range_of_ids(spark, warehouse):
+    warehouse.table(tables.VERSION_SCORES).empty_draft().publish()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(already_scored(warehouse, spark.range(70, 80).toDF("update_id")))
+    assert "GreaterThanOrEqual(update_id,70), LessThanOrEqual(update_id,79)" in plan

@@ -17,6 +17,7 @@ from duebook.operators.filters import filter_computed
 from duebook.sources import documents
 
 NEWS_COLUMNS = ("ds_setor", "tx_titulo", "vl_sentimento", "dt_publicacao", "tx_link")
+DELIVERED_COLUMNS = ("file_id", "pos", *NEWS_COLUMNS)
 VERDICTS = ("no_title", "not_accepted", "too_old", "passed")
 
 MAX_TITLE_LENGTH = 390
@@ -95,20 +96,20 @@ def _as_news(kept: DataFrame, policy: NewsPolicy, link: str, *origin: str) -> Da
     )
 
 
-def feed_news(items: DataFrame, policy: NewsPolicy) -> DataFrame:
-    """One news row, with its ``fetched_at``, per feed item that passes. Also works on a stream."""
-    return _as_news(_passed(screen_feed_items(items, policy)), policy, "link", "fetched_at")
+def feed_news(items: DataFrame, policy: NewsPolicy, origin: Sequence[str] = ("fetched_at",)) -> DataFrame:
+    """One news row, with its ``origin`` columns, per feed item that passes. Also works on a stream."""
+    return _as_news(_passed(screen_feed_items(items, policy)), policy, "link", *origin)
 
 
-def search_news(hits: DataFrame, policy: NewsPolicy) -> DataFrame:
-    """One news row per title among the hits that pass: the first found, with its ``search_id`` and ``pos``."""
+def search_news(hits: DataFrame, policy: NewsPolicy, origin: Sequence[str] = ("search_id", "pos")) -> DataFrame:
+    """One news row per title among the hits that pass: the first by the ``origin`` columns, which it keeps."""
     first_hits = (
         _passed(screen_search_hits(hits, policy))
         .groupBy("title")
-        .agg(*columns(hit=f"min({struct(['search_id', 'pos', 'sector', 'dt_publicacao', 'url'])})"))
+        .agg(*columns(hit=f"min({struct([*origin, 'sector', 'dt_publicacao', 'url'])})"))
         .select("title", "hit.*")
     )
-    return _as_news(first_hits, policy, "url", "search_id", "pos")
+    return _as_news(first_hits, policy, "url", *origin)
 
 
 def all_news(items: DataFrame, hits: DataFrame, policy: NewsPolicy) -> DataFrame:
@@ -125,9 +126,17 @@ def source_funnel(items: DataFrame, hits: DataFrame, policy: NewsPolicy) -> Data
     return feeds.union(searches).groupBy("channel", "source_name").agg(*columns(items="count(*)", **counts))
 
 
-def delivered_channels(inbox: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Delivered RSS documents and search answers as feed items and search hits; each file counts as one request."""
-    items = documents.rss_file_items(documents.parse_rss_files(inbox))
-    hits = documents.search_file_hits(documents.parse_search_files(inbox))
-    renamed = {"received_at": "fetched_at", "file_id": "search_id"}
-    return items.withColumnsRenamed(renamed), hits.withColumnsRenamed(renamed)
+def delivered_news(feeds: DataFrame, answers: DataFrame, policy: NewsPolicy) -> DataFrame:
+    """The news in parsed RSS documents and search answers that have a sector, with each item's file and position."""
+    items, hits = (
+        rows.where("sector <> ''").withColumnRenamed("received_at", "fetched_at")
+        for rows in (documents.rss_file_items(feeds), documents.search_file_hits(answers))
+    )
+    origin = ("fetched_at", "file_id", "pos")
+    return feed_news(items, policy, origin).union(search_news(hits, policy, origin)).selectExpr(*DELIVERED_COLUMNS)
+
+
+def sectorless_items(feeds: DataFrame, answers: DataFrame) -> DataFrame:
+    """The items that ``delivered_news`` has to leave out because their file names no sector."""
+    items = documents.rss_file_items(feeds).unionByName(documents.search_file_hits(answers), allowMissingColumns=True)
+    return items.where(is_missing("sector")).select("file_id", "pos", "title")

@@ -13,6 +13,7 @@ from duebook.news.lexicon import LexiconScorer, distinct_titles, label_agreement
 from duebook.news.windows import with_market_mood, with_sentiment
 from duebook.plans.book import RawBook
 from duebook.reporting.portfolio import due_per_day
+from duebook.sources.documents import parse_rss_files, parse_search_files
 from duebook.sources.raw import RawInputs
 from duebook.sources.warehouse import Warehouse
 
@@ -36,7 +37,9 @@ def collect_search_news(spark: SparkSession, folder: str) -> DataFrame:
 def collect_inbox_news(spark: SparkSession, folder: str) -> DataFrame:
     """Dated, scored news straight from the delivered RSS documents and search answers."""
     book = RawBook(spark, folder, UPDATE_DATE)
-    return collect.all_news(*collect.delivered_channels(book.inputs.read("inbox_files")), book.news_policy)
+    inbox = book.inputs.read("inbox_files")
+    news = collect.delivered_news(parse_rss_files(inbox), parse_search_files(inbox), book.news_policy)
+    return news.selectExpr(*collect.NEWS_COLUMNS)
 
 
 def load_news(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,7 +68,7 @@ def search_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def search_dates_free_text(spark: SparkSession, folder: str) -> DataFrame:
-    """The time of each search hit, read leniently in six languages and many layouts."""
+    """The time of each search hit, read leniently in ten languages and many layouts."""
     dated = with_free_text_dates(RawInputs(spark, folder).read("search_items"), "date_text", "fetched_at")
     return dated.select("search_id", "pos", "fetched_at", "date_text", "date_kind", "published_at").distinct()
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.sql import columns
-from duebook.operators.lineage import checkpointed
+from duebook.operators.lineage import checkpointed, written
 
 
 def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -29,3 +29,13 @@ def with_position(rows: DataFrame, order: Sequence[Column], name: str) -> DataFr
     )
     # There is one shift per partition.
     return slotted.join(F.broadcast(shifts), "_range").selectExpr(*rows.columns, f"_slot + _shift AS {name}")
+
+
+def with_serial(rows: DataFrame, name: str, after: int = 0) -> DataFrame:
+    """Give the rows the ids that follow ``after``, in an order that depends on nothing but their content.
+
+    So the same rows always make the same table. Copies may swap their ids, which changes nothing.
+    """
+    stored = written(rows.selectExpr("*", "xxhash64(*) AS _hash", "monotonically_increasing_id() AS _copy"))
+    numbered = with_position(stored, [F.col(key) for key in ("_hash", *rows.columns, "_copy")], name)
+    return numbered.selectExpr(*rows.columns, f"{name} + {after} AS {name}")

@@ -16,6 +16,7 @@ from duebook.operators.parallel import side_by_side
 from duebook.operators.scaling import describe_features
 from duebook.plans.book import RawBook, start_of
 from duebook.risk import evaluation
+from duebook.risk.drift import score_drift
 from duebook.risk.features import FEATURES, VIEW_COLUMNS, publish_features, with_features
 from duebook.risk.forest import with_subset
 from duebook.risk.jobs import add_scores, draft_scores, saved_holdout_accuracy, score_history
@@ -116,6 +117,18 @@ def risk_calibration(spark: SparkSession, folder: str) -> DataFrame:
     return tenths.withColumnsRenamed({"cases": "receivables", "observed": "default_rate"})
 
 
+def risk_score_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per due month, how far the handed-over forest's scores have moved from those of the training period."""
+    return score_drift(RawBook(spark, folder).scored, FORECAST_CUTOFF)
+
+
+def risk_score_contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each receivable's score from the handed-over forest, and how far each feature moved it."""
+    book = RawBook(spark, folder)
+    shown = (f"from_{name}" for name in sorted(FEATURES, key=lambda name: name == "vl_setor_macro"))
+    return book.forest.with_contributions(book.scored).select("id_boleto", SCORE, "base_score", *shown)
+
+
 def risk_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How often each reason is given per band, and how those receivables were paid."""
     return evaluation.reason_summary(RawBook(spark, folder).scored)

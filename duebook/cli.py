@@ -12,16 +12,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duebook import tables
 from duebook.ledger.redate import redate_export
+from duebook.news.jobs import load_delivered_news
 from duebook.news.pretrained import PretrainedScorer
+from duebook.plans.benchmarks import benchmark_models
 from duebook.plans.book import RawBook, StoredBook
 from duebook.plans.catalog import ready_made_queries
 from duebook.plans.incremental import merge_and_rescore, refresh_report
 from duebook.plans.ingest import ingest
-from duebook.plans.run import STAGES, Mode, RunOptions, RunStopped, load_tables, run, stage_log
-from duebook.reporting.jobs import export_dashboards
-from duebook.risk.jobs import require_risk_model, save_risk_model
+from duebook.plans.refresh import Deliveries, refresh
+from duebook.plans.run import STAGES, Mode, RunOptions, RunStopped, import_models, load_tables, run, stage_log
+from duebook.reporting.jobs import export_dashboards, publish_views
+from duebook.risk.jobs import require_risk_model
 from duebook.session import build_session, size_shuffles
 from duebook.sources.files import Folder
+from duebook.sources.landing import Landing
 from duebook.sources.raw import RawInputs
 from duebook.sources.warehouse import Warehouse
 from duebook.streaming import news as news_streams
@@ -46,7 +50,7 @@ OPTIONS = {
     "--target": {"required": True, "help": "new folder to write to"},
     "--companies-csv": {"help": "read the companies from this CSV export"},
     "--receivables-csv": {"help": "read the receivables from this CSV export"},
-    "--split-csv": {"action": "store_true", "help": "split large CSV files; their values must hold no line breaks"},
+    "--multiline-csv": {"action": "store_true", "help": "let quoted values span lines; each file is then one task"},
     "--strict": {"action": "store_true", "help": "fail the load if any row is rejected"},
 }
 _LOAD_OPTIONS = [option for option in OPTIONS if option != "--target"]
@@ -54,7 +58,7 @@ _LOAD_OPTIONS = [option for option in OPTIONS if option != "--target"]
 
 def _raw_inputs(spark: SparkSession, args: Namespace) -> RawInputs:
     exports = {"companies": args.companies_csv, "receivables": args.receivables_csv}
-    return RawInputs(spark, args.inputs, {name: path for name, path in exports.items() if path}, not args.split_csv)
+    return RawInputs(spark, args.inputs, {name: path for name, path in exports.items() if path}, args.multiline_csv)
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -80,9 +84,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 
 def _import_models(spark: SparkSession, args: Namespace) -> None:
     """Make the handed-over forest and segments the warehouse's saved models."""
-    book, warehouse = RawBook(spark, args.inputs), Warehouse(spark, args.warehouse)
-    save_risk_model(warehouse, book.forest)
-    book.segment_model.save(warehouse)
+    import_models(Warehouse(spark, args.warehouse), RawBook(spark, args.inputs))
 
 
 def _merge(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +98,29 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     refresh_report(Warehouse(spark, args.warehouse))
 
 
+def _news(spark: SparkSession, args: Namespace) -> None:
+    """Replace the stored news by that in landed RSS documents and search answers."""
+    policy = RawBook(spark, args.inputs, args.as_of).news_policy
+    load_delivered_news(Warehouse(spark, args.warehouse), Landing(spark, args.landing).inbox(), policy)
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Take in landed files and the change feed, then score, segment and report with the saved models."""
+    book, landing = RawBook(spark, args.inputs, args.as_of), Landing(spark, args.landing)
+    deliveries = Deliveries(landing.inbox(), landing.responses(), book.inputs.read("receivable_updates"))
+    refresh(Warehouse(spark, args.warehouse), deliveries, args.as_of, book.news_policy)
+
+
+def _publish(spark: SparkSession, args: Namespace) -> None:
+    """Put the report and the headlines at fixed paths for dashboards."""
+    publish_views(Warehouse(spark, args.warehouse), args.target)
+
+
+def _benchmark(spark: SparkSession, args: Namespace) -> None:
+    """Try both models on the warehouse, and write their report, confusion counts and segment map."""
+    benchmark_models(Warehouse(spark, args.warehouse), args.target).show(vertical=True)
+
+
 def _dashboards(spark: SparkSession, args: Namespace) -> None:
     """Export the dashboard figures of a scored warehouse."""
     book = StoredBook(Warehouse(spark, args.warehouse))
@@ -128,7 +153,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _redate(spark: SparkSession, args: Namespace) -> None:
     """Copy a receivable export with its due dates spread over the last two years."""
-    redate_export(spark, args.source, args.target, args.as_of)
+    redate_export(spark, args.source, args.target, args.as_of, multiline=args.multiline_csv)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -163,9 +188,16 @@ def build_parser() -> ArgumentParser:
     command("import-models", _import_models, "--inputs", "--warehouse")
 
     sub = command("merge", _merge, "--inputs", "--warehouse", "--as-of")
-    sub.add_argument("--processed-at", type=datetime.fromisoformat, help="tells apart several merges of one day")
+    sub.add_argument("--processed-at", type=datetime.fromisoformat, help="the time to stamp on the new scores")
+
+    for name, action in (("news", _news), ("refresh", _refresh)):
+        sub = command(name, action, "--inputs", "--warehouse", "--as-of")
+        sub.add_argument("--landing", required=True, help="folder with the fetched CSV, XML and JSON files")
 
     command("report", _report, "--warehouse")
+    for name, action in (("publish", _publish), ("benchmark", _benchmark)):
+        sub = command(name, action, "--warehouse")
+        sub.add_argument("--target", required=True, help="folder to publish in; the last edition there is replaced")
     command("dashboards", _dashboards, "--inputs", "--warehouse", "--target")
 
     sub = command("stream", _stream, "--inputs", "--warehouse", "--as-of")
@@ -173,7 +205,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--landing", required=True, help="folder in which Parquet files arrive")
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute', instead of catching up once")
 
-    sub = command("redate", _redate, "--target", "--as-of")
+    sub = command("redate", _redate, "--target", "--as-of", "--multiline-csv")
     sub.add_argument("source", help="the CSV export")
 
     sub = command("query", _query, "--inputs")

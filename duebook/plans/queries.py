@@ -8,11 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.defaults import EXPORT_DATE
+from duebook.operators.lineage import scratch_path
+from duebook.plans.benchmarks import benchmark_models
 from duebook.plans.book import RawBook
 from duebook.plans.ingest import ingest
-from duebook.plans.run import Mode, RunOptions, RunStopped, load_tables, run, stage_log
+from duebook.plans.run import Mode, RunOptions, RunStopped, import_models, load_tables, run, stage_log
 from duebook.reporting.report import by_band_and_profile
-from duebook.risk.jobs import save_risk_model
 from duebook.sources.raw import RawInputs
 from duebook.sources.warehouse import Warehouse
 
@@ -21,8 +22,7 @@ def _loaded_warehouse(spark: SparkSession, folder: str) -> Warehouse:
     """A warehouse with the four loaded tables, and the handed-over models as its saved ones."""
     book, warehouse = RawBook(spark, folder), Warehouse.scratch(spark)
     load_tables(warehouse, book.inputs, book.as_of)
-    save_risk_model(warehouse, book.forest)
-    book.segment_model.save(warehouse)
+    import_models(warehouse, book)
     return warehouse
 
 
@@ -65,3 +65,10 @@ def run_resume(spark: SparkSession, folder: str) -> DataFrame:
         run(warehouse, Mode.FULL, book.as_of, book.inputs, replace(options, stop_in="scores"))
     run(warehouse, Mode.FULL, book.as_of, book.inputs, options, resume=True)
     return stage_log(warehouse)
+
+
+def run_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark both models on a loaded warehouse, and sum up the report, counts and map that this writes."""
+    warehouse = Warehouse.scratch(spark)
+    load_tables(warehouse, RawInputs(spark, folder), EXPORT_DATE)
+    return benchmark_models(warehouse, scratch_path(spark, "benchmarks"))

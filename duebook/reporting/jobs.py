@@ -1,13 +1,21 @@
-"""Exporting the dashboard figures of a loaded and scored warehouse."""
+"""Handing the report, the headlines and the dashboard figures of a scored warehouse to other tools."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
+from duebook import tables
+from duebook.functions.numbers import money_sum
+from duebook.functions.sql import columns
+from duebook.news.jobs import headlines
 from duebook.operators.parallel import side_by_side
 from duebook.plans.book import Book
 from duebook.reporting import portfolio, trends
+from duebook.sources.publication import publication
+from duebook.sources.warehouse import Warehouse
 
 
 def export_dashboards(book: Book, stop_words: Sequence[str], target: str) -> list[str]:
@@ -29,3 +37,39 @@ def export_dashboards(book: Book, stop_words: Sequence[str], target: str) -> lis
     }
     side_by_side(*(partial(rows.write.parquet, f"{target}/{name}") for name, rows in panels.items()))
     return list(panels)
+
+
+def publish_views(warehouse: Warehouse, target: str) -> None:
+    """Put the stored report and headlines in ``target/report`` and ``target/headlines``, in place of the last ones.
+
+    Both are plain Parquet that any tool can read without this library; the report has a folder per ``due_month``.
+    """
+    warehouse.require(tables.REPORT, tables.NEWS)
+    report = warehouse.table(tables.REPORT).read().selectExpr("*", "trunc(dt_vencimento, 'month') AS due_month")
+    # Partitioning no rows would leave no file that tells a reader the columns.
+    months = [] if report.isEmpty() else ["due_month"]
+    with publication(warehouse.spark, target, "report", "headlines") as folder:
+        side_by_side(
+            lambda: report.hint("rebalance", "due_month").write.parquet(f"{folder}/report", partitionBy=months),
+            lambda: headlines(warehouse).write.parquet(f"{folder}/headlines"),
+        )
+
+
+def published_totals(spark: SparkSession, target: str) -> DataFrame:
+    """Per view and month, the rows and sums that ``target`` holds now, for reconciling a dashboard against."""
+    report = spark.read.parquet(f"{target}/report").select(
+        *columns(view_name="'report'", day="dt_vencimento", sentiment="vl_sentimento_setor"),
+        *("vl_nominal", "vl_score_risco", "st_pagamento"),
+    )
+    news = spark.read.parquet(f"{target}/headlines").select(
+        *columns(view_name="'headlines'", day="date(dt_publicacao)", sentiment="vl_sentimento")
+    )
+    totals = columns(
+        row_count="count(*)",
+        sentiment_sum="sum(cast(sentiment AS decimal(15,4)))",
+        volume=money_sum("vl_nominal"),
+        score_sum="sum(cast(vl_score_risco AS decimal(15,4)))",
+        defaulted="sum(int(st_pagamento = 'Inadimplente'))",
+    )
+    both = report.unionByName(news, allowMissingColumns=True)
+    return both.groupBy("view_name", *columns(month_start="trunc(day, 'month')")).agg(*totals)

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook import tables
+from duebook.defaults import UPDATE_DATE
 from duebook.ledger.queries import merge_change_feed
 from duebook.ledger.receivables import with_payer
+from duebook.news.jobs import load_delivered_news, refresh_news
+from duebook.operators.lineage import checkpointed, scratch_path
 from duebook.operators.parallel import side_by_side
 from duebook.plans.book import RawBook
 from duebook.reporting import portfolio, trends
+from duebook.reporting.arrears import roll_rates
+from duebook.reporting.jobs import publish_views, published_totals
 from duebook.reporting.report import VIEW_NAME, report_from_stored
 from duebook.risk.queries import store_saved_scores
 from duebook.segments.queries import store_segments
@@ -41,6 +48,34 @@ def report_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     return report_from_stored(warehouse, with_payer(merged, book.companies), book.calendar)
 
 
+def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish report and headlines before and after a month's deliveries, and total what the folders held each time."""
+    book = RawBook(spark, folder).pin("companies", "receivables", "timeline", "calendar")
+    warehouse, target, read = Warehouse.scratch(spark), scratch_path(spark, "dashboards"), book.inputs.read
+
+    def publish(number: int, receivables: DataFrame) -> DataFrame:
+        warehouse.table(tables.REPORT).replace(report_from_stored(warehouse, receivables, book.calendar))
+        publish_views(warehouse, target)
+        return checkpointed(published_totals(spark, target).selectExpr(f"{number} AS publication", "*"))
+
+    side_by_side(
+        lambda: _store_scores_and_segments(warehouse, book),
+        lambda: refresh_news(warehouse, read("rss_items"), read("search_items"), book.news_policy),
+    )
+    before = publish(1, book.portfolio)
+    merged, _ = side_by_side(
+        lambda: merge_change_feed(warehouse, book),
+        lambda: load_delivered_news(warehouse, read("inbox_files"), replace(book.news_policy, as_of=UPDATE_DATE)),
+    )
+    return before.union(publish(2, with_payer(merged, book.companies)))
+
+
+def portfolio_roll_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """For every month end, how much of the open portfolio was paid, stayed or slid into deeper arrears."""
+    book = RawBook(spark, folder)
+    return roll_rates(book.receivables, book.as_of)
+
+
 def dash_default_by_state(spark: SparkSession, folder: str) -> DataFrame:
     """The default rate per state, for the heat map."""
     return portfolio.default_by_state(RawBook(spark, folder).portfolio)

@@ -1,21 +1,39 @@
 """The run modes and the command line, on the awkward inputs."""
 
 from dataclasses import replace
+from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from duebook import tables
 from duebook.cli import main
 from duebook.defaults import EXPORT_DATE, UPDATE_DATE
 from duebook.operators.validation import DataQualityError
-from duebook.plans.book import RawBook
+from duebook.plans import queries
+from duebook.plans.benchmarks import benchmark_models
+from duebook.plans.book import RawBook, StoredBook
+from duebook.plans.incremental import merge_and_rescore
 from duebook.plans.ingest import ingest
-from duebook.plans.run import STAGES, RunOptions, RunStopped, run, stage_log
+from duebook.plans.run import STAGES, RunOptions, RunStopped, load_tables, run, stage_log
 from duebook.risk.forest import ForestSettings
-from duebook.risk.jobs import saved_holdout_accuracy, score_history
+from duebook.risk.jobs import latest_scores, save_risk_model, saved_holdout_accuracy, score_history
 from duebook.sources.exports import write_export
 from duebook.sources.raw import RawInputs
-from tests.helpers import assert_result, assert_same_rows, defined_frame, defined_rows, tuples
+from duebook.sources.warehouse import Journal
+from tests import brute_force
+from tests.helpers import (
+    assert_result,
+    assert_same_rows,
+    data_folder,
+    defined_frame,
+    defined_rows,
+    forest_of,
+    pairwise_auc,
+    raw_frame,
+    tuples,
+)
+from tests.samples import company, receivable, update, write_inputs
 
 QUICK = RunOptions(forest=ForestSettings(trees=10, max_depth=3))
 MODEL_COLUMNS = ("vl_score_risco", "ds_faixa_risco", "ds_motivo_risco", "ds_perfil_comportamental")
@@ -80,6 +98,77 @@ def test_a_missing_column_changes_nothing(spark, warehouse, awkward_folder, tmp_
     assert not any(versions(warehouse, LOADED))
 
 
+@pytest.mark.parametrize("load", [ingest, load_tables])
+def test_no_moment_of_a_reload_shows_a_receivable_without_its_payer(spark, warehouse, tmp_path, monkeypatch, load):
+    def inputs_for(payer: str) -> RawInputs:
+        rows = {"companies": [company(payer)], "receivables": [receivable("r", id_pagador=payer)]}
+        return RawInputs(spark, write_inputs(tmp_path, rows))
+
+    def add_and_look(journal: Journal, entry: dict) -> None:
+        add(journal, entry)
+        seen.append(tuples(StoredBook(warehouse).portfolio, "id_pagador"))
+
+    load(warehouse, inputs_for("old"), EXPORT_DATE)
+    add, seen = Journal.add, []
+    monkeypatch.setattr(Journal, "add", add_and_look)
+    load(warehouse, inputs_for("new"), EXPORT_DATE)
+    assert all(seen) and seen[-1] == [("new",)]
+
+
+def test_two_merges_on_one_day_end_with_the_second_versions_score(spark, warehouse, tmp_path):
+    load_tables(warehouse, RawInputs(spark, write_inputs(tmp_path, {"companies": [company()]})), EXPORT_DATE)
+    save_risk_model(warehouse, forest_of((0, 1, "vl_nominal", 500.0, 0.1), (0, 3, None, None, 0.9)))
+    small, large = (
+        raw_frame(spark, "receivable_updates", [update(n, "r", n, vlr_nominal=10.0**n)]) for n in (2, 3)
+    )
+    merge_and_rescore(warehouse, small, UPDATE_DATE)
+    with pytest.raises(DataQualityError, match="repeats a key"):
+        merge_and_rescore(warehouse, large, UPDATE_DATE, datetime(2026, 1, 31))
+    assert tuples(StoredBook(warehouse).receivables, "vl_nominal") == [(100,)]
+    for updates in (large, large, small):
+        merge_and_rescore(warehouse, updates, UPDATE_DATE)
+    assert tuples(latest_scores(warehouse), "update_id", "st_faixa_risco") == [(3, "ALTO")]
+    assert score_history(warehouse).count() == 2
+
+
+def test_full_size_run_scores_and_segments_every_receivable(spark):
+    folder = data_folder("sf0.001")
+    report = queries.run_full(spark, folder)
+    expected = defined_frame(folder, "report_view").drop(columns=list(MODEL_COLUMNS))
+    assert_same_rows(report.select(*expected).collect(), expected.itertuples(index=False))
+    assert report.where("ds_faixa_risco = 'N/A' OR ds_perfil_comportamental = 'Não Classificado'").isEmpty()
+    assert pairwise_auc(tuples(report, "nr_dias_atraso > 0", "vl_score_risco")) >= 0.75
+
+
+def test_full_size_retraining_beats_the_handed_over_forest(spark):
+    folder = data_folder("sf0.001")
+    rows = queries.run_ml_retrain(spark, folder).collect()
+    saved = [row[:3] for row in defined_rows(folder, "risk_score_saved")[1]]
+    assert_same_rows([(row.id_boleto, row.old_score, row.old_band) for row in rows], saved)
+    old, new = (pairwise_auc((row.target, row[score]) for row in rows) for score in ("old_score", "new_score"))
+    assert new > max(old, 0.75) and not any(None in tuple(row) for row in rows)
+
+
+def test_benchmarks_describe_their_output_and_change_nothing(spark, warehouse, awkward_folder, empty_folder, tmp_path):
+    target = tmp_path / "benchmarks"
+    load_tables(warehouse, RawInputs(spark, empty_folder), EXPORT_DATE)
+    main(["benchmark", "--warehouse", warehouse.root, "--target", str(target)])
+    assert not target.exists()
+
+    load_tables(warehouse, RawInputs(spark, awkward_folder), EXPORT_DATE)
+    before = warehouse.journal(tables.RISK_MODEL.journal).latest()
+    (summary,) = benchmark_models(warehouse, str(target), QUICK.forest).collect()
+    assert warehouse.journal(tables.RISK_MODEL.journal).latest() == before
+    assert summary.receivables == len(defined_frame(awkward_folder, "portfolio"))
+    assert summary.accuracy == pytest.approx((summary.true_negative + summary.true_positive) / summary.test_rows)
+    assert f"{summary.macro_f1:.2f}" in (target / "classification" / "report.txt").read_text()
+    points = pd.read_parquet(target / "segment_map")
+    zscores = points[["z_frequency", "z_ticket", "z_late"]].to_numpy()
+    assert (summary.payers, summary.clusters) == (len(points), 4)
+    assert summary.c1_variance == pytest.approx(points.c1.var(ddof=0)) and summary.c1_variance >= summary.c2_variance
+    assert summary.inertia <= 1.2 * brute_force.least_kmeans_cost(zscores, 4, 10)
+
+
 def test_a_month_on_the_command_line(spark, warehouse, awkward_folder, tmp_path):
     inputs, export = RawInputs(spark, awkward_folder), str(tmp_path / "export")
     write_export(inputs.read("receivables"), export)

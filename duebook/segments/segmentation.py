@@ -59,14 +59,14 @@ def describe_segments(profiles: DataFrame, model: SegmentModel) -> DataFrame:
 
 
 def map_payers(profiles: DataFrame, model: SegmentModel) -> DataFrame:
-    """Each payer on the first two principal components of the z-scores, with its cluster's short name."""
+    """Each payer on the first two principal components of its z-scores, with them and its cluster's short name."""
     assigned = model.assign(profiles)
     moments = assigned.selectExpr(*(f"coalesce(covar_pop({a}, {b}), 0)" for a in ZSCORES for b in ZSCORES))
     covariance, names = side_by_side(moments.collect, lambda: _cluster_names(assigned, SHORT_NAMES))
     axes = np.linalg.eigh(np.reshape(covariance, (len(ZSCORES), len(ZSCORES)))).eigenvectors.T[::-1]
     c1, c2 = (" + ".join(f"{literal(weight)} * {z}" for weight, z in zip(axis, ZSCORES)) for axis in axes[:2])
     return assigned.join(names, "nr_cluster").selectExpr(
-        "id_pagador", f"{c1} AS c1", f"{c2} AS c2", "nr_cluster", "ds_perfil AS perfil"
+        "id_pagador", f"{c1} AS c1", f"{c2} AS c2", "nr_cluster", "ds_perfil AS perfil", *ZSCORES
     )
 
 

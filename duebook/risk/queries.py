@@ -61,7 +61,7 @@ def risk_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
 def risk_score_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return each receivable's score, band and reason from the handed-over forest."""
     book = RawBook(spark, folder).pin("receivables", "timeline", "calendar")
-    return store_saved_scores(Warehouse.scratch(spark), book).drop("dt_processamento")
+    return store_saved_scores(Warehouse.scratch(spark), book).select("id_boleto", *SCORE_COLUMNS)
 
 
 def risk_train_score(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from duebook import tables
 from duebook.functions.sql import literal
 from duebook.ledger.companies import with_sector
 from duebook.ledger.file_loads import DELIVERY_ORDER, take_records
-from duebook.ledger.receivables import RECEIVABLE_COLUMNS, as_delivered, check_receivables, with_lateness
+from duebook.ledger.receivables import as_delivered, check_receivables, with_lateness
 from duebook.ledger.updates import receivable_table, stage_updates
 from duebook.operators.joins import broadcast_if_small, lookup_join
 from duebook.operators.lineage import cached, checkpointed

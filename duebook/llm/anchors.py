@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.sql import columns, literal
 from duebook.llm.documents import sized_lookup
-from duebook.llm.workers import ranges, ship_package, stretches
+from duebook.llm.workers import prepare_workers, ranges, stretches
 from duebook.operators.joins import lookup_join
 
 COVERING_RADIUS = 1
@@ -87,7 +87,7 @@ def linking_edges(fingerprints: DataFrame, cover: HammingCover, tile_rows: int =
     is cut into a grid of tiles, in which every resident still meets every visitor. Tasks return a spanning
     forest of the links that they find, so a dense cluster gives as many edges as it has members, not pairs.
     """
-    ship_package()
+    prepare_workers()
     crowded = sized_lookup(_crowded_anchors(fingerprints, cover, tile_rows))
     own_row, own_column = "pmod(hash(fingerprint), height)", "pmod(hash(fingerprint), width)"
     tiles = (

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from duebook.llm.workers import byte_lengths, ship_package, stretches
+from duebook.llm.workers import byte_lengths, prepare_workers, stretches
 
 # What an entry takes in a worker's memory besides its text.
 _ENTRY_BYTES = 320
@@ -76,7 +76,7 @@ def merge_equal(rows: DataFrame, rounds: int, node_bytes: int) -> DataFrame:
     become one only once their texts have been compared and found equal. There are enough nodes for each
     to hold about ``node_bytes``.
     """
-    ship_package()
+    prepare_workers()
     (total_bytes,) = rows.selectExpr(f"sum(bigint(octet_length(text)) + {_ENTRY_BYTES})").first()
     trees = MergeTrees.spanning(math.ceil((total_bytes or 0) / node_bytes), rounds)
     entries = rows.selectExpr("digest", "binary(text) AS text", "row_key.*", "serial", "1L AS copies")

@@ -17,13 +17,13 @@ from duebook.functions.sql import columns, literal
 from duebook.llm.documents import TEXT
 from duebook.llm.ppm import MAX_ORDER, ContextTree, grams_of
 from duebook.llm.sampling import bounded_sample
-from duebook.llm.workers import byte_lengths, flattened, ship_package, stretches
+from duebook.llm.workers import byte_lengths, flattened, prepare_workers, stretches
 
 UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _HAS_LETTER = f"text RLIKE {literal(_LETTER)}"
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 19
 _SPACE = ord(" ")
 # Digits and punctuation say little about a language, so every ASCII byte but the letters reads as a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte) in string.ascii_letters else _SPACE for byte in range(256)], "u1")
@@ -59,7 +59,7 @@ def train_language_models(labelled: DataFrame, order: int = 4, sample_bytes: int
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
-    ship_package()
+    prepare_workers()
     usable = labelled.where(_HAS_LETTER).selectExpr("string(lang) AS lang", f"{TEXT} AS text")
     sample = bounded_sample(usable, "text", sample_bytes, "octet_length(text)", "lang").distinct()
     counted = sample.mapInArrow(partial(_count_grams, order), "lang string, gram long, n long")
@@ -82,7 +82,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     is judged on its own, so repeated rows and null ids are kept, and an empty table stays empty. Other
     columns pass through, but one named ``language`` is replaced.
     """
-    ship_package()
+    prepare_workers()
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.arrow_udf("name string, score double")

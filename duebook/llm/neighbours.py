@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from duebook.functions.sql import columns
 from duebook.llm.vantage_tree import Search, VantageTree
-from duebook.llm.workers import ship_package
+from duebook.llm.workers import prepare_workers
 from duebook.operators.lineage import written
 
 _FINITE = "x IS NOT NULL AND NOT isnan(x) AND abs(x) <> double('inf')"
@@ -39,7 +39,7 @@ def build_index(vectors: DataFrame, shard_bytes: int = 8 << 20, leaf_size: int =
     is null or not finite. A row that is repeated in full counts once. An empty table gives an empty
     index. Other columns are ignored.
     """
-    ship_package()
+    prepare_workers()
     rows, shards = _dealt(vectors, shard_bytes)
 
     def plant(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
@@ -66,7 +66,7 @@ def nearest_neighbours(
     """
     if k < 1 or relaxation < 1:
         raise ValueError("k and the relaxation must be at least 1")
-    ship_package()
+    prepare_workers()
     rows, _ = _dealt(queries, block_bytes)
 
     def pack(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:

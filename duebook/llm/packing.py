@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from duebook.functions.draws import draw
 from duebook.llm.documents import DOC_ID, TEXT
 from duebook.llm.tokens import OUTPUT_ID, Vocabulary
-from duebook.llm.workers import binary_values, bounds_of, byte_lengths, flattened, ranges, ship_package, stretches
+from duebook.llm.workers import binary_values, bounds_of, byte_lengths, flattened, prepare_workers, ranges, stretches
 
 _PIECES = "doc_id long, row_hash long, repeat long, start long, doc_tokens long, ids binary"
 _SEQUENCES = (
@@ -72,7 +72,7 @@ def pack_documents(
     hashes, so the result does not depend on the partitioning unless whole rows repeat. An empty table
     gives no sequences. Other columns are ignored.
     """
-    ship_package()
+    prepare_workers()
     (total_bytes,) = docs.selectExpr(f"sum(bigint(coalesce(octet_length(text), 0)) + {_ROW_BYTES})").first()
     groups = math.ceil((total_bytes or 1) / group_bytes)
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text", f"xxhash64({seed}, doc_id, text) AS row_hash")

@@ -13,7 +13,7 @@ from xxhash import xxh64_intdigest
 from duebook.functions.sql import columns
 from duebook.llm.anchors import HammingCover, linking_edges
 from duebook.llm.documents import ROW_KEY, id_in, keep_only, sized_lookup
-from duebook.llm.workers import ship_package
+from duebook.llm.workers import prepare_workers
 from duebook.operators.components import connected_components
 from duebook.operators.joins import lookup_join
 from duebook.operators.lineage import written
@@ -52,7 +52,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, cover: Hammin
     are. Rows that share an id are not linked by it; if they tie for ``kept``, a hash of the text decides,
     and rows that are repeated in full are marked alike. An empty table gives no rows. Other columns are ignored.
     """
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from duebook.functions.sql import literal
 from duebook.llm.documents import TEXT
-from duebook.llm.workers import ship_package
+from duebook.llm.workers import prepare_workers
 
 PROPOSAL = pa.struct(
     {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string(), "context": pa.string()}
@@ -43,7 +43,7 @@ def proposals(patterns: Sequence[SpanPattern], context_chars: int = 0) -> Column
     characters before and after it. This step is done in Python because Spark's own functions do not
     give the positions of all matches, and overflow the stack on very long ones.
     """
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf(from_arrow_type(pa.list_(PROPOSAL)))
     def propose(texts: pa.Array) -> pa.Array:
@@ -74,7 +74,7 @@ def redact(found: DataFrame) -> DataFrame:
 
     Spans that overlap are replaced as one, under the kind of the first. A null text stays null.
     """
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:

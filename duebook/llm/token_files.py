@@ -32,7 +32,7 @@ from duebook.functions.sql import columns
 from duebook.llm.documents import DOC_ID, TEXT
 from duebook.llm.huffman import CanonicalCode, limited_lengths
 from duebook.llm.tokens import OUTPUT_ID, Vocabulary
-from duebook.llm.workers import binary_values, bounds_of, byte_lengths, flattened, ship_package, stretches
+from duebook.llm.workers import binary_values, bounds_of, byte_lengths, flattened, prepare_workers, stretches
 from duebook.operators.joins import broadcast_if_small
 from duebook.operators.lineage import written
 
@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: Vocabulary, layo
     written, repeated ones too; null ids come last, and equal ids are ordered by the CRC-32 of their
     tokens. An empty table gives a corpus without documents. Other columns are ignored.
     """
-    ship_package()
+    prepare_workers()
     spark = docs.sparkSession
     texts = docs.selectExpr(DOC_ID, f"{TEXT} AS text")
     tokenized = texts.mapInArrow(partial(_tokenize, vocabulary), "doc_id long, ids binary")
@@ -132,7 +132,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit integers. A damaged file fails the job.
     """
-    ship_package()
+    prepare_workers()
     starts = spark.read.parquet(f"{folder}/ranges")
     decoded = _files(spark, folder).mapInArrow(
         _decode_files, "range_no long, doc_id long, start long, n_tokens long, ids binary"

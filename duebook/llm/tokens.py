@@ -12,12 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from duebook.llm.workers import byte_lengths, stretches
+from duebook.llm.workers import BATCH_BYTES, byte_lengths, stretches
 
 # The operators hand ids to their callers as binary values of this type.
 OUTPUT_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 * BATCH_BYTES
 _CALL_BYTES = 64 << 10
 _CACHE_BYTES = 64 << 20
 _PROBE = "It's  a\nprobe, of 12 words\t."
@@ -50,14 +50,20 @@ class Vocabulary:
         The texts must not be null. Each one's ids close with ``end_id``.
         """
         for part in stretches(byte_lengths(texts), _SLICE_BYTES):
-            if self.by_word:
-                words = pc.ascii_split_whitespace(texts[part])
-                lists = _word_cache(self).ids_of(words.flatten())
-                bounds = lists.offsets.take(words.offsets).to_numpy()
-            else:
-                lists = _tokenized(self, texts[part])
-                bounds = lists.offsets.to_numpy()
-            yield part, np.insert(lists.flatten().to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
+            ids, bounds = self._encoded(texts[part])
+            # Arrow's allocator would otherwise hold on to several times what the cache and a slice need.
+            pa.default_memory_pool().release_unused()
+            yield part, ids, bounds
+
+    def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.by_word:
+            words = pc.ascii_split_whitespace(texts)
+            lists = _word_cache(self).ids_of(words.flatten())
+            bounds = lists.offsets.take(words.offsets).to_numpy()
+        else:
+            lists = _tokenized(self, texts)
+            bounds = lists.offsets.to_numpy()
+        return np.insert(lists.flatten().to_numpy(), bounds[1:], self.end_id), bounds + np.arange(len(bounds))
 
 
 class WordCache:

@@ -14,10 +14,20 @@ import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import SparkSession
 
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
-def ship_package() -> None:
-    """Let the workers of the active session import this library, even if it is only on the application's path."""
-    _ship(SparkSession.active().sparkContext)
+
+def prepare_workers() -> None:
+    """Ready the active session for running this package's Python code on whole texts.
+
+    Its workers are sent the library, in case it is only on the application's path. Unless the user has
+    chosen a size for Arrow batches, they are kept small: each is held several times outside the JVM's heap.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    _ship(spark.sparkContext)
 
 
 @cache

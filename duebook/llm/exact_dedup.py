@@ -29,7 +29,8 @@ def duplicate_groups(docs: DataFrame, rounds: int = 3, node_bytes: int = 32 << 2
     any other. Of rows that tie for the smallest id, repeated rows included, exactly one is ``kept``. An
     empty table gives no rows. Other columns are ignored.
     """
-    digested = docs.selectExpr(ROW_KEY, f"{NORMALISED} AS text").selectExpr("*", f"{digest} AS digest")
+    # Were the digest nullable, joining on it would add a filter that computes it a second time.
+    digested = docs.selectExpr(ROW_KEY, f"{NORMALISED} AS text").selectExpr("*", f"coalesce({digest}, X'') AS digest")
     bare = written(digested.drop("text"))
     tallies = merge_equal(bare.selectExpr("*", "'' AS text", "0L AS serial"), rounds, node_bytes)
     shared = written(tallies.where("copies > 1").select("digest"))

@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 
-from duebook.functions.sql import columns
-from duebook.operators.joins import broadcast_if_small, lookup_join
-from duebook.operators.lineage import checkpointed
+from duebook.functions.sql import columns, mapped
+
+# Each stratum gets a model of its own, so more than this many can only be a wrong column.
+MAX_STRATA = 2000
 
-# Each tier is this many times closer to its neighbour than a halving of the sample would be.
-_TIERS_PER_HALVING = 8
+# How many tiers it takes for the share of the rows in one to double.
+_TIERS_PER_DOUBLING = 8
 
 
-def bounded_sample(rows: DataFrame, key: str, budget: int, weight: str = "1", stratum: str = "0") -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, budget: int, weight: str = "1", stratum: str = "''") -> DataFrame:
     """Whole rows, chosen by a hash of ``key``, whose ``weight`` adds up to at most ``budget``.
 
     ``key``, ``weight`` and ``stratum`` are SQL expressions. Every stratum that is not null gets an equal
     share of the budget, and all its rows if they fit. So that no stratum is left out, the first rows
-    drawn from it are taken whatever they weigh.
+    drawn from it are taken whatever they weigh. More than ``MAX_STRATA`` are an error.
 
     The hashes are cut into a few hundred tiers of geometrically growing width. One aggregate weighs
-    the tiers, and the sample is the narrow ones up to the budget. The rows are neither sorted nor shuffled.
+    the tiers, and the sample is a filter for the narrow ones up to the budget. No row is sorted or shuffled.
     """
-    tier = f"int({_TIERS_PER_HALVING} * log2(shiftrightunsigned(xxhash64({key}), 1) + 1D))"
-    drawn = rows.selectExpr("struct(*) AS row", f"{stratum} AS stratum", f"{tier} AS tier", f"{weight} AS weight")
-    drawn = drawn.where("stratum IS NOT NULL")
-    tiers = drawn.groupBy("stratum", "tier").agg(*columns(weight="sum(weight)"))
-    tiers = checkpointed(tiers.selectExpr("*", "sum(weight) OVER (PARTITION BY stratum ORDER BY tier) AS so_far"))
-    strata = tiers.select("stratum").distinct().count()
-    last_tier = f"coalesce(max(if(so_far <= {budget // max(strata, 1)}, tier, NULL)), min(tier))"
-    limits = broadcast_if_small(tiers.groupBy("stratum").agg(*columns(last_tier=last_tier)), strata)
-    return lookup_join(drawn, limits, ["stratum"]).where("tier <= last_tier").select("row.*")
+    tier = f"int({_TIERS_PER_DOUBLING} * log2(shiftrightunsigned(xxhash64({key}), 1) + 1D))"
+    strata = (
+        rows.select(*columns(stratum=stratum, tier=tier, weight=weight))
+        .where("stratum IS NOT NULL")
+        .groupBy("stratum", "tier")
+        .agg(*columns(weight="sum(weight)"))
+        .groupBy("stratum")
+        .agg(*columns(tiers="sort_array(collect_list(struct(tier, weight)))"))
+        .take(MAX_STRATA + 1)
+    )
+    if len(strata) > MAX_STRATA:
+        raise ValueError(f"{stratum} has more than {MAX_STRATA} values")
+    last_tiers = {}
+    for name, tiers in strata:
+        fitting = sum(so_far * len(strata) <= budget for so_far in accumulate(row.weight for row in tiers))
+        last_tiers[name] = tiers[max(fitting - 1, 0)].tier
+    return rows.where(f"{tier} <= {mapped(stratum, last_tiers)}" if strata else "false")

@@ -40,9 +40,10 @@ class LanguageModels:
         """The bits that each whole text (row) takes in each language (column)."""
         bits = np.zeros((len(texts), len(self.trees)))
         for part, grams, bounds in _sliced_grams(texts, self.order):
-            # Texts repeat few grams many times, so each is looked up once.
+            # Texts repeat few grams many times, so each is looked up once; in order, that is faster still.
             coded = pa.array(grams).dictionary_encode()
-            distinct, places = coded.dictionary.to_numpy(), coded.indices.to_numpy().astype(np.intp)
+            distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+            places = ranks[coded.indices.to_numpy()]
             filled = np.flatnonzero(np.diff(bounds))
             for column, tree in enumerate(self.trees.values()):
                 per_byte = tree.code_lengths(distinct)[places]

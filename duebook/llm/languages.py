@@ -106,7 +106,10 @@ def keep_languages(
     """The rows, with all their own columns, that are in a ``wanted`` language (by default any that was learned).
 
     Rows are rejected if ``identify_languages`` gives them another language, none, or less than ``min_score``.
+    If no language was learned and none is asked for, nothing can be judged: only texts without a letter go.
     """
+    if not models.trees and wanted is None:
+        return docs.where(_HAS_LETTER)
     judged = identify_languages(docs.selectExpr("struct(*) AS row", "text"), models)
     accepted = F.col("language.name").isin(list(models.trees if wanted is None else wanted))
     return judged.where(accepted & (F.col("language.score") >= min_score)).select("row.*")

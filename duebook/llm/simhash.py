@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import islice, repeat
+import re
+from itertools import chain, islice, repeat, tee
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ HASH_SEED = 42
 
 # Few enough for the votes on a bit to fit in 16 bits.
 _VOTERS_AT_ONCE = 1 << 15
+# A long text is split into words a megabyte at a time, as they take ten times its memory.
+_WHOLE_WORDS = re.compile(rb"(?s).{1,1000000}\S*")
 
 
 def fingerprint(text: bytes, shingle_words: int = 3) -> int:
@@ -30,8 +33,10 @@ def fingerprint(text: bytes, shingle_words: int = 3) -> int:
     A to Z are lower-cased, and ASCII white space parts the words. A shingle is hashed with XXH64 each
     time that it occurs. Fewer words than a shingle holds make one shingle, and none make fingerprint 0.
     """
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(islice(words, first, None) for first in range(min(shingle_words, len(words))))))
+    words = chain.from_iterable(part[0].lower().split() for part in _WHOLE_WORDS.finditer(text))
+    first = list(islice(words, shingle_words))
+    shifted = (islice(copy, shift, None) for shift, copy in enumerate(tee(chain(first, words), len(first))))
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(HASH_SEED)), "<u8")
     votes = np.zeros(64, np.int64)
     for start in range(0, len(hashes), _VOTERS_AT_ONCE):

@@ -83,7 +83,9 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _pack_group(pa.Table.from_batches(batches), dtype, capacity, pad_id)
 
-    return dealt.groupBy("group_no").applyInArrow(pack, _SEQUENCES)
+    # The groups are equally large, so dealing them out in turn balances the tasks better than a hash does.
+    tasks = min(groups, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return dealt.repartitionById(tasks, "group_no").groupBy("group_no").applyInArrow(pack, _SEQUENCES)
 
 
 def _cut(vocabulary: Vocabulary, capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

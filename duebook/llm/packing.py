@@ -88,6 +88,16 @@ def pack_documents(
     return dealt.repartitionById(tasks, "group_no").groupBy("group_no").applyInArrow(pack, _SEQUENCES)
 
 
+def pieces_of(sequences: DataFrame) -> DataFrame:
+    """One row per piece, with the ``ids`` that its sequence holds at its place and their checksum ``ids_crc32``."""
+    width = OUTPUT_ID.itemsize
+    return (
+        sequences.selectExpr("sequence_id", "ids AS all_ids", "inline(pieces)")
+        .selectExpr("*", f"substring(all_ids, int({width} * offset + 1), int({width} * length)) AS ids")
+        .selectExpr("doc_id", "start", "length", "crc32(ids) ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
+    )
+
+
 def _cut(vocabulary: Vocabulary, capacity: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     seen: Counter[int] = Counter()
     task = TaskContext.get().partitionId()

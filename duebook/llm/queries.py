@@ -17,12 +17,12 @@ from duebook.llm.exact_dedup import duplicate_groups
 from duebook.llm.languages import LanguageModels, identify_languages, train_language_models
 from duebook.llm.mixing import Recipe, plan_mix
 from duebook.llm.neighbours import build_index, nearest_neighbours
-from duebook.llm.packing import pack_documents
+from duebook.llm.packing import pack_documents, pieces_of
 from duebook.llm.personal_data import CORE_RECOGNIZERS, find_personal_data
 from duebook.llm.simhash import near_duplicate_groups
 from duebook.llm.spans import SpanPattern
 from duebook.llm.token_files import read_token_files, write_token_files
-from duebook.llm.tokens import OUTPUT_ID, Vocabulary
+from duebook.llm.tokens import Vocabulary
 from duebook.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, label_by_lists, train_url_classifier
 from duebook.operators.lineage import scratch_path
 
@@ -54,14 +54,6 @@ def standard_language_models(docs: DataFrame) -> LanguageModels:
     return train_language_models(docs.where(f"NOT {HELD_OUT}"))
 
 
-def piece_report(sequences: DataFrame) -> DataFrame:
-    """One row per packed piece, with a checksum of the ids that its sequence really holds at its place."""
-    width = OUTPUT_ID.itemsize
-    checksum = f"crc32(substring(ids, int({width} * offset + 1), int({width} * length))) AS ids_crc32"
-    pieces = sequences.selectExpr("sequence_id", "ids", "inline(pieces)")
-    return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
-
-
 def token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as Huffman-coded token files, and give each one's place and checksum as read back."""
     corpus = scratch_path(spark, "tokens")
@@ -82,7 +74,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return piece_report(pack_documents(read_table(spark, folder, "documents"), standard_vocabulary(), SEQUENCE_TOKENS))
+    sequences = pack_documents(read_table(spark, folder, "documents"), standard_vocabulary(), SEQUENCE_TOKENS)
+    return pieces_of(sequences).drop("ids")
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns of the
-documents; the last returns where each piece of a document lies in the sequences. The operators'
-docstrings in ``duebook.llm`` give the details. In every stage an empty table gives no rows, very long
-texts are processed whole, and extra columns are never mistaken for the stage's own.
+documents; the last returns the token ids of each piece of a document, and its place in a sequence. The
+operators' docstrings in ``duebook.llm`` give the details. In every stage an empty table gives no rows,
+very long texts are processed whole, and extra columns are never mistaken for the stage's own.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from duebook.llm import queries
 from duebook.llm.exact_dedup import drop_duplicates
 from duebook.llm.languages import keep_languages
 from duebook.llm.mixing import mix_sources
-from duebook.llm.packing import pack_documents
+from duebook.llm.packing import pack_documents, pieces_of
 from duebook.llm.simhash import drop_near_duplicates
 from duebook.operators.lineage import written
 
@@ -22,8 +22,8 @@ from duebook.operators.lineage import written
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are clearly in one of the corpus's languages.
 
-    Texts that are null, have no letter or fit several languages alike go, and all do if no row names a
-    language to learn. A null in any other column rejects nothing, and repeated rows share their fate.
+    Texts that are null, have no letter or fit several languages alike go. A null in any other column
+    rejects nothing, even if no row names a language to learn, and repeated rows share their fate.
     """
     return keep_languages(docs, queries.standard_language_models(docs))
 
@@ -54,7 +54,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row, also copies and those without an id. A null or empty text is just the end id."""
-    return queries.piece_report(pack_documents(docs, queries.standard_vocabulary(), queries.SEQUENCE_TOKENS))
+    return pieces_of(pack_documents(docs, queries.standard_vocabulary(), queries.SEQUENCE_TOKENS))
 
 
 STAGES = [

@@ -18,12 +18,9 @@ def stage_results(spark, docs) -> list[list]:
 
 
 def assert_all_packed(mixed: list, pieces: list) -> None:
-    expected, packed = Counter(), Counter()
-    for doc in mixed:
-        expected[doc.doc_id] += len(plain_ids(queries.standard_vocabulary(), doc.text))
-    for piece in pieces:
-        packed[piece.doc_id] += piece.length
-    assert packed == expected
+    vocabulary = queries.standard_vocabulary()
+    expected = Counter((doc.doc_id, token) for doc in mixed for token in plain_ids(vocabulary, doc.text))
+    assert Counter((piece.doc_id, token) for piece in pieces for token in memoryview(piece.ids).cast("I")) == expected
 
 
 def test_each_stage_takes_effect(spark):

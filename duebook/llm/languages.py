@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 _LETTER = r"\p{L}"
 _HAS_LETTER = f"text RLIKE {literal(_LETTER)}"
 _SLICE_BYTES = 1 << 19
+_PLAIN_BITS = 8
 _SPACE = ord(" ")
 # Digits and punctuation say little about a language, so every ASCII byte but the letters reads as a space.
 _FOLDED = np.array([byte if byte > 127 or chr(byte) in string.ascii_letters else _SPACE for byte in range(256)], "u1")
@@ -38,8 +39,23 @@ class LanguageModels:
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
         """The bits that each whole text (row) takes in each language (column)."""
-        bits = np.zeros((len(texts), len(self.trees)))
+        return self._with_plain_lengths(texts)[:, :-1]
+
+    def posteriors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's best language, by its place in ``trees``, and the probability that the text is in it.
+
+        Plain bytes compete as one more language. So a text that no model compresses, such as one in another
+        script, scores about 0, however clearly one model is the least bad.
+        """
+        bits = self._with_plain_lengths(texts)
+        odds = np.exp2(bits.min(axis=1, keepdims=True) - bits)
+        return bits[:, :-1].argmin(axis=1), odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+
+    def _with_plain_lengths(self, texts: pa.Array) -> np.ndarray:
+        """The code lengths, and in a last column the bits that the same bytes take without any model."""
+        bits = np.zeros((len(texts), len(self.trees) + 1))
         for part, grams, bounds in _sliced_grams(texts, self.order):
+            bits[part, -1] += _PLAIN_BITS * np.diff(bounds)
             # Texts repeat few grams many times, so each is looked up once; in order, that is faster still.
             coded = pa.array(grams).dictionary_encode()
             distinct, ranks = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
@@ -76,7 +92,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Add ``language``: a struct of the best language's ``name`` and its posterior probability as ``score``.
 
     Only the text is read, all of it, in lower case and with each run of digits, punctuation and white
-    space as one space. Nothing is shuffled.
+    space as one space. A text unlike all the languages scores about 0. Nothing is shuffled.
 
     A text that is null or has no letter, and any text if no language was learned, gets ``und`` with score
     0. Very long texts are coded in slices with the same result. A tie goes to the first name. Every row
@@ -92,9 +108,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
         best, scores = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
         if shared.value.trees:
             known = texts.is_valid().to_numpy(zero_copy_only=False)
-            bits = shared.value.code_lengths(texts)[known]
-            best[known] = bits.argmin(axis=1)
-            scores[known] = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
+            best[known], scores[known] = (values[known] for values in shared.value.posteriors(texts))
         return pa.StructArray.from_arrays([pa.array(names).take(best), scores], ["name", "score"])
 
     return docs.withColumn("language", identify(F.expr(f"if({_HAS_LETTER}, {TEXT}, NULL)")))

@@ -21,6 +21,38 @@ DOUBT_WORDS = ("build", "dummy", "invoice", "isbn", "order", "pedido", "sample",
 _CARD_WORDS = ("amex", "card", "carte", "cartão", "credit", "debit", "karte", "mastercard", "tarjeta", "visa")
 _PHONE_WORDS = ("call", "celular", "fax", "mobile", "phone", "tel", "telefon", "telefone", "teléfono", "téléphone")
 _HOST_WORDS = ("address", "client", "host", "ip", "login", "server")
+_CPF_WORDS = ("cpf", "contribuinte", "titular")
+_CNPJ_WORDS = ("cnpj", "empresa", "mei")
+
+# The lengths of IBANs, and the countries that use each (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# Only its country tells where an IBAN ends and the next word begins.
+_IBAN = "|".join(
+    rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}} ?[A-Z0-9]{{{rest + 1}}}"
+    for length, countries in _IBAN_COUNTRIES.items()
+    for groups, rest in [divmod(length - 5, 4)]
+)
+_HEXTETS = r"\p{XDigit}+(?::\p{XDigit}+)"
+_IPV6 = rf"{_HEXTETS}{{7}}|(?:{_HEXTETS}*)?::{_HEXTETS}*"
 
 _DIGITS = digits_of("span.value")
 _UNSPACED = "replace(span.value, ' ', '')"
@@ -73,9 +105,9 @@ CORE_RECOGNIZERS = (
 FURTHER_RECOGNIZERS = (
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-        hint=r"[A-Z]{2}[0-9]{2}",
-        check=f"length({_UNSPACED}) BETWEEN 15 AND 34 AND {passes_mod_97(_UNSPACED)}",
+        rf"(?i)\b(?=[A-Z]{{2}}[0-9])(?:{_IBAN})\b",
+        hint=r"\b[A-Za-z]{2}[0-9]{2}",
+        check=passes_mod_97(_UNSPACED),
         score=0.85,
         support=("account", "banco", "bank", "compte", "conta", "cuenta", "iban", "konto"),
     ),
@@ -85,7 +117,7 @@ FURTHER_RECOGNIZERS = (
         hint=r"[0-9]{3}",
         check=passes_mod_11(_DIGITS, length=11, top_weight=11),
         score=0.7,
-        support=("cpf", "contribuinte", "titular"),
+        support=_CPF_WORDS,
     ),
     Recognizer(
         "cnpj",
@@ -93,7 +125,40 @@ FURTHER_RECOGNIZERS = (
         hint=r"[0-9]{3}",
         check=passes_mod_11(_DIGITS, length=14, top_weight=9),
         score=0.7,
-        support=("cnpj", "empresa", "mei"),
+        support=_CNPJ_WORDS,
+    ),
+    Recognizer(
+        "bare_cpf",
+        r"\b[0-9]{11}\b",
+        hint=r"[0-9]{11}",
+        check=passes_mod_11("span.value", length=11, top_weight=11),
+        score=0.3,
+        support=_CPF_WORDS,
+    ),
+    Recognizer(
+        "bare_cnpj",
+        r"\b[0-9]{14}\b",
+        hint=r"[0-9]{11}",
+        check=passes_mod_11("span.value", length=14, top_weight=9),
+        score=0.3,
+        support=_CNPJ_WORDS,
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!:?\w)",
+        hint=r":[0-9A-Fa-f]{0,4}:",
+        check=f"span.value RLIKE '[0-9]' AND {matches('span.value', _IPV6)}",
+        score=0.4,
+        support=(*_HOST_WORDS, "ipv6"),
+    ),
+    # A card number that runs on into its expiry date or security code.
+    Recognizer(
+        "run_on_card",
+        r"(?<![0-9][ -]?)[0-9]{4}(?:[ -]?[0-9]{4}){3}(?= [0-9])",
+        hint=r"[0-9]{4} [0-9]",
+        check=passes_luhn(_DIGITS),
+        score=0.3,
+        support=_CARD_WORDS,
     ),
     Recognizer(
         "short_card",

@@ -73,6 +73,23 @@ def test_checksums_confirm_and_context_decides(spark):
     assert {text: [(span.kind, span.score) for span in spans] for text, spans in zip(cases, found)} == cases
 
 
+def test_spans_end_where_their_data_ends(spark):
+    cases = {
+        "IBAN BE68 5390 0754 7034 BIC GKCCBEBB": "IBAN [IBAN] BIC GKCCBEBB",
+        "pay ES91 2100 0418 4502 0005 1332 100 EUR": "pay [IBAN] 100 EUR",
+        "NO93 8601 1117 947 BE68 5390 0754 7034": "[IBAN] [IBAN]",
+        "iban: de89370400440532013000.": "iban: [IBAN].",
+        "card 4111 1111 1111 1111 12/27": "card [RUN_ON_CARD] 12/27",
+        "cpf 52998224725, cnpj 11222333000181": "cpf [BARE_CPF], cnpj [BARE_CNPJ]",
+        "host 2001:db8:85a3::8a2e:370:7334: down": "host [IPV6]: down",
+        "IPv6 2001:db8:0:0:0:0:2:1": "IPv6 [IPV6]",
+    }
+    harmless = ["52998224725", "cpf 52998224726", "card 4111 1111 1111 1112 13/27", "login 12:30:45", "host add::face"]
+    cases |= dict(zip(harmless, harmless))
+    redacted = redact(find_personal_data(documents(spark, enumerate(cases))))
+    assert tuples(redacted, "doc_id", "text") == list(enumerate(cases.values()))
+
+
 def test_very_long_runs_are_read_to_their_end(spark):
     runs = ["a" * 10**6, "7" * 10**6, "1 " * 10**6, "+1" + "(" * 10**6, "999." * 10**5, "@" * 10**6]
     found = spans_in(spark, [f"{run}\nx@y.z" for run in runs] + ["x@y" + ".z" * 10**5])

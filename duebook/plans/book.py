@@ -22,7 +22,7 @@ from duebook.macro.lookups import indicator_timeline
 from duebook.news.collect import NewsPolicy, all_news
 from duebook.news.windows import sentiment_calendar
 from duebook.news.word_lists import WordLists
-from duebook.operators.lineage import checkpointed, written
+from duebook.operators.lineage import checkpointed, scratch_path, written
 from duebook.operators.parallel import side_by_side
 from duebook.risk.features import with_features
 from duebook.risk.jobs import latest_scores
@@ -30,6 +30,7 @@ from duebook.risk.node_forest import NodeForest
 from duebook.risk.scoring import SCORE_COLUMNS, with_scores
 from duebook.segments.model import SegmentModel
 from duebook.segments.profiles import profile_payers
+from duebook.sources.buckets import Buckets
 from duebook.sources.raw import RawInputs
 from duebook.sources.warehouse import TableSpec, Warehouse
 
@@ -81,8 +82,11 @@ class Book:
 
     def _pin(self, part: str) -> None:
         rows = getattr(self, part)
+        if part == "receivables":
+            buckets = Buckets.as_shuffled(rows.sparkSession, tables.RECEIVABLES.bucket_key)
+            self.receivables = buckets.write(rows, scratch_path(rows.sparkSession, part))
         # The calendar is always computed as soon as it is asked for.
-        if part != "calendar":
+        elif part != "calendar":
             setattr(self, part, checkpointed(rows) if part in _SMALL_PARTS else written(rows))
         self._pinned.add(part)
 

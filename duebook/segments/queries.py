@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.sql import literal
+from duebook.operators.lineage import written
 from duebook.operators.parallel import side_by_side
 from duebook.plans.book import RawBook, start_of
 from duebook.segments import naming, segmentation
@@ -31,7 +32,7 @@ def payer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def payer_profile_at_issue(spark: SparkSession, folder: str) -> DataFrame:
     """Each receivable with its payer's behaviour as it stood on the issue date, for scoring without hindsight."""
-    return with_profile_at_issue(RawBook(spark, folder).pin("receivables").receivables).select(
+    return with_profile_at_issue(written(RawBook(spark, folder).receivables)).select(
         "id_boleto",
         "id_pagador",
         "prior_count",

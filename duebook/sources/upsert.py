@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from duebook.functions.sql import columns, struct
-from duebook.sources.warehouse import Batch, Table
+from duebook.sources.warehouse import Batch, Draft, Table
 
 MAX_CHANGE_PARTS = 12
 
@@ -58,16 +58,20 @@ class KeyedTable:
 
     def stage(self, changes: DataFrame) -> Draft:
         """The first half of a merge: write the changes without showing them to readers."""
-        return self.table.draft(self.combine(changes))
+        return self.table.draft_changes(self.combine(changes))
 
     def commit(self, staged: Draft, batch: Batch | None = None, **notes: object) -> None:
         """The second half of a merge. When changes have piled up, they are folded into one part first."""
         parts = [*self.table.parts(), staged.part]
         if len(parts) > 1 + MAX_CHANGE_PARTS:
-            kept = [] if self._mostly_changes(parts) else parts[:1]
-            parts = [*kept, self.stage(self.table.read_parts(parts[len(kept) :])).part]
+            parts = self._folded(parts)
         self.table.publish(parts, batch, revision=staged.part, **notes)
 
+    def _folded(self, parts: Sequence[str]) -> list[str]:
+        if self._mostly_changes(parts):
+            return [self.table.draft(self.combine(self.table.read_parts(parts))).part]
+        return [parts[0], self.stage(self.table.read_parts(parts[1:])).part]
+
     def _mostly_changes(self, parts: Sequence[str]) -> bool:
         return self.table.size(parts[1:]) >= REWRITE_SHARE * self.table.size(parts[:1])
 

@@ -24,11 +24,14 @@ from pyspark.sql.types import StructType
 from duebook.operators.lineage import scratch_path
 from duebook.operators.parallel import side_by_side
 from duebook.operators.small import local_frame
+from duebook.sources.buckets import Buckets
 from duebook.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 _PUBLISHING = threading.Lock()
+# In the name of a bucketed part, this precedes the number of its buckets.
+_BUCKETS_MARK = "-buckets-"
 
 
 class Journal:
@@ -58,11 +61,16 @@ class Journal:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """The name of a stored table and its declared columns, as DDL. Tables with one ``journal`` can change together."""
+    """The name of a stored table and its declared columns, as DDL. Tables with one ``journal`` can change together.
+
+    A table with a ``bucket_key`` is stored in as many buckets as the one that it is ``joined_to`` has, if any.
+    """
 
     name: str
     schema: str
     journal: str = "book"
+    bucket_key: str | None = None
+    joined_to: TableSpec | None = None
 
 
 @dataclass(frozen=True)
@@ -199,6 +207,8 @@ class Table:
         spark = self.warehouse.spark
         if not parts:
             return local_frame(spark, [], self.spec.schema)
+        if buckets := self._buckets_of(parts):
+            return buckets.read(spark, f"{self._folder.path}/{parts[0]}", self.spec.schema)
         return spark.read.schema(self.spec.schema).parquet(*(f"{self._folder.path}/{p}" for p in parts))
 
     def read(self) -> DataFrame:
@@ -209,12 +219,35 @@ class Table:
         return self.read_parts(self.parts())
 
     def draft(self, rows: DataFrame, **notes: object) -> Draft:
-        """Write the declared columns of ``rows`` without showing them to readers."""
-        fields = StructType.fromDDL(self.spec.schema)
+        """Write the declared columns of ``rows`` as the table's next content, without showing them to readers."""
+        if not self.spec.bucket_key:
+            return replace(self.draft_changes(rows), notes=notes)
         part, path = self._folder.new_subfolder()
-        typed = (f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
-        rows.selectExpr(*typed).write.parquet(path)
-        return Draft(self, part, self.read_parts([part]), notes)
+        buckets = self._next_buckets()
+        suffix = f"{_BUCKETS_MARK}{buckets.count}"
+        return Draft(self, part + suffix, buckets.write(self._declared(rows), path + suffix), notes)
+
+    def draft_changes(self, rows: DataFrame) -> Draft:
+        """Like ``draft`` for rows that will be added to the content. They are too few to be worth bucketing."""
+        part, path = self._folder.new_subfolder()
+        self._declared(rows).write.parquet(path)
+        return Draft(self, part, self.read_parts([part]))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        fields = StructType.fromDDL(self.spec.schema)
+        return rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
+
+    def _buckets_of(self, parts: Sequence[str]) -> Buckets | None:
+        """The buckets, if these are a single part that has some."""
+        count = parts[0].partition(_BUCKETS_MARK)[2] if len(parts) == 1 else ""
+        return Buckets(self.spec.bucket_key, int(count)) if count else None
+
+    def _next_buckets(self) -> Buckets:
+        if self.spec.joined_to:
+            partner = self.warehouse.table(self.spec.joined_to)
+            if buckets := self._buckets_of(partner.parts()[:1]):
+                return buckets
+        return Buckets.as_shuffled(self.warehouse.spark, self.spec.bucket_key)
 
     def empty_draft(self) -> Draft:
         return self.draft(self.read_parts([]))

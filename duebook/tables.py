@@ -12,25 +12,34 @@ _SCORE = "vl_probabilidade_inadimplencia decimal(5,4), st_faixa_risco string, ds
 _FILE_RECORD = "file_id bigint, received_at timestamp_ntz, record_no int"
 _REJECTED = "unreadable string, failed_rules string"
 
-# The six tables of the model.
+# The six tables of the model. The three with a row per receivable share their buckets, and so join without a shuffle.
 
 COMPANIES = TableSpec(
     "companies",
     "id_empresa string, cd_cnae string, sg_uf string, "
     "vl_score_materialidade decimal(10,2), vl_score_quantidade decimal(10,2)",
 )
-RECEIVABLES = TableSpec("receivables", f"{_RECEIVABLE}, action string, update_id bigint, changed_at timestamp_ntz")
+RECEIVABLES = TableSpec(
+    "receivables", f"{_RECEIVABLE}, action string, update_id bigint, changed_at timestamp_ntz", bucket_key="id_boleto"
+)
 INDICATORS = TableSpec("indicators", f"id_macro_economia bigint, {_INDICATOR}")
 NEWS = TableSpec(
     "news",
     "id_noticia bigint, ds_setor string, tx_titulo string, vl_sentimento decimal(5,2), "
     "dt_publicacao timestamp_ntz, tx_link string, file_id bigint, pos int",
 )
-PREDICTIONS = TableSpec("predictions", f"id_boleto string, dt_processamento timestamp_ntz, {_SCORE}, update_id bigint")
+PREDICTIONS = TableSpec(
+    "predictions",
+    f"id_boleto string, dt_processamento timestamp_ntz, {_SCORE}, update_id bigint",
+    bucket_key="id_boleto",
+    joined_to=RECEIVABLES,
+)
 SEGMENTS = TableSpec(
     "segments",
     "id_boleto string, id_pagador string, dt_processamento timestamp_ntz, "
     "nr_cluster int, ds_perfil string, flag_anomalia int",
+    bucket_key="id_boleto",
+    joined_to=RECEIVABLES,
 )
 
 RISK_MODEL = TableSpec("risk_model", SCHEMAS["risk_trees"])

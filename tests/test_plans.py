@@ -7,7 +7,7 @@ import pytest
 from duebook import tables
 from duebook.plans.book import RawBook
 from duebook.plans.catalog import ready_made_queries
-from duebook.reporting.queries import dash_trend_terms
+from duebook.reporting.queries import dash_trend_terms, report_view
 from duebook.segments.queries import payer_profile_at_issue
 from duebook.streaming.receivables import already_scored
 from tests.helpers import data_folder, physical_plan, settings
@@ -38,6 +38,12 @@ def test_payer_history_reuses_the_shuffled_receivables(spark, folder):
     assert physical_plan(rows).count("FileScan parquet [id_boleto") == 1
 
 
+def test_the_report_joins_scores_and_segments_without_a_shuffle(spark, folder):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(report_view(spark, folder))
+    assert plan.count("Bucketed: true") == 3 and "Exchange hashpartitioning" not in plan
+
+
 def test_top_terms_are_cut_before_they_meet_in_one_task(spark, folder):
     plan = physical_plan(dash_trend_terms(spark, folder))
     assert re.search("WindowGroupLimit .* Partial", plan)

@@ -11,17 +11,19 @@ from duebook.operators.validation import DataQualityError, require_known, requir
 from duebook.sources import upsert
 from duebook.sources.upsert import KeyedTable
 from duebook.sources.warehouse import Batch, TableSpec, Warehouse
-from tests.helpers import tuples
+from tests.helpers import physical_plan, settings, tuples
 
 COUNTS = TableSpec("counts", "id bigint, n bigint")
+PARENTS = TableSpec("parents", COUNTS.schema, bucket_key="id")
+CHILDREN = TableSpec("children", COUNTS.schema, bucket_key="id", joined_to=PARENTS)
 
 
 def ones(spark, *bounds):
     return spark.range(*bounds, numPartitions=1).selectExpr("id", "1L AS n")
 
 
-def counters(warehouse):
-    return KeyedTable(warehouse.table(COUNTS), ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+def counters(warehouse, spec=COUNTS):
+    return KeyedTable(warehouse.table(spec), ["id"], lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
 
 
 def test_drafts_are_invisible_and_readers_keep_their_version(spark, warehouse):
@@ -66,6 +68,36 @@ def test_keyed_table_is_the_same_before_and_after_folding(spark, warehouse, monk
     assert (base in keyed.table.parts()) == (base_rows > 3), "a large table is not rewritten for small changes"
 
 
+def test_tables_written_under_other_settings_still_join_without_a_shuffle(spark, tmp_path):
+    root, listed = str(tmp_path / "it's 100% new"), spark.catalog.listTables()
+    for spec, partitions, rows in ((PARENTS, "5", 100), (CHILDREN, "3", 2)):
+        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            Warehouse(spark, root).table(spec).replace(ones(spark, rows))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        parents, children = (Warehouse(spark, root).table(spec).read() for spec in (PARENTS, CHILDREN))
+        joined = parents.join(children, "id", "left")
+        assert tuples(joined) == [(key, 1, 1 if key < 2 else None) for key in range(100)]
+    assert "Exchange" not in physical_plan(joined)
+    assert len(parents.inputFiles()) == 5 and spark.catalog.listTables() == listed
+
+
+def test_a_union_of_bucketed_tables_is_grouped_rightly(spark, warehouse):
+    parents, children = (warehouse.table(spec).replace(ones(spark, 20)) for spec in (PARENTS, CHILDREN))
+    assert tuples(parents.union(children).groupBy("id").count()) == [(key, 2) for key in range(20)]
+
+
+def test_changes_are_not_bucketed_until_the_table_is_rewritten(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_CHANGE_PARTS", 1)
+    keyed = counters(warehouse, PARENTS)
+    keyed.table.empty_draft().publish()
+    assert keyed.read().count() == 0
+    keyed.merge(ones(spark, 50))
+    assert len(keyed.table.read_parts(keyed.table.parts()[1:]).inputFiles()) == 1
+    keyed.merge(ones(spark, 50))
+    assert tuples(keyed.read()) == [(key, 2) for key in range(50)]
+    assert "Exchange" not in physical_plan(keyed.read().groupBy("id").count())
+
+
 def test_key_checks(spark):
     parents = spark.range(3)
     require_one_each(spark.range(3), parents, "id", "rows")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 from statistics import median
@@ -17,6 +17,7 @@ from duebook.functions.sql import literal, matches
 from duebook.llm.automata import SIGNIFICANCE, Automaton, infer_automaton
 from duebook.llm.sampling import bounded_sample
 from duebook.llm.spans import PROPOSAL, SpanPattern, confirmed, proposals
+from duebook.llm.token_shapes import TOKEN_SHAPES, examples_of
 from duebook.operators.lineage import written
 
 RULES = (
@@ -40,15 +41,27 @@ _SCORED = pa.struct([*PROPOSAL, ("format", pa.string()), ("score", pa.float64())
 
 @dataclass(frozen=True)
 class Format:
-    """What the credentials with one ``label`` look like, and the bits per symbol that a typical one costs."""
+    """What the credentials with one ``label`` look like, their lengths, and the bits per symbol of a typical one."""
 
     label: str
     automaton: Automaton
     typical_bits: float
+    shortest: int
+    longest: int
+
+    @classmethod
+    def inferred(cls, label: str, examples: Sequence[str], significance: float = SIGNIFICANCE) -> Format:
+        automaton, lengths = infer_automaton(examples, significance), list(map(len, examples))
+        return cls(label, automaton, median(map(automaton.bits_per_symbol, examples)), min(lengths), max(lengths))
 
     def score(self, value: str) -> float:
-        """The value's likelihood per symbol over that of a typical credential, at most 1."""
-        return min(1.0, 2 ** (self.typical_bits - self.automaton.bits_per_symbol(value)))
+        """The value's likelihood per symbol over that of a typical credential, at most 1.
+
+        Merged states form loops, which fit any length. So the score also falls with the square of the factor
+        by which the value is shorter or longer than all the examples.
+        """
+        length_fit = min(1.0, len(value) / self.shortest, self.longest / len(value)) ** 2
+        return length_fit * min(1.0, 2 ** (self.typical_bits - self.automaton.bits_per_symbol(value)))
 
 
 def credentials_by_rule(docs: DataFrame) -> DataFrame:
@@ -72,11 +85,12 @@ def infer_formats(
     examples = defaultdict(list)
     for label, value in sample.collect():
         examples[label].append(value)
-    automata = {label: infer_automaton(examples[label], significance) for label in sorted(examples)}
-    return [
-        Format(label, automaton, median(map(automaton.bits_per_symbol, examples[label])))
-        for label, automaton in automata.items()
-    ]
+    return [Format.inferred(label, examples[label], significance) for label in sorted(examples)]
+
+
+def published_formats(shapes: Mapping[str, str] = TOKEN_SHAPES, examples: int = 300) -> list[Format]:
+    """One format for each shape, inferred from random ``examples``, for tokens that a corpus labels too seldom."""
+    return [Format.inferred(label, examples_of(shape, examples)) for label, shape in shapes.items()]
 
 
 def find_secrets(docs: DataFrame, formats: Sequence[Format], threshold: float = 0.6) -> DataFrame:

@@ -79,9 +79,9 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets: what the rules find, and other tokens in the formats of what they find anywhere."""
+    """Each document's secrets: what the rules find, and other tokens in the same formats or in published ones."""
     docs = read_table(spark, folder, "documents")
-    formats = credentials.infer_formats(credentials.credentials_by_rule(docs))
+    formats = credentials.infer_formats(credentials.credentials_by_rule(docs)) + credentials.published_formats()
     return _span_report(credentials.find_secrets(docs, formats), credentials.RULES)
 
 

@@ -10,7 +10,8 @@ import pytest
 
 from duebook.llm import queries
 from duebook.llm.automata import infer_automaton
-from duebook.llm.credentials import credentials_by_rule, find_secrets, infer_formats
+from duebook.llm.credentials import credentials_by_rule, find_secrets, infer_formats, published_formats
+from duebook.llm.token_shapes import TOKEN_SHAPES, examples_of
 from duebook.operators.small import local_frame
 from tests.helpers import data_folder, physical_plan, tuples
 from tests.llm.corpus import documents, odd_documents, prose, sample_rows
@@ -81,6 +82,20 @@ def test_other_long_tokens_are_left_alone(spark, formats):
     assert spans_in(spark, texts, formats) == [[]] * len(texts)
 
 
+def test_published_formats_need_no_example_in_the_corpus(spark):
+    cases = [(label, value) for label, shape in TOKEN_SHAPES.items() for value in examples_of(shape, 100, seed=7)]
+    found = spans_in(spark, [f"use {value} here" for _, value in cases], published_formats())
+    kinds = [[kind for kind, *_ in spans] for spans in found]
+    hits = Counter(label for (label, _), own in zip(cases, kinds) if own == [f"like_{label}"])
+    assert min(hits[label] for label in TOKEN_SHAPES) >= 90
+
+
+def test_a_known_prefix_is_not_enough_at_another_length(spark):
+    blob = examples_of("ghp_{base62:5000}", 1)
+    texts = ["npm_config_cache2", "npm_package_version2", "SG.Report-2024-final", "ghp_yourtokenhere123", *blob]
+    assert spans_in(spark, texts, published_formats()) == [[]] * len(texts)
+
+
 def test_rules_match_plain_expressions_on_tangled_text(spark):
     draw = random.Random(4)
     parts = [*"=: \"'-é😀\n", "token", "API_key", "ſecret", "PassWd", "AKIA", "0123456789", "abcdef", "ABCDEFGH", "x"]

@@ -13,14 +13,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duebook.functions.sql import columns
 from duebook.llm.vantage_tree import Search, VantageTree
 from duebook.llm.workers import prepare_workers
-from duebook.operators.lineage import written
+from duebook.operators.lineage import scratch_path, written
 
 _FINITE = "x IS NOT NULL AND NOT isnan(x) AND abs(x) <> double('inf')"
 _USABLE = f"id IS NOT NULL AND forall(vector, x -> {_FINITE}) AND exists(vector, x -> x <> 0)"
+_FOUND = "query_id long, query_no long, vec_id long, score double"
+_RANK = "row_number() OVER (PARTITION BY query_id, query_no ORDER BY score DESC, vec_id) AS rank"
 
 
 @dataclass(frozen=True)
@@ -52,35 +55,46 @@ def build_index(vectors: DataFrame, shard_bytes: int = 8 << 20, leaf_size: int =
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 5, relaxation: float = 2.0, block_bytes: int = 1 << 20
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 5,
+    relaxation: float = 2.0,
+    block_bytes: int = 1 << 20,
+    blocks_per_pass: int = 32,
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``.
 
     ``relaxation`` 1 is an exact search. A larger factor prunes more, and the i-th neighbour found is then
-    at most that many times as far as the true one. Blocks of about ``block_bytes`` of queries visit every
-    shard, which answers with its own best ``k``; a task holds one shard and one block at a time.
+    at most that many times as far as the true one.
+
+    A hash deals the distinct queries into blocks of about ``block_bytes``, and ``blocks_per_pass`` of them are
+    broadcast for each scan of the index. More queries thus mean more passes, never a larger broadcast. The
+    trees are searched where they are read, by one block at a time, and only each task's best ``k`` for a
+    query are shuffled. Every pass is stored before the next begins, so a lost executor repeats part of one.
 
     Queries are usable under the same terms as indexed rows. A query's candidates are the vectors of its
     length, but not those with its own id; if they are fewer than ``k``, it gets them all. Ties go to the
     smaller ``vec_id``. Different queries under one id are ranked separately. Other columns are ignored.
     """
-    if k < 1 or relaxation < 1:
-        raise ValueError("k and the relaxation must be at least 1")
+    if min(k, relaxation, blocks_per_pass) < 1:
+        raise ValueError("k, the relaxation and the blocks per pass must be at least 1")
     prepare_workers()
-    rows, _ = _dealt(queries, block_bytes)
+    spark = queries.sparkSession
+    rows, n_blocks = _dealt(queries, block_bytes)
 
     def pack(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
         ids, vectors = _arrays(block.sort_by("hash"))
         return _packed(key, query_ids=ids, query_vectors=vectors)
 
     schema = "dimensions int, part long, query_ids binary, query_vectors binary"
-    blocks = rows.groupBy("dimensions", "part").applyInArrow(pack, schema)
-    visits = blocks.selectExpr("*", f"explode(sequence(0L, {index.shards - 1}L)) AS shard")
-    found = visits.join(index.trees.hint("merge"), ["dimensions", "shard"]).mapInArrow(
-        partial(_search, index.leaf_size, k, relaxation), "query_id long, query_no long, vec_id long, score double"
-    )
-    rank = "row_number() OVER (PARTITION BY query_id, query_no ORDER BY score DESC, vec_id) AS rank"
-    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
+    blocks = written(rows.groupBy("dimensions", "part").applyInArrow(pack, schema))
+    search, results = partial(_search, index.leaf_size, k, relaxation), scratch_path(spark, "neighbours")
+    for first in range(0, n_blocks, blocks_per_pass):
+        visiting = F.broadcast(blocks.where(f"part >= {first} AND part < {first + blocks_per_pass}"))
+        found = index.trees.join(visiting, "dimensions").mapInArrow(search, _FOUND)
+        best = found.selectExpr("query_id", _RANK, "vec_id", "score").where(f"rank <= {k}")
+        best.write.parquet(results, mode="append")
+    return spark.read.parquet(results)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -42,6 +42,15 @@ def test_factor_one_is_exact_even_if_a_third_of_the_vectors_are_equal(spark):
     assert max(len(tree.ids) // 8 for tree in index.trees.collect()) < 1.3 * 900 / index.shards
 
 
+def test_the_number_of_passes_changes_no_answer(spark):
+    rows = list(enumerate(flat_cloud(600, 8).tolist()))
+    index = build_index(vectors(spark, rows), shard_bytes=60_000, leaf_size=4)
+    asked = vectors(spark, rows[::10] + rows[:1] * 30)
+    one, several = (nearest_neighbours(index, asked, block_bytes=4000, blocks_per_pass=n) for n in (100, 2))
+    assert one.count() == 60 * 5
+    assert sorted(several.collect()) == sorted(one.collect())
+
+
 @pytest.mark.parametrize("spanned", [3, 8])
 def test_relaxing_compares_less_within_the_promised_factor(spanned):
     points = flat_cloud(6000, spanned)

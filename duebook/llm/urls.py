@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duebook.functions.sql import columns, first_label, literal, mapped
+from duebook.functions.sql import columns, first_label, literal, mapped, matches
 from duebook.llm.boosting import BoostedTrees, Boosting, fit_boosted_trees
 from duebook.llm.documents import sized_lookup
 from duebook.llm.sampling import bounded_sample
@@ -36,8 +36,8 @@ _PARTS = {
     ),
     "path": f"regexp_extract(coalesce(url, ''), {_HOST_AND_PATH}, 2)",
 }
-# A hash stands for the host's last label, so that rows about suffixes stay narrow whatever the URLs hold.
-_SUFFIX = "xxhash64(substring_index(host, '.', -1)) AS suffix"
+# The second levels under which many countries register names, such as com.br and co.uk.
+_COUNTRY_SUFFIX = r"(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}"
 # A suffix's block rate is drawn towards the overall rate as if by this many examples.
 _PRIOR_EXAMPLES = 10
 
@@ -57,6 +57,16 @@ def _entropy(text: str) -> str:
     return f"aggregate({shares}, 0D, (bits, share) -> bits - share * log2(share))"
 
 
+def _suffix(host: str) -> str:
+    """The last label, or a country's last two, of the host without its user, port and closing dot."""
+    name = f"trim(TRAILING '.' FROM substring_index(substring_index({host}, '@', -1), ':', 1))"
+    last, last_two = (f"substring_index({name}, '.', {-labels})" for labels in (1, 2))
+    return f"if({matches(last_two, _COUNTRY_SUFFIX)}, {last_two}, {last})"
+
+
+# A hash stands for the suffix, so that rows about suffixes stay narrow whatever the URLs hold.
+_SUFFIX = f"xxhash64({_suffix('host')}) AS suffix"
+
 LEXICAL_FEATURES = {
     "url_length": "length(url)",
     "host_length": "length(host)",
@@ -68,7 +78,7 @@ LEXICAL_FEATURES = {
     "entropy": _entropy("url"),
     "host_entropy": _entropy("host"),
     "parameters": _count("regexp_extract(url, '^[^?#]*[?]([^#]*)', 1)", "[^&;]+"),
-    "suffix_length": "length(substring_index(host, '.', -1))",
+    "suffix_length": f"length({_suffix('host')})",
 }
 FEATURES = (*LEXICAL_FEATURES, "suffix_share", "suffix_block_rate")
 

@@ -95,3 +95,15 @@ def test_query_judges_every_page_without_python_or_a_shuffle(spark):
     by_trees = Counter(row.verdict for row in found if row.rule is None)
     assert by_trees["allow"] > 5 * by_trees["block"] > 0
     assert not re.search("Python|Arrow|Pandas|Exchange hashpartitioning", physical_plan(result))
+
+
+def test_suffixes_ignore_users_and_ports_and_know_second_levels(spark):
+    hosts = {
+        "com": ["a.com", "a.com:8080", "a.com.", "ann:x.y@a.com"],
+        "com.br": ["a.com.br", "b.a.COM.BR:443", "com.br"],
+        "gov.br": ["a.gov.br", "b.gov.br"],
+        "br": ["telecom.br"],
+    }
+    rows = [(f"https://{host}/", False) for own in hosts.values() for host in own]
+    classifier = train_url_classifier(local_frame(spark, rows, "url string, blocked boolean"))
+    assert tuples(classifier.suffixes, "suffix_share") == [(0.1,), (0.2,), (0.3,), (0.4,)]

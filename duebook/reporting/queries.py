@@ -45,7 +45,7 @@ def report_after_merge(spark: SparkSession, folder: str) -> DataFrame:
         lambda: _store_scores_and_segments(warehouse, book),
         lambda: merge_change_feed(warehouse, book),
     )
-    return report_from_stored(warehouse, with_payer(merged, book.companies), book.calendar)
+    return report_from_stored(warehouse, with_payer(merged, book.companies, book.hot_payers), book.calendar)
 
 
 def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +67,7 @@ def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
         lambda: merge_change_feed(warehouse, book),
         lambda: load_delivered_news(warehouse, read("inbox_files"), replace(book.news_policy, as_of=UPDATE_DATE)),
     )
-    return before.union(publish(2, with_payer(merged, book.companies)))
+    return before.union(publish(2, with_payer(merged, book.companies, book.hot_payers)))
 
 
 def portfolio_roll_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from duebook import tables
 from duebook.functions.numbers import money_sum
 from duebook.functions.sql import columns
 from duebook.news.jobs import headlines
+from duebook.operators.lineage import COMPACT
 from duebook.operators.parallel import side_by_side
 from duebook.plans.book import Book
 from duebook.reporting import portfolio, trends
@@ -48,9 +49,10 @@ def publish_views(warehouse: Warehouse, target: str) -> None:
     report = warehouse.table(tables.REPORT).read().selectExpr("*", "trunc(dt_vencimento, 'month') AS due_month")
     # Partitioning no rows would leave no file that tells a reader the columns.
     months = [] if report.isEmpty() else ["due_month"]
+    by_month = report.hint("rebalance", "due_month")
     with publication(warehouse.spark, target, "report", "headlines") as folder:
         side_by_side(
-            lambda: report.hint("rebalance", "due_month").write.parquet(f"{folder}/report", partitionBy=months),
+            lambda: by_month.write.parquet(f"{folder}/report", partitionBy=months, compression=COMPACT),
             lambda: headlines(warehouse).write.parquet(f"{folder}/headlines"),
         )
 

@@ -14,15 +14,21 @@ from pyspark.sql import functions as F
 
 from duebook.functions.sql import columns, literal
 from duebook.operators.small import collect_bounded
+from duebook.risk.descent import Descent, level_orders
 from duebook.risk.features import available_features, model_input
 
 NODE_COLUMNS = ("tree_no", "node_no", "feature", "threshold", "probability")
 
 MAX_NODES = 2_000_000
+MAX_INLINE_NODES = 2_000
 
 # Probabilities are summed as whole multiples of 1 / _UNIT, so their mean rounds exactly.
 _UNIT = 10**12
 
+# Down to this level, asking every node about all rows at once is quicker than following each row.
+_CROWN_LEVELS = 9
+_MAX_CROWN_TESTS = 4096
+
 
 class _Steps(NamedTuple):
     """The nodes as arrays, with features and children as positions. Where a walk ends, the child is the node itself."""
@@ -90,18 +96,23 @@ class NodeForest:
         """
         names, roots = available_features(rows), self._roots
         depth = int(self.nodes.node_no.max()).bit_length() - 1
+        # Sparse trees get smaller crowns, so that these stay about the size of the forest.
+        levels = 0 if by_feature else min(depth, _CROWN_LEVELS, (len(self.nodes) // len(roots)).bit_length())
+        steps = self._steps(names)
         # At most MAX_NODES nodes are sent, as plain arrays, so executors need not have this package installed.
-        arrays = rows.sparkSession.sparkContext.broadcast(tuple(self._steps(names)))
+        arrays = rows.sparkSession.sparkContext.broadcast((*steps, *_crowns(steps, roots, levels)))
 
         @F.arrow_udf("array<bigint>")
         def walk(*inputs: pa.Array) -> pa.Array:
-            features, thresholds, children, units = arrays.value
+            features, thresholds, children, units, cuts, tests, exits = arrays.value
             values = np.column_stack([column.to_numpy() for column in inputs])
+            answers = (column.to_numpy() > own[:, None] for column, own in zip(inputs, cuts))
+            descent = Descent(answers, len(values), len(tests))
             row_starts, width = np.arange(len(values)) * len(inputs), len(inputs) if by_feature else 1
             totals = np.zeros(len(values) * width, np.int64)
-            for root in roots:
-                at = np.full(len(values), root)
-                for _ in range(depth):
+            for tree, below in enumerate(exits):
+                at = below.take(descent.places([level[tree] for level in tests]))
+                for _ in range(depth - len(tests)):
                     tested, parent = row_starts + features.take(at), at
                     at = children.take(2 * at + (values.take(tested) > thresholds.take(at)))
                     if by_feature:
@@ -125,6 +136,25 @@ class NodeForest:
         return _Steps(tested.clip(min=0), thresholds, np.column_stack(children), _units(nodes.probability))
 
 
+def _crowns(steps: _Steps, roots: Sequence[int], levels: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """The top ``levels`` of all trees for a ``Descent``, or fewer if those hold too many distinct tests.
+
+    These are each feature's distinct thresholds, each level's tests by tree, and by tree the nodes below the crown.
+    """
+    layers = [np.array(roots)[:, None]]
+    for _ in range(levels):
+        layers.append(steps.children[layers[-1]].reshape(len(roots), -1))
+    crown = np.hstack(layers)[:, : 2**levels - 1]
+    # A node without a threshold is its own child, so any test will do.
+    thresholds = np.where(np.isnan(steps.thresholds), np.inf, steps.thresholds)
+    asked = np.column_stack([steps.features, thresholds])[crown.ravel()]
+    distinct, tests = np.unique(asked, axis=0, return_inverse=True)
+    if len(distinct) > _MAX_CROWN_TESTS:
+        return _crowns(steps, roots, levels - 1)
+    cuts = [distinct[distinct[:, 0] == feature, 1] for feature in range(steps.features.max() + 1)]
+    return cuts, [tests.reshape(crown.shape).take(order - 1, axis=1) for order in level_orders(levels)], layers[-1]
+
+
 def _units(probabilities: pd.Series) -> np.ndarray:
     return np.rint(probabilities.to_numpy() * _UNIT).astype(np.int64)
 

@@ -180,6 +180,8 @@ class StoredBook(Book):
         ledger, payers = self.warehouse.table(tables.RECEIVABLES), self.warehouse.table(tables.RECEIVABLE_PAYERS)
         loaded = ledger.parts()[:1]
         sources = [*loaded, *self.warehouse.table(tables.COMPANIES).parts()]
+        if payers.notes().get("sources") == sources:
+            return payers.read()
         ids = ledger.read_parts(loaded).select("id_boleto", "id_pagador")
         found = with_payer(ids, self._stored(tables.COMPANIES), hot_keys(ids, "id_pagador"))
         return payers.draft(found, sources=sources).publish()

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook import tables
 from duebook.defaults import UPDATE_DATE
+from duebook.ledger.companies import COMPANY_VALUES, with_sector
 from duebook.ledger.queries import merge_change_feed
 from duebook.ledger.receivables import with_payer
+from duebook.ledger.updates import split_receivables
 from duebook.news.jobs import load_delivered_news, refresh_news
 from duebook.operators.lineage import checkpointed, scratch_path
 from duebook.operators.parallel import side_by_side
@@ -30,6 +32,15 @@ def _store_scores_and_segments(warehouse: Warehouse, book: RawBook) -> None:
     )
 
 
+def _merged_report(warehouse: Warehouse, book: RawBook) -> DataFrame:
+    """The report once the book's change feed is merged. Untouched receivables keep their payer, and never move."""
+    untouched, changed = split_receivables(warehouse)
+    untouched = with_sector(untouched.join(book.receivables.select("id_boleto", *COMPANY_VALUES), "id_boleto"))
+    changed = with_payer(changed, book.companies, book.hot_payers)
+    report = report_from_stored(warehouse, untouched, book.calendar)
+    return report.union(report_from_stored(warehouse, changed, book.calendar))
+
+
 def report_view(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting view: each receivable with company, sector, risk, segment, news tone and market mood."""
     book, warehouse = RawBook(spark, folder).pin("receivables", "timeline", "calendar"), Warehouse.scratch(spark)
@@ -41,11 +52,11 @@ def report_after_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting view after the change feed is merged and before the models have run again."""
     book = RawBook(spark, folder).pin("companies", "receivables", "timeline", "calendar")
     warehouse = Warehouse.scratch(spark)
-    _, merged = side_by_side(
+    side_by_side(
         lambda: _store_scores_and_segments(warehouse, book),
         lambda: merge_change_feed(warehouse, book),
     )
-    return report_from_stored(warehouse, with_payer(merged, book.companies, book.hot_payers), book.calendar)
+    return _merged_report(warehouse, book)
 
 
 def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,8 +64,8 @@ def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     book = RawBook(spark, folder).pin("companies", "receivables", "timeline", "calendar")
     warehouse, target, read = Warehouse.scratch(spark), scratch_path(spark, "dashboards"), book.inputs.read
 
-    def publish(number: int, receivables: DataFrame) -> DataFrame:
-        warehouse.table(tables.REPORT).replace(report_from_stored(warehouse, receivables, book.calendar))
+    def publish(number: int, report: DataFrame) -> DataFrame:
+        warehouse.table(tables.REPORT).replace(report)
         publish_views(warehouse, target)
         return checkpointed(published_totals(spark, target).selectExpr(f"{number} AS publication", "*"))
 
@@ -62,12 +73,12 @@ def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
         lambda: _store_scores_and_segments(warehouse, book),
         lambda: refresh_news(warehouse, read("rss_items"), read("search_items"), book.news_policy),
     )
-    before = publish(1, book.portfolio)
-    merged, _ = side_by_side(
+    before = publish(1, report_from_stored(warehouse, book.portfolio, book.calendar))
+    side_by_side(
         lambda: merge_change_feed(warehouse, book),
         lambda: load_delivered_news(warehouse, read("inbox_files"), replace(book.news_policy, as_of=UPDATE_DATE)),
     )
-    return before.union(publish(2, with_payer(merged, book.companies, book.hot_payers)))
+    return before.union(publish(2, _merged_report(warehouse, book)))
 
 
 def portfolio_roll_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Rows that go down a tree 64 at a time, against following each of them."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -26,6 +28,17 @@ def test_rows_reach_the_same_places_as_one_by_one(rows, levels):
         assert places.tolist() == follow(answers, tests, levels).tolist()
 
 
+def test_a_deep_tree_takes_far_less_than_a_bit_per_row_and_node():
+    random, rows, levels = np.random.default_rng(0), 10_001, 12
+    answers, tests = random.random((40, rows)) < 0.5, random.integers(-1, 40, size=2**levels)
+    tracemalloc.start()
+    places = Descent([answers], rows, levels).places([tests[order] for order in level_orders(levels)])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert places.tolist() == follow(answers, tests, levels).tolist()
+    assert 8 * peak < rows * 2**levels / 4
+
+
 @pytest.mark.parametrize("candidates", [[2], [3, 0, 1], [1, 4, 2, 0]])
 @pytest.mark.parametrize("levels", [0, 5, 6])
 def test_packed_rows_are_each_counted_once_for_every_candidate(candidates, levels):

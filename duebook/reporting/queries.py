@@ -65,7 +65,8 @@ def publish_dashboard_views(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, target, read = Warehouse.scratch(spark), scratch_path(spark, "dashboards"), book.inputs.read
 
     def publish(number: int, report: DataFrame) -> DataFrame:
-        warehouse.table(tables.REPORT).replace(report)
+        # A merged report is a union, which would have to be shuffled whole to get into buckets.
+        warehouse.table(tables.REPORT).replace(report, bucketed=False)
         publish_views(warehouse, target)
         return checkpointed(published_totals(spark, target).selectExpr(f"{number} AS publication", "*"))
 

@@ -6,6 +6,7 @@ to write it or to plan its scan. Dropping that entry leaves the files, which are
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,11 @@ from duebook.operators.lineage import COMPACT
 from duebook.session import SHUFFLE_SETTING
 from duebook.sources.files import Folder
 
+_MERGED_SCANS = "spark.sql.sources.bucketing.autoBucketedScan.enabled"
+_SETTING_LOCK = threading.Lock()
+# Per session, what each write that is under way found that setting to be.
+_found_settings: dict[SparkSession, list[str]] = {}
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -37,7 +43,7 @@ class Buckets:
         ``more`` rows are added on their own, as a union would move even those that already lie in their buckets.
         """
         spark = rows.sparkSession
-        with _catalog_name(spark) as name:
+        with _catalog_name(spark) as name, _one_bucket_per_task(spark):
             for number, piece in enumerate((rows, *more)):
                 writer = piece.repartition(self.count, self.key).write.bucketBy(self.count, self.key)
                 mode = "append" if number else "error"
@@ -58,6 +64,21 @@ def _scan(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+@contextmanager
+def _one_bucket_per_task(spark: SparkSession) -> Iterator[None]:
+    """Left alone, Spark gives a writing task many of its input's buckets, which the task must sort apart again."""
+    with _SETTING_LOCK:
+        _found_settings.setdefault(spark, []).append(spark.conf.get(_MERGED_SCANS))
+        spark.conf.set(_MERGED_SCANS, "false")
+    try:
+        yield
+    finally:
+        with _SETTING_LOCK:
+            spark.conf.set(_MERGED_SCANS, _found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]
+
+
 @contextmanager
 def _catalog_name(spark: SparkSession) -> Iterator[str]:
     name = f"duebook_{uuid.uuid4().hex}"

@@ -55,7 +55,7 @@ def merge_change_feed(warehouse: Warehouse, book: RawBook) -> DataFrame:
     updates = book.inputs.read("receivable_updates")
     first_half = f"received_at < {midnight(literal(UPDATE_DATE.replace(day=16)))}"
     for half in (first_half, f"NOT {first_half}"):
-        merge_updates(warehouse, updates.where(half), book.companies, UPDATE_DATE)
+        merge_updates(warehouse, updates.where(half), book.companies, UPDATE_DATE, book.hot_payers)
     return stored_receivables(warehouse)
 
 

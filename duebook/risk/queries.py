@@ -139,7 +139,8 @@ def rescore_changed(spark: SparkSession, folder: str) -> DataFrame:
     book = RawBook(spark, folder).pin("companies", "receivables", "timeline", "calendar")
     warehouse = Warehouse.scratch(spark)
     _, merged = side_by_side(lambda: store_saved_scores(warehouse, book), lambda: merge_change_feed(warehouse, book))
-    changed = with_features(with_payer(merged.where("action <> 'kept'"), book.companies), book.timeline, book.calendar)
+    portfolio = with_payer(merged.where("action <> 'kept'"), book.companies, book.hot_payers)
+    changed = with_features(portfolio, book.timeline, book.calendar)
     add_scores(warehouse, changed, merged, start_of(UPDATE_DATE), book.forest)
     return score_history(warehouse).selectExpr(
         "id_boleto", "date(dt_processamento) AS dt_processamento", *SCORE_COLUMNS, "is_latest"

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from duebook.ledger import receivables
 from duebook.operators.joins import spread_join
 from duebook.plans.book import RawBook
-from tests.helpers import raw_frame, settings, tuples
+from duebook.risk.queries import rescore_changed
+from tests.helpers import assert_result, defined_rows, raw_frame, settings, tuples
 
 SHUFFLED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -26,6 +28,20 @@ def test_checking_the_ledger_deals_a_hot_payer_over_all_tasks(spark, tmp_path):
     assert sum(sizes) == 300_000 and max(sizes) < 60_000
 
 
+def test_rescoring_spreads_hot_payers_in_the_feed_and_among_the_changed_rows(spark, awkward_folder, monkeypatch):
+    feed = RawBook(spark, awkward_folder).inputs.read("receivable_updates")
+    hot, spread = [hashed for (hashed,) in feed.select(F.hash("id_pagador")).distinct().collect()], []
+
+    def noting(facts, lookup, key, hot_payers, *others):
+        spread.append(hot_payers == hot)
+        return spread_join(facts, lookup, key, hot_payers, *others)
+
+    monkeypatch.setattr(RawBook, "hot_payers", hot)
+    monkeypatch.setattr(receivables, "spread_join", noting)
+    assert_result(rescore_changed(spark, awkward_folder), defined_rows(awkward_folder, "rescore_changed"))
+    assert spread == [True] * 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_spreading_changes_no_row_of_a_join(spark, how):
     facts = spark.range(300).selectExpr("nullif(id % 6, 5) AS key", "nullif(id % 50, 7) AS item")

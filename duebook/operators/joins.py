@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.defaults import SEED
 from duebook.functions.sql import one_of
+from duebook.session import SHUFFLE_SETTING
 
 # For rows of an id and a few short values, this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
@@ -36,6 +37,16 @@ def broadcast_if_small(lookup: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(lookup) if fits_broadcast(max_rows) else lookup
 
 
+def hash_if_large(lookup: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a narrow lookup of at most ``max_rows`` distinct keys for a hash join if that is too many to broadcast.
+
+    The facts then stream past it instead of being sorted. A hash table cannot spill, so the lookup is only
+    marked if one shuffle partition's share of it is as small as a broadcast.
+    """
+    share = max_rows // int(lookup.sparkSession.conf.get(SHUFFLE_SETTING))
+    return lookup.hint("shuffle_hash") if fits_broadcast(share) and not fits_broadcast(max_rows) else lookup
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``facts``, which may have hot keys, to a ``lookup`` of any size.
 

@@ -23,7 +23,7 @@ from duebook.macro.lookups import indicator_timeline
 from duebook.news.collect import NewsPolicy, all_news
 from duebook.news.windows import sentiment_calendar
 from duebook.news.word_lists import WordLists
-from duebook.operators.joins import fits_broadcast, hot_keys
+from duebook.operators.joins import fits_broadcast, hash_if_large, hot_keys
 from duebook.operators.lineage import checkpointed, scratch_path, written
 from duebook.operators.parallel import side_by_side
 from duebook.risk.features import with_features
@@ -111,7 +111,8 @@ class RawBook(Book):
 
     @cached_property
     def checked_receivables(self) -> DataFrame:
-        return check_receivables(self.inputs.read("receivables"), self.companies, self.as_of, self.hot_payers)
+        companies = hash_if_large(self.companies, self.inputs.read("companies").count())
+        return check_receivables(self.inputs.read("receivables"), companies, self.as_of, self.hot_payers)
 
     @cached_property
     def receivables(self) -> DataFrame:

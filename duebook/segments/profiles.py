@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from duebook.functions.numbers import exact_mean, exact_ratio
-from duebook.functions.sql import columns
-from duebook.operators.joins import lookup_join
+from duebook.functions.sql import columns, one_of
+from duebook.operators.joins import broadcast_if_small, hot_keys, lookup_join
+from duebook.operators.lineage import written
 from duebook.sources.warehouse import publish_view
 
 VIEW_NAME = "payer_profiles"
@@ -14,6 +15,10 @@ VIEW_NAME = "payer_profiles"
 FREQUENCY, TICKET, DAYS_LATE = BEHAVIOUR = ("nr_frequencia_compra", "vl_ticket_medio", "vl_medio_dias_atraso")
 PROFILE_COLUMNS = ("id_pagador", *BEHAVIOUR, "vl_maior_boleto")
 
+# What a profile at issue reads of a receivable, and what it adds.
+HISTORY_INPUTS = ("id_pagador", "vl_nominal", "dt_emissao", "dt_pagamento", "nr_dias_atraso")
+HISTORY_COLUMNS = ("prior_count", "prior_mean_ticket", "prior_max_ticket", "paid_count", "paid_mean_days_late")
+
 
 def profile_payers(receivables: DataFrame, *payer_columns: str) -> DataFrame:
     """Per payer: number of receivables, mean amount, mean days late, largest amount and ``volume``."""
@@ -35,31 +40,63 @@ def publish_profiles(profiles: DataFrame) -> DataFrame:
 def with_profile_at_issue(receivables: DataFrame) -> DataFrame:
     """Add what was known about the payer before the issue date, from earlier issues and payments.
 
-    Issues and payments are first summed per payer and day. The running totals therefore cover at
-    most one row per calendar day, even for a payer that holds a third of the portfolio.
+    An ordinary payer's receivables pass through its running totals, which takes one shuffle and no join.
+    A hot payer's issues and payments are first summed per day. Its running totals therefore cover at
+    most one row per calendar day, even if it holds a third of the portfolio, and are sent to its receivables.
     """
-    # A payment dated before its own issue only becomes known with the issue.
-    events = receivables.selectExpr(
-        "id_pagador",
-        "stack(2, dt_emissao, vl_nominal, NULL,"
-        " if(dt_pagamento IS NULL, NULL, greatest(dt_emissao, dt_pagamento)), NULL, nr_dias_atraso)"
-        " AS (day, amount, days_late)",
-    ).where("day IS NOT NULL")
-    daily = events.groupBy("id_pagador", "day").agg(
-        *columns(
-            issued="count(amount)",
-            amount="sum(amount)",
-            largest="max(amount)",
-            paid="count(days_late)",
-            days_late="sum(days_late)",
-        )
+    hot_payers = hot_keys(receivables, "id_pagador")
+    if not hot_payers:
+        return _with_carried_history(receivables)
+    hot = one_of("hash(id_pagador)", hot_payers)
+    return _with_carried_history(receivables.where(f"NOT ({hot})")).unionByName(
+        _with_joined_history(receivables.where(hot))
     )
-    before = "OVER (PARTITION BY id_pagador ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    history = daily.select(
+
+
+def _with_carried_history(receivables: DataFrame) -> DataFrame:
+    others = [name for name in receivables.columns if name not in ("id_pagador", "dt_emissao")]
+    events = _events(receivables).select(
         "id_pagador",
-        "issued",
+        "day",
+        "is_issue",
+        "amount",
+        "days_late",
+        *columns(issued="int(amount IS NOT NULL)", largest="amount", paid="int(days_late IS NOT NULL)"),
+        *columns(**{name: f"if(is_issue, {name}, NULL)" for name in others}),
+    )
+    history = _with_running_totals(events).where("is_issue")
+    return history.selectExpr("id_pagador", "day AS dt_emissao", *others, *HISTORY_COLUMNS)
+
+
+def _with_joined_history(receivables: DataFrame) -> DataFrame:
+    sums = columns(
+        issued="count(amount)",
+        amount="sum(amount)",
+        largest="max(amount)",
+        paid="count(days_late)",
+        days_late="sum(days_late)",
+    )
+    daily = _with_running_totals(_events(receivables).groupBy("id_pagador", "day").agg(*sums))
+    history = written(daily.selectExpr("id_pagador", "day AS dt_emissao", *HISTORY_COLUMNS))
+    return lookup_join(receivables, broadcast_if_small(history, history.count()), ["id_pagador", "dt_emissao"])
+
+
+def _events(receivables: DataFrame) -> DataFrame:
+    """Each receivable on the ``day`` of its issue, with its ``amount``, and of its payment, with its ``days_late``."""
+    # A payment dated before its own issue only becomes known with the issue.
+    return receivables.selectExpr(
+        "*",
+        "stack(2, true, dt_emissao, vl_nominal, NULL,"
+        " false, if(dt_pagamento IS NULL, NULL, greatest(dt_emissao, dt_pagamento)), NULL, nr_dias_atraso)"
+        " AS (is_issue, day, amount, days_late)",
+    ).where("id_pagador IS NOT NULL AND day IS NOT NULL")
+
+
+def _with_running_totals(events: DataFrame) -> DataFrame:
+    before = "OVER (PARTITION BY id_pagador ORDER BY day RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return events.select(
+        "*",
         *columns(
-            dt_emissao="day",
             prior_count=f"coalesce(sum(issued) {before}, 0)",
             prior_mean_ticket=exact_ratio(f"sum(amount) {before}", f"sum(issued) {before}"),
             prior_max_ticket=f"max(largest) {before}",
@@ -67,4 +104,3 @@ def with_profile_at_issue(receivables: DataFrame) -> DataFrame:
             paid_mean_days_late=f"try_divide(sum(days_late) {before}, sum(paid) {before})",
         ),
     )
-    return lookup_join(receivables, history.where("issued > 0").drop("issued"), ["id_pagador", "dt_emissao"])

@@ -13,7 +13,13 @@ from duebook.plans.book import RawBook, start_of
 from duebook.segments import naming, segmentation
 from duebook.segments.jobs import draft_segments, write_segment_map
 from duebook.segments.model import ZSCORES, SegmentModel, with_zscores
-from duebook.segments.profiles import profile_payers, publish_profiles, with_profile_at_issue
+from duebook.segments.profiles import (
+    HISTORY_COLUMNS,
+    HISTORY_INPUTS,
+    profile_payers,
+    publish_profiles,
+    with_profile_at_issue,
+)
 from duebook.sources.warehouse import Warehouse
 
 CLUSTER_RADII = {"wide": segmentation.ANOMALY_RADIUS, "fine": 0.6}
@@ -32,15 +38,8 @@ def payer_profiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def payer_profile_at_issue(spark: SparkSession, folder: str) -> DataFrame:
     """Each receivable with its payer's behaviour as it stood on the issue date, for scoring without hindsight."""
-    return with_profile_at_issue(written(RawBook(spark, folder).receivables)).select(
-        "id_boleto",
-        "id_pagador",
-        "prior_count",
-        "prior_mean_ticket",
-        "prior_max_ticket",
-        "paid_count",
-        "paid_mean_days_late",
-    )
+    receivables = written(RawBook(spark, folder).receivables.select("id_boleto", *HISTORY_INPUTS))
+    return with_profile_at_issue(receivables).select("id_boleto", "id_pagador", *HISTORY_COLUMNS)
 
 
 def payer_zscores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 QUERIES = [
     "portfolio_roll_rates",
     "dash_monthly_lateness",
+    "market_mood",
 ]
 
 

@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import broadcast_if_small
+from duebook.operators.lineage import checkpointed
+
 # Days outside these years share the first or last bucket: they still match, after a longer search.
 _FIRST_BUCKET = 4 * 1990
 _LAST_BUCKET = 4 * 2060
 
+# A range counts as one narrow row for every so many of its values.
+_VALUES_PER_ROW = 4
+
 
 def _bucket(day: str) -> str:
     return f"least(greatest(4 * year({day}) + quarter({day}), {_FIRST_BUCKET}), {_LAST_BUCKET})"
@@ -25,7 +31,8 @@ def asof_join(facts: DataFrame, timeline: DataFrame, day: str, by: Sequence[str]
     Each timeline row becomes a range that ends where the next begins, listed under every calendar
     quarter it touches. The join is then an equi-join on group and quarter with exactly one match
     per fact: the facts are neither sorted nor multiplied, and not shuffled while the timeline is
-    small enough for Spark to broadcast.
+    small enough to broadcast. Its ranges are counted rather than left to Spark's estimate, as a
+    shuffle would bring all facts of a group and quarter to one task.
     """
     values = [name for name in timeline.columns if name not in (*by, "valid_from")]
     following = f"lead(valid_from) OVER (PARTITION BY {', '.join(by)} ORDER BY valid_from)"
@@ -35,6 +42,8 @@ def asof_join(facts: DataFrame, timeline: DataFrame, day: str, by: Sequence[str]
         f"coalesce(date_sub({following}, 1), DATE'9999-12-31') AS _last_day",
         *values,
     ).selectExpr("*", f"explode(sequence({_bucket('_first_day')}, {_bucket('_last_day')})) AS _bucket")
+    ranges = checkpointed(ranges)
+    ranges = broadcast_if_small(ranges, ranges.count() * (1 + len(values) // _VALUES_PER_ROW))
     conditions = [
         *(f"{name} = _by_{name}" for name in by),
         f"{_bucket(day)} = _bucket",

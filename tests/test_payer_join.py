@@ -13,6 +13,7 @@ QUERIES = [
     "portfolio_roll_rates",
     "dash_monthly_lateness",
     "market_mood",
+    "payer_limits_approx",
 ]
 
 

@@ -77,6 +77,14 @@ class Book:
     def profiles(self) -> DataFrame:
         return profile_payers(self.receivables)
 
+    def narrow(self, *names: str) -> Self:
+        """Keep only the id and the named columns of the receivables, so that a later ``pin`` sorts and stores no more.
+
+        Which receivables are accepted still depends on all their columns.
+        """
+        self.receivables = self.receivables.select("id_boleto", *names)
+        return self
+
     def pin(self, *parts: str) -> Self:
         """Compute the named parts now, together, for jobs that would otherwise derive them more than once."""
         side_by_side(*(partial(self._pin, part) for part in parts if part not in self._pinned))

@@ -21,9 +21,13 @@ from duebook.reporting.arrears import roll_rates
 from duebook.reporting.jobs import publish_views, published_totals
 from duebook.reporting.report import VIEW_NAME, report_from_stored
 from duebook.risk.queries import store_saved_scores
+from duebook.segments.profiles import PROFILE_INPUTS
 from duebook.segments.queries import store_segments
 from duebook.sources.warehouse import Warehouse, publish_view
 
+# What the report, its scores and its segments read of a receivable.
+_REPORT_INPUTS = (*PROFILE_INPUTS, "dt_emissao", "dt_vencimento", "vl_inadimplencia", *COMPANY_VALUES)
+
 
 def _store_scores_and_segments(warehouse: Warehouse, book: RawBook) -> None:
     side_by_side(
@@ -43,7 +47,8 @@ def _merged_report(warehouse: Warehouse, book: RawBook) -> DataFrame:
 
 def report_view(spark: SparkSession, folder: str) -> DataFrame:
     """The reporting view: each receivable with company, sector, risk, segment, news tone and market mood."""
-    book, warehouse = RawBook(spark, folder).pin("receivables", "timeline", "calendar"), Warehouse.scratch(spark)
+    book = RawBook(spark, folder).narrow(*_REPORT_INPUTS).pin("receivables", "timeline", "calendar")
+    warehouse = Warehouse.scratch(spark)
     _store_scores_and_segments(warehouse, book)
     return publish_view(VIEW_NAME, report_from_stored(warehouse, book.portfolio, book.calendar))
 

@@ -15,6 +15,9 @@ VIEW_NAME = "payer_profiles"
 FREQUENCY, TICKET, DAYS_LATE = BEHAVIOUR = ("nr_frequencia_compra", "vl_ticket_medio", "vl_medio_dias_atraso")
 PROFILE_COLUMNS = ("id_pagador", *BEHAVIOUR, "vl_maior_boleto")
 
+# What a profile reads of a receivable.
+PROFILE_INPUTS = ("id_pagador", "vl_nominal", "nr_dias_atraso")
+
 # What a profile at issue reads of a receivable, and what it adds.
 HISTORY_INPUTS = ("id_pagador", "vl_nominal", "dt_emissao", "dt_pagamento", "nr_dias_atraso")
 HISTORY_COLUMNS = ("prior_count", "prior_mean_ticket", "prior_max_ticket", "paid_count", "paid_mean_days_late")

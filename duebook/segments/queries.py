@@ -16,6 +16,7 @@ from duebook.segments.model import ZSCORES, SegmentModel, with_zscores
 from duebook.segments.profiles import (
     HISTORY_COLUMNS,
     HISTORY_INPUTS,
+    PROFILE_INPUTS,
     profile_payers,
     publish_profiles,
     with_profile_at_issue,
@@ -79,13 +80,13 @@ def payer_density_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_assign_saved(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return each receivable's profile from the handed-over segments."""
-    book = RawBook(spark, folder).pin("receivables")
+    book = RawBook(spark, folder).narrow(*PROFILE_INPUTS).pin("receivables")
     return store_segments(Warehouse.scratch(spark), book, book.segment_model).drop("dt_processamento")
 
 
 def segment_train_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Learn and save four segments, then store and return each receivable's profile."""
-    book = RawBook(spark, folder).pin("receivables")
+    book = RawBook(spark, folder).narrow(*PROFILE_INPUTS).pin("receivables")
     return store_segments(Warehouse.scratch(spark), book, model=None).drop("dt_processamento")
 
 

@@ -14,6 +14,7 @@ QUERIES = [
     "dash_monthly_lateness",
     "market_mood",
     "payer_limits_approx",
+    "dash_distinct_payers_approx",
 ]
 
 

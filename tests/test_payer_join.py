@@ -15,6 +15,7 @@ QUERIES = [
     "market_mood",
     "payer_limits_approx",
     "dash_distinct_payers_approx",
+    "dash_payee_concentration",
 ]
 
 
